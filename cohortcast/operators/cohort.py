@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.operators.sampling import sample_entities, split_entities
-from cohortcast.operators.util import small_table
-from cohortcast.session import ensure_checkpoint_dir
+from cohortcast.operators.util import materialize, small_table
 from cohortcast.spec import FUNNEL_STATES, PanelSpec
 
 ALL = "all"
@@ -121,8 +120,7 @@ def select_cohort(history: DataFrame, labels: DataFrame, spec: PanelSpec, rules:
     """
     # Members feed the sample, the split and the row join: store them once
     # in the checkpoint folder instead of re-reading the panel for each use.
-    ensure_checkpoint_dir(history.sparkSession)
-    members = cohort_members(history, spec, rules, complete).join(labels, spec.entity).checkpoint(eager=True)
+    members = materialize(cohort_members(history, spec, rules, complete).join(labels, spec.entity), "members")
     sampled = sample_entities(members.select("cohort", spec.entity), cap, seed, spec.entity, by=["cohort"])
     split = split_entities(sampled, seed, entity=spec.entity, by=["cohort"])
     chosen = small_table(split.join(members, ["cohort", spec.entity]))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.functions import q
 from cohortcast.operators.util import small_table
 from cohortcast.spec import UNKNOWN, PanelSpec
 
@@ -57,18 +58,15 @@ def apply_index(df: DataFrame, vocab: DataFrame, spec: PanelSpec, by: Sequence[s
     return out.drop(*[f"_map_{c}" for c in spec.categories], *[f"_k_{c}" for c in spec.categories])
 
 
-def _clean(c: str) -> Column:
-    x = F.col(c).cast("double")
-    return F.when(~F.isnan(x), x)
-
-
 def fit_minmax(train: DataFrame, cols: Sequence[str], by: Sequence[str] = ("cohort",)) -> DataFrame:
     """Minimum and maximum of each column over non-null, non-NaN training
     values, in one aggregation: one row per cohort with ``min_<i>`` and
-    ``max_<i>`` for the i-th column."""
+    ``max_<i>`` for the i-th column. (Spark orders NaN above every number,
+    so NaN is turned into null first.)"""
     aggs = []
     for i, c in enumerate(cols):
-        aggs += [F.min(_clean(c)).alias(f"_min_{i}"), F.max(_clean(c)).alias(f"_max_{i}")]
+        x = f"nanvl(CAST({q(c)} AS DOUBLE), NULL)"
+        aggs += [F.expr(f"min({x}) AS _min_{i}"), F.expr(f"max({x}) AS _max_{i}")]
     return train.groupBy(*by).agg(*aggs)
 
 
@@ -85,29 +83,36 @@ def scale_expr(x: Column, lo: Column, hi: Column, out_lo: float = 0.0, out_hi: f
     return F.when(hi != lo, (x - lo) / (hi - lo) * (out_hi - out_lo) + out_lo)
 
 
+def _scale_sql(c: str, i: int) -> str:
+    x, lo, hi = f"CAST({q(c)} AS DOUBLE)", f"_min_{i}", f"_max_{i}"
+    return f"CASE WHEN {hi} <> {lo} THEN ({x} - {lo}) / ({hi} - {lo}) END"
+
+
 def apply_minmax(df: DataFrame, stats: DataFrame, cols: Sequence[str], in_place: Sequence[str],
                  scaled: Sequence[str] = (), scaled_prefix: str = "scaled_",
                  by: Sequence[str] = ("cohort",)) -> DataFrame:
     """Scale ``in_place`` columns in place and ``scaled`` columns into new
-    ``scaled_<name>`` columns, with the statistics of :func:`fit_minmax`."""
+    ``scaled_<name>`` columns to the range 0 to 1, with the statistics of
+    :func:`fit_minmax` (never clipped; null for a constant column)."""
     pos = {c: i for i, c in enumerate(cols)}
     out = df.join(small_table(stats), list(by), "left")
-    upd = {}
-    for c in in_place:
-        i = pos[c]
-        upd[c] = scale_expr(F.col(c).cast("double"), F.col(f"_min_{i}"), F.col(f"_max_{i}"))
-    for c in scaled:
-        i = pos[c]
-        upd[scaled_prefix + c] = scale_expr(F.col(c).cast("double"), F.col(f"_min_{i}"), F.col(f"_max_{i}"))
-    out = out.withColumns(upd)
-    return out.drop(*[f"_min_{i}" for i in range(len(cols))], *[f"_max_{i}" for i in range(len(cols))])
+    inplace = set(in_place)
+    exprs = [f"{_scale_sql(c, pos[c])} AS {q(c)}" if c in inplace else q(c) for c in df.columns]
+    exprs += [f"{_scale_sql(c, pos[c])} AS {q(scaled_prefix + c)}" for c in scaled]
+    return out.selectExpr(*exprs)
 
 
 def impute(df: DataFrame, numeric: Sequence[str], categories: Sequence[str]) -> DataFrame:
     """Null or NaN numerics become 0.0; null categories become ``UNKNOWN``."""
-    upd = {c: F.when(F.col(c).isNull() | F.isnan(F.col(c)), F.lit(0.0)).otherwise(F.col(c)) for c in numeric}
-    upd.update({c: F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in categories})
-    return df.withColumns(upd)
+    num, cat = set(numeric), set(categories)
+
+    def fill(c: str) -> str:
+        if c in num:
+            return f"coalesce(nanvl({q(c)}, NULL), 0.0) AS {q(c)}"
+        if c in cat:
+            return f"coalesce({q(c)}, '{UNKNOWN}') AS {q(c)}"
+        return q(c)
+    return df.selectExpr(*[fill(c) for c in df.columns])
 
 
 def inverse_scale(scaled: Column, lo: Column, hi: Column, out_lo: float = 0.0, out_hi: float = 1.0) -> Column:

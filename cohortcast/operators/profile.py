@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions import q
 from cohortcast.spec import UNKNOWN, PanelSpec
 
 
@@ -24,9 +25,7 @@ def snapshot_date_profile(history: DataFrame, spec: PanelSpec, date_col: str = "
     cols = [c for c in history.columns if c != "step"]
     grouped = history.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
-    counters_null = F.lit(True)
-    for c in spec.numerics[3:]:
-        counters_null = counters_null & F.col(c).isNull()
+    counters_null = F.expr(" AND ".join(f"{q(c)} IS NULL" for c in spec.numerics[3:]))
     delay = (F.unix_micros(F.col(spec.loaded).cast("timestamp"))
              - F.unix_micros(F.col(spec.time).cast("timestamp"))) / 3.6e9
     out = grouped.groupBy(F.to_date(F.col(spec.time)).alias(date_col)).agg(

@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions import q, sql_array
+from cohortcast.operators.util import small_table
 from cohortcast.spec import ACTIVE_SUBSCRIBER, INACTIVE, NEW_USER, PanelSpec
 
 
@@ -34,7 +36,9 @@ def eligible_rows(rows: DataFrame, entity: str, max_steps: int, by: Sequence[str
     partitioning)."""
     keys = [*by, entity]
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") <= max_steps)
-    return rows.join(counts.select(*keys), keys, "left_semi")
+    # Broadcast when small: rows of over-long entities are then dropped
+    # map-side and never shuffled.
+    return rows.join(small_table(counts.select(*keys)), keys, "left_semi")
 
 
 def assemble_sequences(history: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -42,9 +46,8 @@ def assemble_sequences(history: DataFrame, spec: PanelSpec) -> DataFrame:
     ``numerics`` (value, trials, tenure, counters per step, nulls kept) and
     ``categories`` (the six category values per step), ordered by time and
     then load time. A missing middle date is closed up."""
-    step = F.struct(F.col(spec.time).alias("t"), F.col(spec.loaded).alias("l"),
-                    F.array(*[F.col(c).cast("double") for c in spec.numerics]).alias("x"),
-                    F.array(*[F.col(c).cast("string") for c in spec.categories]).alias("c"))
+    step = F.expr(f"struct({q(spec.time)} AS t, {q(spec.loaded)} AS l, {sql_array(spec.numerics, 'DOUBLE')} AS x, "
+                  f"{sql_array(spec.categories, 'STRING')} AS c)")
     rows = eligible_rows(history, spec.entity, spec.history)
     seq = rows.groupBy(spec.entity).agg(F.sort_array(F.collect_list(step)).alias("_s"))
     return seq.select(spec.entity, F.size("_s").alias("n"),
@@ -116,3 +119,89 @@ def sequence_outcome(n: Column, first_funnel: Column, last_funnel: Column, is_te
             .when(first_funnel == F.lit(NEW_USER), F.lit("padded_new_user"))
             .when(~is_test & (n < min_length), F.lit("dropped_lapsed"))
             .otherwise(F.lit("padded_lapsed")))
+
+
+def entity_stats(rows: DataFrame, spec: PanelSpec, by: Sequence[str] = ("cohort", "split")) -> DataFrame:
+    """Per entity: ``n`` rows, first and last funnel state (by time, then load
+    time). Plain aggregates, combined map-side, so entities of any size are
+    summarised without collecting their rows."""
+    key = F.struct(F.col(spec.time), F.col(spec.loaded), F.col(spec.funnel))
+    return rows.groupBy(*by, spec.entity).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(key).getField(spec.funnel).alias("first_funnel"),
+        F.max(key).getField(spec.funnel).alias("last_funnel"))
+
+
+def sequence_audit(rows: DataFrame, spec: PanelSpec, min_length: int = 10) -> DataFrame:
+    """Entities per split, history length and padding outcome."""
+    st = entity_stats(rows, spec)
+    outcome = sequence_outcome(F.col("n"), F.col("first_funnel"), F.col("last_funnel"),
+                               F.col("split") == "test", spec.history, min_length)
+    return (st.withColumn("outcome", outcome).groupBy("split", "n", "outcome")
+            .agg(F.count(F.lit(1)).alias("entities")))
+
+
+def drop_short_lapsed(rows: DataFrame, spec: PanelSpec, min_length: int = 10) -> DataFrame:
+    """Entities kept by the short-history rule: outside the test split, a
+    history shorter than ``min_length`` (and than ``L``) that does not start
+    as a new user is dropped."""
+    st = entity_stats(rows, spec)
+    first_new = F.coalesce(F.col("first_funnel") == NEW_USER, F.lit(False))
+    drop = (F.col("split") != "test") & (F.col("n") < spec.history) & (F.col("n") < min_length) & ~first_new
+    return st.where(~drop).select(spec.entity, "split", F.col("n").cast("bigint"), "first_funnel")
+
+
+def build_sequences(rows: DataFrame, spec: PanelSpec, vocab_sizes: DataFrame, inactive_codes: DataFrame,
+                    label_cols: Sequence[str], min_length: int = 10) -> DataFrame:
+    """One fixed ``L``-step sequence per entity from prepared rows.
+
+    ``rows`` are scaled, imputed rows with ``cohort``, ``split``, codes, raw
+    categories and label columns. ``vocab_sizes`` has per cohort an array
+    ``k`` of vocabulary sizes (the code of null and unseen values), and
+    ``inactive_codes`` the funnel code of the inactive state. Output per
+    entity: ``kind`` (full, new_user, lapsed), ``codes`` ``L x C``,
+    ``numerics`` ``L x N``, ``labels`` (the last row's scaled labels) and
+    the last row's time and categories as facts.
+    """
+    L = spec.history
+    keys = ["cohort", spec.entity]
+    step = F.expr(f"struct({q(spec.time)} AS t, {q(spec.loaded)} AS l, {sql_array(spec.numerics, 'DOUBLE')} AS x, "
+                  f"{sql_array(spec.codes, 'INT')} AS k, {sql_array(spec.categories)} AS c, "
+                  f"{sql_array(label_cols, 'DOUBLE')} AS y)")
+    ok = eligible_rows(rows, spec.entity, L, by=["cohort"])
+    seq = ok.groupBy("cohort", "split", spec.entity).agg(F.sort_array(F.collect_list(step)).alias("_s"))
+    seq = seq.join(vocab_sizes, "cohort", "left").join(inactive_codes, "cohort", "left")
+    n = F.size("_s")
+    first, last = F.element_at("_s", 1), F.element_at("_s", -1)
+    fi = spec.funnel_index
+    first_f, last_f = first["c"][fi], last["c"][fi]
+    is_test = F.col("split") == "test"
+    outcome = sequence_outcome(n, first_f, last_f, is_test, L, min_length)
+    seq = seq.withColumn("_o", outcome).where(F.col("_o").isin("full", "padded_new_user", "padded_lapsed"))
+    kind = (F.when(F.col("_o") == "full", F.lit("full"))
+            .when(F.col("_o") == "padded_new_user", F.lit("new_user")).otherwise(F.lit("lapsed")))
+    xs = F.transform("_s", lambda s: s["x"])
+    ks = F.transform("_s", lambda s: s["k"])
+    numerics = front_pad(xs, n, L, zero_step(len(spec.numerics)))
+    lapsed_fill = with_channel(first["k"], fi, F.col("_inactive"))
+    codes = (F.when(F.col("_o") == "full", ks)
+             .when(F.col("_o") == "padded_new_user", front_pad(ks, n, L, F.col("_k")))
+             .otherwise(back_pad(ks, n, L, lapsed_fill)))
+    facts = [last["c"][i].alias(c) for i, c in enumerate(spec.categories)]
+    facts[fi] = F.when(F.col("_o") == "padded_lapsed", F.lit(INACTIVE)).otherwise(last_f).alias(spec.funnel)
+    return seq.select("cohort", spec.entity, "split", last["t"].alias(spec.time), *facts,
+                      kind.alias("kind"), codes.alias("codes"), numerics.alias("numerics"),
+                      last["y"].alias("labels"))
+
+
+def drop_value_channel(seq: DataFrame, col: str = "numerics") -> DataFrame:
+    """Remove the first channel (current value) from every step."""
+    return seq.withColumn(col, F.transform(col, lambda s: F.slice(s, 2, F.size(s) - 1)))
+
+
+def filter_last_state(seq: DataFrame, state: str = ACTIVE_SUBSCRIBER, keep: bool = False,
+                      funnel: str = "funnel") -> DataFrame:
+    """Drop (``keep=False``) or keep only entities whose fact state is
+    exactly ``state``."""
+    same = F.col(funnel).eqNullSafe(F.lit(state))
+    return seq.where(same if keep else ~same)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cohortcast.operators import features as ft
 from cohortcast.operators.cohort import rule_table, rule_validity, select_cohort
 from cohortcast.operators.labels import pivot_labels
+from cohortcast.operators.util import materialize
 from cohortcast.plans.context import Panel
 from cohortcast.session import work_path
 from cohortcast.sources.splits import read_split, write_splits
@@ -54,7 +55,9 @@ def prepare_cohort(p: Panel, rules: DataFrame | None | str = "default", cap: int
         rules = rule_table(p.spark, *DEFAULT_RULE)
     labels = pivot_labels(p.outcomes(), s, p.calendar.outcome)
     names = s.label_names(p.calendar.outcome)
-    rows = select_cohort(p.history(), labels, s, rules, cap, seed, complete)
+    # The cohort's rows are read by the vocabulary fit, the code lookup and
+    # every later step; store them once (at most ``cap`` entities per cohort).
+    rows = materialize(select_cohort(p.history(), labels, s, rules, cap, seed, complete), "cohort")
     vocab = ft.fit_index(rows.where(F.col("split") == "train"), s.categories)
     rows = ft.apply_index(rows, vocab, s)
     cols = ["cohort", "split", s.entity, s.time, s.loaded, "step", s.value, *names, *s.codes,
@@ -72,7 +75,7 @@ def prepare_features(prep: Prepared) -> tuple[DataFrame, DataFrame]:
     scaled = ft.apply_minmax(rows, stats, cols, in_place=s.numerics, scaled=prep.label_names)
     scaled_labels = ["scaled_" + c for c in prep.label_names]
     out = ft.impute(scaled, [*s.numerics, *prep.label_names, *scaled_labels], s.categories)
-    return out, stats
+    return materialize(out, "features"), stats
 
 
 # Jobs over a panel folder -------------------------------------------------

@@ -1,0 +1,305 @@
+"""NumPy arithmetic of the sequence forecasters, run inside Spark tasks.
+
+Three fixed architectures share one layout:
+
+* category codes -> embedding rows (rescaled to norm ``sqrt(dim)`` when
+  longer) -> Mish, concatenated in declaration order;
+* ``cnn_lstm`` first maps each step's numerics through a one-step
+  convolution (a per-step dense layer with ReLU);
+* an LSTM (gates in input, forget, cell, output order) from zero state;
+* ``attention`` adds scaled dot-product or three-head attention over the
+  LSTM outputs and feeds ``[context, last output]`` to the head;
+* a linear head gives ``H`` values, and values below ``threshold`` are
+  multiplied by ``coefficient``.
+
+Gradients are derived by hand for the ``lstm``, ``cnn_lstm`` and
+scaled dot-product ``attention`` models, so fitting needs no deep-learning
+library. Parameters are a flat ``dict`` of arrays.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from dataclasses import asdict, dataclass, field
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class NetConfig:
+    kind: str = "lstm"                       # lstm | attention | cnn_lstm
+    vocab: tuple[int, ...] = ()              # rows per embedding table (K + 1)
+    emb_dims: tuple[int, ...] = (3, 2, 2, 2, 2, 2)
+    n_numeric: int = 104
+    hidden: int = 24
+    layers: int = 1
+    horizons: int = 12
+    attn: str = "scaled_dot"                # scaled_dot | multihead | none
+    filters: int = 35
+    threshold: float = -0.6
+    coefficient: float = -0.001
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "NetConfig":
+        d = json.loads(text)
+        d["vocab"], d["emb_dims"] = tuple(d["vocab"]), tuple(d["emb_dims"])
+        return cls(**d)
+
+    @property
+    def lstm_hidden(self) -> int:
+        return 12 if self.kind == "cnn_lstm" else self.hidden
+
+    @property
+    def lstm_input(self) -> int:
+        front = self.filters if self.kind == "cnn_lstm" else self.n_numeric
+        return front + sum(self.emb_dims)
+
+    @property
+    def head_input(self) -> int:
+        h = self.lstm_hidden
+        return 2 * h if self.kind == "attention" and self.attn != "none" else h
+
+
+def init_params(cfg: NetConfig, seed: int = 0) -> dict[str, np.ndarray]:
+    """Uniform(-1/sqrt(fan), 1/sqrt(fan)) weights, normal embeddings."""
+    rng = np.random.default_rng(seed)
+    p: dict[str, np.ndarray] = {}
+    u = lambda shape, fan: rng.uniform(-1, 1, size=shape) / math.sqrt(fan)
+    for i, (k, d) in enumerate(zip(cfg.vocab, cfg.emb_dims)):
+        p[f"emb.{i}"] = rng.normal(0.0, 1.0, size=(k, d))
+    if cfg.kind == "cnn_lstm":
+        p["conv.w"], p["conv.b"] = u((cfg.filters, cfg.n_numeric), cfg.n_numeric), u((cfg.filters,), cfg.n_numeric)
+    H, D = cfg.lstm_hidden, cfg.lstm_input
+    layers = 1 if cfg.kind == "cnn_lstm" else cfg.layers
+    for layer in range(layers):
+        din = D if layer == 0 else H
+        p[f"lstm.{layer}.w_ih"], p[f"lstm.{layer}.w_hh"] = u((4 * H, din), H), u((4 * H, H), H)
+        p[f"lstm.{layer}.b"] = u((4 * H,), H)
+    if cfg.kind == "attention" and cfg.attn == "multihead":
+        p["mha.in_w"], p["mha.in_b"] = u((3 * H, H), H), np.zeros(3 * H)
+        p["mha.out_w"], p["mha.out_b"] = u((H, H), H), np.zeros(H)
+    p["head.w"], p["head.b"] = u((cfg.horizons, cfg.head_input), cfg.head_input), u((cfg.horizons,), cfg.head_input)
+    return p
+
+
+def _sigmoid(x):
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
+
+
+def _softplus(x):
+    return np.logaddexp(0.0, x)
+
+
+def mish(x):
+    return x * np.tanh(_softplus(x))
+
+
+def _mish_grad(x):
+    sp = _softplus(x)
+    t = np.tanh(sp)
+    return t + x * (1.0 - t * t) * _sigmoid(x)
+
+
+def renorm(table: np.ndarray) -> np.ndarray:
+    """Rows longer than ``sqrt(dim)`` rescaled to that norm."""
+    cap = math.sqrt(table.shape[1])
+    norms = np.linalg.norm(table, axis=1, keepdims=True)
+    scale = np.where(norms > cap, cap / np.maximum(norms, 1e-12), 1.0)
+    return table * scale
+
+
+def embed(p, cfg: NetConfig, codes: np.ndarray):
+    """codes [B, L, C] -> (activated [B, L, E], pre-activation, renormed tables)."""
+    parts, pres, tables = [], [], []
+    for i in range(len(cfg.emb_dims)):
+        t = renorm(p[f"emb.{i}"])
+        idx = np.clip(codes[:, :, i], 0, t.shape[0] - 1)
+        pre = t[idx]
+        tables.append(t)
+        pres.append(pre)
+        parts.append(mish(pre))
+    return np.concatenate(parts, axis=-1), pres, tables
+
+
+def lstm_forward(x, w_ih, w_hh, b):
+    B, L, _ = x.shape
+    H = w_hh.shape[1]
+    h, c = np.zeros((B, H)), np.zeros((B, H))
+    outs, cache = [], []
+    xw = x @ w_ih.T + b
+    for t in range(L):
+        z = xw[:, t] + h @ w_hh.T
+        i, f, g, o = _sigmoid(z[:, :H]), _sigmoid(z[:, H:2 * H]), np.tanh(z[:, 2 * H:3 * H]), _sigmoid(z[:, 3 * H:])
+        c_new = f * c + i * g
+        tc = np.tanh(c_new)
+        h_new = o * tc
+        cache.append((h, c, i, f, g, o, tc))
+        h, c = h_new, c_new
+        outs.append(h)
+    return np.stack(outs, axis=1), cache
+
+
+def lstm_backward(x, w_ih, w_hh, cache, d_out):
+    """Gradients of an LSTM layer given d(outputs) [B, L, H]."""
+    B, L, _ = x.shape
+    H = w_hh.shape[1]
+    dw_ih, dw_hh, db = np.zeros_like(w_ih), np.zeros_like(w_hh), np.zeros(4 * H)
+    dx = np.zeros_like(x)
+    dh_next, dc_next = np.zeros((B, H)), np.zeros((B, H))
+    for t in reversed(range(L)):
+        h_prev, c_prev, i, f, g, o, tc = cache[t]
+        dh = d_out[:, t] + dh_next
+        do = dh * tc
+        dc = dh * o * (1 - tc * tc) + dc_next
+        di, df, dg = dc * g, dc * c_prev, dc * i
+        dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)], axis=1)
+        dw_ih += dz.T @ x[:, t]
+        dw_hh += dz.T @ h_prev
+        db += dz.sum(axis=0)
+        dx[:, t] = dz @ w_ih
+        dh_next = dz @ w_hh
+        dc_next = dc * f
+    return dx, dw_ih, dw_hh, db
+
+
+def _multihead_last(p, out, heads=3):
+    """Self-attention over all steps, read at the last position."""
+    B, L, H = out.shape
+    d = H // heads
+    qkv = out @ p["mha.in_w"].T + p["mha.in_b"]
+    q, k, v = qkv[..., :H], qkv[..., H:2 * H], qkv[..., 2 * H:]
+    ctx = []
+    for hd in range(heads):
+        sl = slice(hd * d, (hd + 1) * d)
+        s = np.einsum("bd,bld->bl", q[:, -1, sl], k[:, :, sl]) / math.sqrt(d)
+        a = np.exp(s - s.max(axis=1, keepdims=True))
+        a /= a.sum(axis=1, keepdims=True)
+        ctx.append(np.einsum("bl,bld->bd", a, v[:, :, sl]))
+    return np.concatenate(ctx, axis=1) @ p["mha.out_w"].T + p["mha.out_b"]
+
+
+def forward(p, cfg: NetConfig, codes, nums, keep: bool = False):
+    """Raw head output [B, H] before reflection (and a cache if ``keep``)."""
+    emb, pres, tables = embed(p, cfg, codes)
+    if cfg.kind == "cnn_lstm":
+        zc = nums @ p["conv.w"].T + p["conv.b"]
+        front = np.maximum(zc, 0.0)
+    else:
+        zc, front = None, nums
+    x = np.concatenate([front, emb], axis=-1)
+    layers = 1 if cfg.kind == "cnn_lstm" else cfg.layers
+    inputs, caches = [], []
+    h_in = x
+    for layer in range(layers):
+        out, cache = lstm_forward(h_in, p[f"lstm.{layer}.w_ih"], p[f"lstm.{layer}.w_hh"], p[f"lstm.{layer}.b"])
+        inputs.append(h_in)
+        caches.append(cache)
+        h_in = out
+    out = h_in
+    last = out[:, -1]
+    attn = None
+    if cfg.kind == "attention" and cfg.attn == "scaled_dot":
+        H = out.shape[2]
+        s = np.einsum("blh,bh->bl", out, last) / math.sqrt(H)
+        a = np.exp(s - s.max(axis=1, keepdims=True))
+        a /= a.sum(axis=1, keepdims=True)
+        ctx = np.einsum("bl,blh->bh", a, out)
+        feat = np.concatenate([ctx, last], axis=1)
+        attn = a
+    elif cfg.kind == "attention" and cfg.attn == "multihead":
+        feat = np.concatenate([_multihead_last(p, out), last], axis=1)
+    else:
+        feat = last
+    y = feat @ p["head.w"].T + p["head.b"]
+    if not keep:
+        return y
+    return y, dict(pres=pres, tables=tables, zc=zc, x=x, inputs=inputs, caches=caches, out=out,
+                   feat=feat, attn=attn, nums=nums, codes=codes)
+
+
+def reflect(y, cfg: NetConfig):
+    return np.where(y < cfg.threshold, y * cfg.coefficient, y)
+
+
+def predict(p, cfg: NetConfig, codes, nums):
+    """Scaled forecasts [B, H] with the reflection of negative outputs."""
+    return reflect(forward(p, cfg, codes, nums), cfg)
+
+
+def loss_and_grad(p, cfg: NetConfig, codes, nums, y_true):
+    """Sum of squared errors over the batch and its gradient (sums, so that
+    partial results from many tasks add up)."""
+    if cfg.kind == "attention" and cfg.attn == "multihead":
+        raise ValueError("fitting is available for lstm, cnn_lstm and scaled-dot attention models")
+    raw, c = forward(p, cfg, codes, nums, keep=True)
+    y = reflect(raw, cfg)
+    err = y - y_true
+    loss = float((err * err).sum())
+    dy = 2.0 * err * np.where(raw < cfg.threshold, cfg.coefficient, 1.0)
+    g = {k: np.zeros_like(v) for k, v in p.items()}
+    g["head.w"] = dy.T @ c["feat"]
+    g["head.b"] = dy.sum(axis=0)
+    dfeat = dy @ p["head.w"]
+    out = c["out"]
+    B, L, H = out.shape
+    d_out = np.zeros_like(out)
+    if cfg.kind == "attention" and cfg.attn == "scaled_dot":
+        a, last = c["attn"], out[:, -1]
+        dctx, dlast = dfeat[:, :H], dfeat[:, H:]
+        d_out += a[:, :, None] * dctx[:, None, :]
+        da = np.einsum("blh,bh->bl", out, dctx)
+        ds = a * (da - (a * da).sum(axis=1, keepdims=True)) / math.sqrt(H)
+        d_out += ds[:, :, None] * last[:, None, :]
+        dlast = dlast + np.einsum("bl,blh->bh", ds, out)
+        d_out[:, -1] += dlast
+    else:
+        d_out[:, -1] += dfeat
+    layers = len(c["caches"])
+    for layer in reversed(range(layers)):
+        dx, dwi, dwh, db = lstm_backward(c["inputs"][layer], p[f"lstm.{layer}.w_ih"], p[f"lstm.{layer}.w_hh"],
+                                         c["caches"][layer], d_out)
+        g[f"lstm.{layer}.w_ih"], g[f"lstm.{layer}.w_hh"], g[f"lstm.{layer}.b"] = dwi, dwh, db
+        d_out = dx
+    dx = d_out
+    front = cfg.filters if cfg.kind == "cnn_lstm" else cfg.n_numeric
+    if cfg.kind == "cnn_lstm":
+        dz = dx[..., :front] * (c["zc"] > 0)
+        g["conv.w"] = np.einsum("blf,bln->fn", dz, c["nums"])
+        g["conv.b"] = dz.sum(axis=(0, 1))
+    off = front
+    for i, d in enumerate(cfg.emb_dims):
+        de = dx[..., off:off + d] * _mish_grad(c["pres"][i])
+        off += d
+        idx = np.clip(c["codes"][:, :, i], 0, c["tables"][i].shape[0] - 1)
+        np.add.at(g[f"emb.{i}"], idx.reshape(-1), de.reshape(-1, d))
+    return loss, g
+
+
+@dataclass
+class AdamW:
+    """AdamW with decoupled weight decay, state kept on the driver."""
+
+    lr: float = 1e-3
+    weight_decay: float = 1e-5
+    betas: tuple[float, float] = (0.9, 0.999)
+    eps: float = 1e-8
+    t: int = 0
+    m: dict = field(default_factory=dict)
+    v: dict = field(default_factory=dict)
+
+    def step(self, p: dict, g: dict) -> dict:
+        self.t += 1
+        b1, b2 = self.betas
+        out = {}
+        for k, w in p.items():
+            m = self.m.get(k, np.zeros_like(w)) * b1 + (1 - b1) * g[k]
+            v = self.v.get(k, np.zeros_like(w)) * b2 + (1 - b2) * g[k] * g[k]
+            self.m[k], self.v[k] = m, v
+            mh, vh = m / (1 - b1 ** self.t), v / (1 - b2 ** self.t)
+            w = w * (1 - self.lr * self.weight_decay)
+            out[k] = w - self.lr * mh / (np.sqrt(vh) + self.eps)
+        return out

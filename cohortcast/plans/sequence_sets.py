@@ -24,11 +24,12 @@ SEQUENCE_COLUMNS = ["entity_id", "split", "snapshot_time", "country", "source_a"
                     "purpose_b", "funnel", "kind", "codes", "numerics", "labels"]
 
 
-def sequence_rows(spark: SparkSession, root: str) -> tuple[Prepared, DataFrame]:
-    """Prepared, scaled rows of all entities (no state filter, any length)."""
+def sequence_rows(spark: SparkSession, root: str, with_stats: bool = False):
+    """Prepared, scaled rows of all entities (no state filter, any length),
+    and optionally the fitted min-max statistics."""
     prep = prepare_cohort(Panel.open(spark, root), rules=None, complete=False)
-    rows, _ = prepare_features(prep)
-    return prep, rows
+    rows, stats = prepare_features(prep)
+    return (prep, rows, stats) if with_stats else (prep, rows)
 
 
 def vocabulary_sizes(prep: Prepared) -> tuple[DataFrame, DataFrame]:
@@ -42,11 +43,14 @@ def vocabulary_sizes(prep: Prepared) -> tuple[DataFrame, DataFrame]:
     return small_table(sizes), small_table(inactive)
 
 
-def build_sequence_table(spark: SparkSession, root: str) -> tuple[Prepared, DataFrame]:
-    prep, rows = sequence_rows(spark, root)
+def build_sequence_table(spark: SparkSession, root: str, with_stats: bool = False):
+    """Sequences of every entity (with ``cohort``), plus the fitted
+    statistics when ``with_stats``."""
+    prep, rows, stats = sequence_rows(spark, root, with_stats=True)
     sizes, inactive = vocabulary_sizes(prep)
     labels = ["scaled_" + c for c in prep.label_names]
-    return prep, sq.build_sequences(rows, prep.panel.spec, sizes, inactive, labels)
+    seq = sq.build_sequences(rows, prep.panel.spec, sizes, inactive, labels)
+    return (prep, seq, stats) if with_stats else (prep, seq)
 
 
 def stored_sequence_sets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -113,7 +113,7 @@ def select_cohort(history: DataFrame, labels: DataFrame, spec: PanelSpec, rules:
     """Rows of the sampled members of each cohort with ``cohort``, ``split``
     and the wide label columns.
 
-    ``labels`` has one row per entity (see ``operators.labels.pivot_labels``).
+    ``labels`` has one row per entity (see ``operators.labels.label_array``).
     Sampled members are at most ``cap`` per cohort, so the member table is
     broadcast to the row scan when small enough and the panel is never
     shuffled for this join.

@@ -58,23 +58,30 @@ def apply_index(df: DataFrame, vocab: DataFrame, spec: PanelSpec, by: Sequence[s
     return out.drop(*[f"_map_{c}" for c in spec.categories], *[f"_k_{c}" for c in spec.categories])
 
 
-def fit_minmax(train: DataFrame, cols: Sequence[str], by: Sequence[str] = ("cohort",)) -> DataFrame:
-    """Minimum and maximum of each column over non-null, non-NaN training
-    values, in one aggregation: one row per cohort with ``min_<i>`` and
-    ``max_<i>`` for the i-th column. (Spark orders NaN above every number,
-    so NaN is turned into null first.)"""
-    aggs = []
-    for i, c in enumerate(cols):
-        x = f"nanvl(CAST({q(c)} AS DOUBLE), NULL)"
-        aggs += [F.expr(f"min({x}) AS _min_{i}"), F.expr(f"max({x}) AS _max_{i}")]
-    return train.groupBy(*by).agg(*aggs)
+def fit_minmax(train: DataFrame, arrays: Sequence[str], by: Sequence[str] = ("cohort",)) -> DataFrame:
+    """Per-channel minimum and maximum over non-null, non-NaN training values
+    of the numeric array columns ``arrays`` (channels of all of them, in
+    order). One row per cohort with arrays ``lo`` and ``hi``.
+
+    Channels are exploded inside the scan stage and combined map-side, so
+    the shuffle carries one partial row per task and channel; NaN is turned
+    into null first (Spark orders NaN above every number).
+    """
+    by = list(by)
+    joined = F.concat(*[F.col(a) for a in arrays]) if len(arrays) > 1 else F.col(arrays[0])
+    long = train.select(*by, F.posexplode(joined).alias("pos", "v"))
+    v = F.expr("nanvl(v, NULL)")
+    per = long.groupBy(*by, "pos").agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
+    stats = per.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("pos", "lo", "hi"))).alias("_s"))
+    return stats.select(*by, F.transform("_s", lambda x: x["lo"]).alias("lo"),
+                        F.transform("_s", lambda x: x["hi"]).alias("hi"))
 
 
-def minmax_rows(stats: DataFrame, cols: Sequence[str], by: Sequence[str] = ("cohort",)) -> DataFrame:
-    """Long form of :func:`fit_minmax`: ``(feature, min, max)`` per column."""
-    entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"_min_{i}").alias("min"),
-                                 F.col(f"_max_{i}").alias("max")) for i, c in enumerate(cols)])
-    return stats.select(*by, F.explode(entries).alias("_e")).select(*by, "_e.feature", "_e.min", "_e.max")
+def minmax_rows(stats: DataFrame, names: Sequence[str], by: Sequence[str] = ("cohort",)) -> DataFrame:
+    """Long form of :func:`fit_minmax`: ``(feature, min, max)`` per channel."""
+    named = F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("feature"), F.col("lo").alias("min"),
+                         F.col("hi").alias("max"))
+    return stats.select(*by, F.explode(named).alias("_e")).select(*by, "_e.feature", "_e.min", "_e.max")
 
 
 def scale_expr(x: Column, lo: Column, hi: Column, out_lo: float = 0.0, out_hi: float = 1.0) -> Column:
@@ -83,32 +90,34 @@ def scale_expr(x: Column, lo: Column, hi: Column, out_lo: float = 0.0, out_hi: f
     return F.when(hi != lo, (x - lo) / (hi - lo) * (out_hi - out_lo) + out_lo)
 
 
-def _scale_sql(c: str, i: int) -> str:
-    x, lo, hi = f"CAST({q(c)} AS DOUBLE)", f"_min_{i}", f"_max_{i}"
-    return f"CASE WHEN {hi} <> {lo} THEN ({x} - {lo}) / ({hi} - {lo}) END"
+def scale_array_sql(col: str, offset: int = 0) -> str:
+    """SQL scaling every channel of an array column with the ``lo``/``hi``
+    statistics, starting at channel ``offset`` of the statistics."""
+    lo, hi = f"lo[i + {offset}]", f"hi[i + {offset}]"
+    return f"transform({q(col)}, (v, i) -> CASE WHEN {hi} <> {lo} THEN (v - {lo}) / ({hi} - {lo}) END)"
 
 
-def apply_minmax(df: DataFrame, stats: DataFrame, cols: Sequence[str], in_place: Sequence[str],
-                 scaled: Sequence[str] = (), scaled_prefix: str = "scaled_",
-                 by: Sequence[str] = ("cohort",)) -> DataFrame:
-    """Scale ``in_place`` columns in place and ``scaled`` columns into new
-    ``scaled_<name>`` columns to the range 0 to 1, with the statistics of
-    :func:`fit_minmax` (never clipped; null for a constant column)."""
-    pos = {c: i for i, c in enumerate(cols)}
+def apply_minmax(df: DataFrame, stats: DataFrame, in_place: Sequence[tuple[str, int]] = (),
+                 scaled: Sequence[tuple[str, str, int]] = (), by: Sequence[str] = ("cohort",)) -> DataFrame:
+    """Scale array columns to the range 0 to 1 with :func:`fit_minmax`
+    statistics: ``in_place`` holds ``(column, offset)`` pairs scaled in
+    place, ``scaled`` ``(source, target, offset)`` triples written to new
+    columns."""
     out = df.join(small_table(stats), list(by), "left")
-    inplace = set(in_place)
-    exprs = [f"{_scale_sql(c, pos[c])} AS {q(c)}" if c in inplace else q(c) for c in df.columns]
-    exprs += [f"{_scale_sql(c, pos[c])} AS {q(scaled_prefix + c)}" for c in scaled]
+    repl = {c: off for c, off in in_place}
+    exprs = [f"{scale_array_sql(c, repl[c])} AS {q(c)}" if c in repl else q(c) for c in df.columns]
+    exprs += [f"{scale_array_sql(src, off)} AS {q(dst)}" for src, dst, off in scaled]
     return out.selectExpr(*exprs)
 
 
-def impute(df: DataFrame, numeric: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    """Null or NaN numerics become 0.0; null categories become ``UNKNOWN``."""
-    num, cat = set(numeric), set(categories)
+def impute(df: DataFrame, arrays: Sequence[str], categories: Sequence[str]) -> DataFrame:
+    """Null or NaN channels of the numeric arrays become 0.0; null
+    categories become ``UNKNOWN``."""
+    arr, cat = set(arrays), set(categories)
 
     def fill(c: str) -> str:
-        if c in num:
-            return f"coalesce(nanvl({q(c)}, NULL), 0.0) AS {q(c)}"
+        if c in arr:
+            return f"transform({q(c)}, v -> coalesce(nanvl(v, NULL), 0.0)) AS {q(c)}"
         if c in cat:
             return f"coalesce({q(c)}, '{UNKNOWN}') AS {q(c)}"
         return q(c)

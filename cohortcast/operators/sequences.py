@@ -152,11 +152,11 @@ def drop_short_lapsed(rows: DataFrame, spec: PanelSpec, min_length: int = 10) ->
 
 
 def build_sequences(rows: DataFrame, spec: PanelSpec, vocab_sizes: DataFrame, inactive_codes: DataFrame,
-                    label_cols: Sequence[str], min_length: int = 10) -> DataFrame:
+                    label_col: str = "scaled_labels", min_length: int = 10) -> DataFrame:
     """One fixed ``L``-step sequence per entity from prepared rows.
 
-    ``rows`` are scaled, imputed rows with ``cohort``, ``split``, codes, raw
-    categories and label columns. ``vocab_sizes`` has per cohort an array
+    ``rows`` are scaled, imputed rows with ``cohort``, ``split``, a
+    ``numerics`` array, codes, raw categories and a label array. ``vocab_sizes`` has per cohort an array
     ``k`` of vocabulary sizes (the code of null and unseen values), and
     ``inactive_codes`` the funnel code of the inactive state. Output per
     entity: ``kind`` (full, new_user, lapsed), ``codes`` ``L x C``,
@@ -165,9 +165,9 @@ def build_sequences(rows: DataFrame, spec: PanelSpec, vocab_sizes: DataFrame, in
     """
     L = spec.history
     keys = ["cohort", spec.entity]
-    step = F.expr(f"struct({q(spec.time)} AS t, {q(spec.loaded)} AS l, {sql_array(spec.numerics, 'DOUBLE')} AS x, "
+    step = F.expr(f"struct({q(spec.time)} AS t, {q(spec.loaded)} AS l, numerics AS x, "
                   f"{sql_array(spec.codes, 'INT')} AS k, {sql_array(spec.categories)} AS c, "
-                  f"{sql_array(label_cols, 'DOUBLE')} AS y)")
+                  f"{q(label_col)} AS y)")
     ok = eligible_rows(rows, spec.entity, L, by=["cohort"])
     seq = ok.groupBy("cohort", "split", spec.entity).agg(F.sort_array(F.collect_list(step)).alias("_s"))
     seq = seq.join(vocab_sizes, "cohort", "left").join(inactive_codes, "cohort", "left")

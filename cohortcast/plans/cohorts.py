@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators import features as ft
 from cohortcast.operators.cohort import rule_table, rule_validity, select_cohort
-from cohortcast.operators.labels import pivot_labels
+from cohortcast.functions import q, sql_array
+from cohortcast.operators.labels import label_array
 from cohortcast.operators.util import materialize
 from cohortcast.plans.context import Panel
 from cohortcast.session import work_path
@@ -31,7 +32,12 @@ DEFAULT_SEED = 3
 
 @dataclass
 class Prepared:
-    """Rows of prepared cohorts and the state fitted on their training rows."""
+    """Rows of prepared cohorts and the state fitted on their training rows.
+
+    Rows are narrow: the numeric channels travel as one ``numerics`` array
+    (value first) and the labels as one ``labels`` array, so plans keep
+    whole-stage code generation whatever the number of channels.
+    """
 
     rows: DataFrame
     vocab: DataFrame
@@ -39,13 +45,23 @@ class Prepared:
     panel: Panel
 
     @property
-    def numeric_columns(self) -> tuple[str, ...]:
+    def channel_names(self) -> tuple[str, ...]:
+        """Names of the statistics channels: numerics, then labels."""
         return tuple(self.panel.spec.numerics) + self.label_names
 
 
+def packed_history(p: Panel) -> DataFrame:
+    """History rows with the numeric channels packed into ``numerics``."""
+    s = p.spec
+    h = p.history([s.entity, s.time, s.loaded, *s.numerics, *s.categories])
+    return h.selectExpr(q(s.entity), q(s.time), q(s.loaded), "step",
+                        f"{sql_array(s.numerics, 'DOUBLE')} AS numerics", *[q(c) for c in s.categories])
+
+
 def prepare_cohort(p: Panel, rules: DataFrame | None | str = "default", cap: int = DEFAULT_CAP,
                    seed: int = DEFAULT_SEED, complete: bool = True) -> Prepared:
-    """Cohort rows with ``cohort``, ``split``, labels, codes and raw columns.
+    """Cohort rows with ``cohort``, ``split``, ``numerics``, ``labels``,
+    codes and raw categories.
 
     ``rules`` is a table shaped like ``cohort_rules``, ``None`` for no state
     filter (one cohort named ``all``), or ``"default"``.
@@ -53,28 +69,27 @@ def prepare_cohort(p: Panel, rules: DataFrame | None | str = "default", cap: int
     s = p.spec
     if isinstance(rules, str):
         rules = rule_table(p.spark, *DEFAULT_RULE)
-    labels = pivot_labels(p.outcomes(), s, p.calendar.outcome)
+    labels = label_array(p.outcomes(), s)
     names = s.label_names(p.calendar.outcome)
     # The cohort's rows are read by the vocabulary fit, the code lookup and
     # every later step; store them once (at most ``cap`` entities per cohort).
-    rows = materialize(select_cohort(p.history(), labels, s, rules, cap, seed, complete), "cohort")
+    rows = materialize(select_cohort(packed_history(p), labels, s, rules, cap, seed, complete), "cohort")
     vocab = ft.fit_index(rows.where(F.col("split") == "train"), s.categories)
     rows = ft.apply_index(rows, vocab, s)
-    cols = ["cohort", "split", s.entity, s.time, s.loaded, "step", s.value, *names, *s.codes,
-            *s.categories, *s.numerics[1:]]
+    cols = ["cohort", "split", s.entity, s.time, s.loaded, "step", "numerics", "labels", *s.codes, *s.categories]
     return Prepared(rows.select(*cols), vocab, names, p)
 
 
 def prepare_features(prep: Prepared) -> tuple[DataFrame, DataFrame]:
-    """Deduplicated, scaled and imputed rows of every split, and the fitted
-    min-max statistics (one row per cohort)."""
+    """Deduplicated, scaled and imputed rows of every split (numerics scaled
+    in place, labels kept and scaled into ``scaled_labels``), and the fitted
+    statistics (one row per cohort, numerics then labels)."""
     s = prep.panel.spec
-    cols = prep.numeric_columns
+    n = len(s.numerics)
     rows = prep.rows.dropDuplicates()
-    stats = ft.fit_minmax(rows.where(F.col("split") == "train"), cols)
-    scaled = ft.apply_minmax(rows, stats, cols, in_place=s.numerics, scaled=prep.label_names)
-    scaled_labels = ["scaled_" + c for c in prep.label_names]
-    out = ft.impute(scaled, [*s.numerics, *prep.label_names, *scaled_labels], s.categories)
+    stats = ft.fit_minmax(rows.where(F.col("split") == "train"), ["numerics", "labels"])
+    scaled = ft.apply_minmax(rows, stats, in_place=[("numerics", 0)], scaled=[("labels", "scaled_labels", n)])
+    out = ft.impute(scaled, ["numerics", "labels", "scaled_labels"], s.categories)
     return materialize(out, "features"), stats
 
 
@@ -98,9 +113,8 @@ def feature_ranges(spark: SparkSession, root: str) -> DataFrame:
     default cohort (repeats do not change a minimum or maximum, so no
     de-duplication pass is needed)."""
     prep = prepare_cohort(Panel.open(spark, root))
-    cols = prep.numeric_columns
-    stats = ft.fit_minmax(prep.rows.where(F.col("split") == "train"), cols)
-    return ft.minmax_rows(stats, cols).select("feature", "min", "max")
+    stats = ft.fit_minmax(prep.rows.where(F.col("split") == "train"), ["numerics", "labels"])
+    return ft.minmax_rows(stats, prep.channel_names).select("feature", "min", "max")
 
 
 def saved_split_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -142,15 +156,12 @@ def unscaled_labels(spark: SparkSession, root: str) -> DataFrame:
     per horizon with the training statistics."""
     prep = prepare_cohort(Panel.open(spark, root))
     rows, stats = prepare_features(prep)
-    cols = prep.numeric_columns
-    pos = {c: i for i, c in enumerate(cols)}
     s = prep.panel.spec
-    entries = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col("scaled_" + c).alias("y_scaled"),
-                                 F.col(f"_min_{pos[c]}").alias("lo"), F.col(f"_max_{pos[c]}").alias("hi"))
-                        for h, c in enumerate(prep.label_names, start=1)])
-    keep = ["cohort", *[f"_min_{pos[c]}" for c in prep.label_names], *[f"_max_{pos[c]}" for c in prep.label_names]]
+    n = len(s.numerics)
     # One statistics row per cohort.
-    joined = rows.join(F.broadcast(stats.select(*keep)), "cohort")
+    joined = rows.join(F.broadcast(stats), "cohort")
+    entries = F.expr(f"transform(scaled_labels, (v, i) -> named_struct('horizon', i + 1, 'y_scaled', v, "
+                     f"'lo', lo[i + {n}], 'hi', hi[i + {n}]))")
     long = joined.select(s.entity, s.time, F.explode(entries).alias("_e")).select(s.entity, s.time, "_e.*")
     return long.select(s.entity, s.time, F.col("horizon").cast("int"), "y_scaled",
                        ft.inverse_scale(F.col("y_scaled"), F.col("lo"), F.col("hi")).alias("y"))
@@ -162,13 +173,12 @@ def scaled_forecast_loss(spark: SparkSession, root: str) -> DataFrame:
     label is constant or unfitted are left out."""
     p = Panel.open(spark, root)
     prep = prepare_cohort(p)
-    names = prep.label_names
-    stats = ft.fit_minmax(prep.rows.where(F.col("split") == "train"), names)
-    per_h = ft.minmax_rows(stats, names).select(
-        "feature", "min", "max").where(F.col("max") > F.col("min"))
-    h_of = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("feature")).cast("int")
+    stats = ft.fit_minmax(prep.rows.where(F.col("split") == "train"), ["labels"])
+    per_h = (stats.select(F.posexplode(F.arrays_zip("lo", "hi")).alias("pos", "z"))
+             .select((F.col("pos") + 1).cast("int").alias("horizon"), F.col("z.lo").alias("lo"),
+                     F.col("z.hi").alias("hi"))
+             .where(F.col("hi") > F.col("lo")))
     # At most one row per horizon.
-    per_h = F.broadcast(per_h.select(h_of.alias("horizon"), F.col("min").alias("lo"), F.col("max").alias("hi")))
-    pred = p.labelled().join(per_h, "horizon")
+    pred = p.labelled().join(F.broadcast(per_h), "horizon")
     d = ft.scale_expr(F.col("y_pred"), F.col("lo"), F.col("hi")) - ft.scale_expr(F.col("y_true"), F.col("lo"), F.col("hi"))
     return pred.groupBy("model").agg(F.avg(d * d).alias("loss"), F.count(F.lit(1)).alias("n_rows"))

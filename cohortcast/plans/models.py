@@ -44,10 +44,9 @@ def model_inputs(spark: SparkSession, root: str) -> ModelInputs:
     sizes, _ = vocabulary_sizes(prep)
     seq = materialize(drop_value_channel(seq).join(sizes, "cohort"), "model-input")
     k = sizes.collect()[0]["_k"]
-    cols = prep.numeric_columns
     st = stats.collect()[0]
-    label_stats = [(h, st[f"_min_{cols.index(c)}"], st[f"_max_{cols.index(c)}"])
-                   for h, c in enumerate(prep.label_names, start=1)]
+    n = len(s.numerics)
+    label_stats = [(h, st["lo"][n + h - 1], st["hi"][n + h - 1]) for h in range(1, len(prep.label_names) + 1)]
 
     def part(name):
         df = seq.where(F.col("split") == name)

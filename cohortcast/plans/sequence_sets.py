@@ -48,8 +48,7 @@ def build_sequence_table(spark: SparkSession, root: str, with_stats: bool = Fals
     statistics when ``with_stats``."""
     prep, rows, stats = sequence_rows(spark, root, with_stats=True)
     sizes, inactive = vocabulary_sizes(prep)
-    labels = ["scaled_" + c for c in prep.label_names]
-    seq = sq.build_sequences(rows, prep.panel.spec, sizes, inactive, labels)
+    seq = sq.build_sequences(rows, prep.panel.spec, sizes, inactive, "scaled_labels")
     return (prep, seq, stats) if with_stats else (prep, seq)
 
 

@@ -1,0 +1,110 @@
+"""Forecaster arithmetic: gradients against finite differences, the LSTM
+against a scalar loop, and fitting and early stopping on Spark."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from cohortcast.operators import networks as nn
+from cohortcast.operators import scoring as sc
+
+
+@pytest.mark.parametrize("kind,attn,layers", [("lstm", "none", 2), ("cnn_lstm", "none", 1),
+                                              ("attention", "scaled_dot", 1)])
+def test_gradients_match_finite_differences(kind, attn, layers):
+    rng = np.random.default_rng(1)
+    cfg = nn.NetConfig(kind=kind, attn=attn, vocab=(4, 3, 3, 3, 3, 3), n_numeric=5, hidden=6, layers=layers,
+                       horizons=3, filters=4)
+    p = nn.init_params(cfg, 0)
+    for k in p:
+        if k.startswith("emb"):
+            p[k] *= 0.3
+    codes = rng.integers(0, 3, size=(4, 5, 6))
+    nums = rng.normal(size=(4, 5, 5))
+    y = rng.normal(size=(4, 3))
+    loss, g = nn.loss_and_grad(p, cfg, codes, nums, y)
+    for k in p:
+        for _ in range(3):
+            idx = tuple(int(rng.integers(0, s)) for s in p[k].shape)
+            q = {kk: vv.copy() for kk, vv in p.items()}
+            q[k][idx] += 1e-6
+            num = (nn.loss_and_grad(q, cfg, codes, nums, y)[0] - loss) / 1e-6
+            assert abs(num - g[k][idx]) <= 1e-3 * max(1e-3, abs(num) + abs(g[k][idx])), (k, idx)
+
+
+def _scalar_lstm(x, w_ih, w_hh, b):
+    H = len(w_hh[0])
+    h, c = [0.0] * H, [0.0] * H
+    sig = lambda v: 1 / (1 + math.exp(-v))
+    for xt in x:
+        z = [sum(w_ih[r][j] * xt[j] for j in range(len(xt))) + sum(w_hh[r][j] * h[j] for j in range(H)) + b[r]
+             for r in range(4 * H)]
+        i = [sig(v) for v in z[:H]]
+        f = [sig(v) for v in z[H:2 * H]]
+        gg = [math.tanh(v) for v in z[2 * H:3 * H]]
+        o = [sig(v) for v in z[3 * H:]]
+        c = [f[k] * c[k] + i[k] * gg[k] for k in range(H)]
+        h = [o[k] * math.tanh(c[k]) for k in range(H)]
+    return h
+
+
+def test_lstm_matches_scalar_loop():
+    rng = np.random.default_rng(2)
+    w_ih, w_hh, b = rng.normal(size=(12, 4)), rng.normal(size=(12, 3)), rng.normal(size=12)
+    x = rng.normal(size=(1, 5, 4))
+    out, _ = nn.lstm_forward(x, w_ih, w_hh, b)
+    assert np.allclose(out[0, -1], _scalar_lstm(x[0].tolist(), w_ih.tolist(), w_hh.tolist(), b.tolist()))
+
+
+def test_embedding_norm_cap_and_mish():
+    t = np.array([[3.0, 4.0], [0.3, 0.4]])
+    r = nn.renorm(t)
+    assert np.isclose(np.linalg.norm(r[0]), math.sqrt(2)) and np.allclose(r[1], t[1])
+    assert np.isclose(nn.mish(np.array([1.0]))[0], 1.0 * math.tanh(math.log(1 + math.e)))
+
+
+def _sequences(spark, n=64, seed=0):
+    rng = np.random.default_rng(seed)
+    rows = []
+    for i in range(n):
+        nums = rng.uniform(0, 1, size=(4, 3))
+        y = [float(nums[:, 0].mean())] * 2
+        rows.append((f"e{i}", rng.integers(0, 2, size=(4, 6)).tolist(), nums.tolist(), y))
+    return spark.createDataFrame(rows, "entity_id string, codes array<array<int>>, numerics array<array<double>>, "
+                                       "labels array<double>")
+
+
+def test_fitting_lowers_loss_and_scoring_matches_numpy(spark):
+    seq = _sequences(spark)
+    cfg = nn.NetConfig(kind="cnn_lstm", vocab=(3,) * 6, n_numeric=3, horizons=2, filters=4)
+    params, hist = sc.fit_forecaster(seq, seq, cfg, epochs=6, batches_per_epoch=2, lr=1e-2, patience=10)
+    losses = [r["train_loss"] for r in hist.orderBy("epoch").collect()]
+    assert losses[-1] < losses[0]
+    rows = seq.orderBy("entity_id").collect()
+    codes = np.array([r["codes"] for r in rows])
+    nums = np.array([r["numerics"] for r in rows])
+    want = nn.predict(params, cfg, codes, nums)
+    got = {r["entity_id"]: r["y_pred"] for r in sc.score(seq, params, cfg).collect()}
+    assert np.allclose([got[r["entity_id"]] for r in rows], want)
+
+
+def test_early_stop_counts_rises_against_previous_epoch(spark):
+    losses = [5, 4, 4.1, 4.2, 4.2, 4.3, 4.4, 4.5]
+    hist = spark.createDataFrame([("r", i + 1, float(v)) for i, v in enumerate(losses)] +
+                                 [("flat", i + 1, 1.0) for i in range(5)], "run string, epoch int, val_loss double")
+    got = {r["run"]: (r["stop_epoch"], r["stopped"]) for r in sc.early_stop(hist, 3).collect()}
+    assert got == {"r": (8, True), "flat": (5, False)}
+
+
+def test_zero_weight_feature_has_zero_importance(spark):
+    seq = _sequences(spark, n=20).withColumn("_k", F.array(*[F.lit(2)] * 6))
+    cfg = nn.NetConfig(kind="lstm", vocab=(3,) * 6, n_numeric=3, hidden=4, layers=1, horizons=2)
+    p = nn.init_params(cfg, 0)
+    p["lstm.0.w_ih"][:, 1] = 0.0
+    imp = sc.feature_importance(seq, {"m": (p, cfg)}, ["a", "b", "c"], ["c0", "c1", "c2", "c3", "c4", "c5"])
+    got = {r["feature"]: r["mse"] for r in imp.collect()}
+    assert got["b"] == 0.0 and got["a"] > 0.0

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions import q
-from cohortcast.operators.util import small_table
+from cohortcast.operators.sampling import ordered_rank
+from cohortcast.operators.util import BROADCAST_ROWS, materialize, small_table
 from cohortcast.spec import UNKNOWN, PanelSpec
 
 
@@ -23,39 +24,48 @@ def fit_index(train: DataFrame, categories: Sequence[str], by: Sequence[str] = (
 
     The most frequent label gets code 0; ties go to the smaller label in
     binary order; nulls get no entry. A column's null and unseen values take
-    the code equal to its number of labels.
+    the code equal to its number of labels. Codes are exact ranks computed
+    without gathering a whole vocabulary into one task, so dirty columns
+    with very many distinct values still fit.
     """
     by = list(by)
     stacked = train.select(*by, F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("label")) for c in categories
     ])).alias("_f")).select(*by, "_f.feature", "_f.label").where(F.col("label").isNotNull())
     counts = stacked.groupBy(*by, "feature", "label").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(*by, "feature").orderBy(F.desc("n"), F.asc("label"))
-    return counts.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    ranked = ordered_rank(counts, [*by, "feature"], [F.col("n").desc(), F.col("label").asc()])
+    return ranked.withColumn("code", (F.col("rank") - 1).cast("int")).drop("rank")
 
 
-def index_maps(vocab: DataFrame, categories: Sequence[str], by: Sequence[str] = ("cohort",)) -> DataFrame:
-    """One row per cohort with a ``label -> code`` map and the vocabulary
-    size of every category column."""
-    by = list(by)
-    aggs = []
-    for c in categories:
-        is_c = F.col("feature") == c
-        aggs.append(F.map_from_entries(F.collect_list(F.when(is_c, F.struct("label", "code")))).alias(f"_map_{c}"))
-        aggs.append(F.count(F.when(is_c, F.lit(1))).cast("int").alias(f"_k_{c}"))
-    return vocab.groupBy(*by).agg(*aggs)
+def vocabulary_sizes(vocab: DataFrame, by: Sequence[str] = ("cohort",)) -> DataFrame:
+    """Labels per (cohort, feature): the code of null and unseen values."""
+    return vocab.groupBy(*by, "feature").agg(F.count(F.lit(1)).cast("int").alias("k"))
 
 
 def apply_index(df: DataFrame, vocab: DataFrame, spec: PanelSpec, by: Sequence[str] = ("cohort",)) -> DataFrame:
     """Adds a code column per category, keeping the raw columns; null and
-    unseen values map to the vocabulary size."""
-    maps = small_table(index_maps(vocab, spec.categories, by))
-    out = df.join(maps, list(by), "left")
-    codes = {spec.code_of(c): F.coalesce(F.try_element_at(F.col(f"_map_{c}"), F.col(c).cast("string")),
-                                          F.col(f"_k_{c}"), F.lit(0)).cast("int")
+    unseen values map to the vocabulary size.
+
+    Each category is an equi-join on (cohort, value) with its part of the
+    vocabulary, broadcast when the vocabulary is small; a null value never
+    matches and takes the vocabulary size."""
+    by = list(by)
+    stored = materialize(vocab.select(*by, "feature", "label", "code"), "vocab")
+    sizes = small_table(vocabulary_sizes(vocab, by).groupBy(*by).agg(
+        *[F.max(F.when(F.col("feature") == c, F.col("k"))).alias(f"_k_{c}") for c in spec.categories]))
+    out = df.join(sizes, by, "left")
+    for c in spec.categories:
+        part = stored.where(F.col("feature") == c).select(*[F.col(b).alias(f"_b_{b}") for b in by],
+                                                          F.col("label").alias(f"_l_{c}"),
+                                                          F.col("code").alias(f"_code_{c}"))
+        n = part.count()
+        part = F.broadcast(part) if n <= BROADCAST_ROWS else part
+        cond = [F.col(b) == F.col(f"_b_{b}") for b in by] + [F.col(c).cast("string") == F.col(f"_l_{c}")]
+        out = out.join(part, cond, "left").drop(*[f"_b_{b}" for b in by], f"_l_{c}")
+    codes = {spec.code_of(c): F.coalesce(F.col(f"_code_{c}"), F.col(f"_k_{c}"), F.lit(0)).cast("int")
              for c in spec.categories}
     out = out.withColumns(codes)
-    return out.drop(*[f"_map_{c}" for c in spec.categories], *[f"_k_{c}" for c in spec.categories])
+    return out.drop(*[f"_code_{c}" for c in spec.categories], *[f"_k_{c}" for c in spec.categories])
 
 
 def fit_minmax(train: DataFrame, arrays: Sequence[str], by: Sequence[str] = ("cohort",)) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.operators.util import small_table
+from cohortcast.operators.util import materialize, small_table
 
 
 def hash_key(seed, salt: str, entity: str = "entity_id"):
@@ -70,3 +70,29 @@ def split_entities(sample: DataFrame, seed: int = 3, cuts: tuple[int, int] = (7,
              .when(pos < F.floor(n * cuts[1] / 10), F.lit("validation"))
              .otherwise(F.lit("test")))
     return ranked.withColumn("split", split).drop("rank", "total")
+
+
+def ordered_rank(df: DataFrame, by: Sequence[str], order: Sequence, name: str = "rank") -> DataFrame:
+    """Exact 1-based rank of every row within its ``by`` group under the sort
+    ``order`` (Columns), without gathering a group into one task.
+
+    Rows are range-partitioned on (group, order) and sorted within each
+    partition, so a group's rows occupy consecutive positions of consecutive
+    partitions. A row's position inside its partition comes from
+    ``monotonically_increasing_id`` (stored with the rows, so recomputation
+    cannot change it); a small table of per-partition group counts gives
+    each partition's offset within the group.
+    """
+    by = list(by)
+    keys = [F.col(c) for c in by] + list(order)
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    t = materialize(placed.withColumn("_id", F.monotonically_increasing_id()), "ranked")
+    t = t.withColumn("_pid", F.shiftright(F.col("_id"), 33)).withColumn(
+        "_li", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+    parts = t.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_c"), F.min("_li").alias("_first"))
+    w = Window.partitionBy(*by).orderBy("_pid")
+    # One row per (partition, group): bounded by partitions times groups.
+    offs = small_table(parts.select("_pid", *by, (F.sum("_c").over(w) - F.col("_c")).alias("_off"), "_first"))
+    out = t.join(offs, ["_pid", *by])
+    return out.withColumn(name, (F.col("_off") + F.col("_li") - F.col("_first") + 1).cast("bigint")).drop(
+        "_id", "_pid", "_li", "_off", "_first")

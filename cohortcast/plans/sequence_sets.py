@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators import perturb
 from cohortcast.operators import sequences as sq
-from cohortcast.operators.features import index_maps
+from cohortcast.operators import features as ft
 from cohortcast.operators.util import small_table
 from cohortcast.plans.cohorts import Prepared, prepare_cohort, prepare_features
 from cohortcast.plans.context import Panel
@@ -36,10 +36,13 @@ def vocabulary_sizes(prep: Prepared) -> tuple[DataFrame, DataFrame]:
     """Per cohort: the array of vocabulary sizes, and the inactive state's
     funnel code (its vocabulary size when the state was never seen)."""
     s = prep.panel.spec
-    maps = index_maps(prep.vocab, s.categories)
-    sizes = maps.select("cohort", F.array(*[F.col(f"_k_{c}") for c in s.categories]).alias("_k"))
-    inactive = maps.select("cohort", F.coalesce(F.try_element_at(F.col(f"_map_{s.funnel}"), F.lit(INACTIVE)),
-                                                F.col(f"_k_{s.funnel}")).cast("int").alias("_inactive"))
+    k = ft.vocabulary_sizes(prep.vocab).groupBy("cohort").agg(
+        *[F.max(F.when(F.col("feature") == c, F.col("k"))).alias(c) for c in s.categories])
+    sizes = k.select("cohort", F.array(*[F.coalesce(F.col(c), F.lit(0)) for c in s.categories]).alias("_k"))
+    seen = (prep.vocab.where((F.col("feature") == s.funnel) & (F.col("label") == INACTIVE))
+            .select("cohort", F.col("code").alias("_seen")))
+    inactive = k.join(seen, "cohort", "left").select(
+        "cohort", F.coalesce(F.col("_seen"), F.col(s.funnel), F.lit(0)).cast("int").alias("_inactive"))
     return small_table(sizes), small_table(inactive)
 
 

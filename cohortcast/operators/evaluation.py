@@ -17,6 +17,9 @@ from cohortcast.functions.metrics import finish_metrics, grouped_metrics, metric
 from cohortcast.operators.sampling import ordered_rank
 from cohortcast.operators.util import small_table
 
+# Groups up to this many rows get exact quantiles from one aggregate.
+PERCENTILE_ROWS = 1_000_000
+
 
 def regression_metrics(pred: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
     """n_rows and the nine metrics for any grouping."""
@@ -117,14 +120,21 @@ def quantile_edges(pred: DataFrame, buckets: int = 10, approx: bool = False,
     """Distinct quantile edges of ``y_pred`` per group at ``k / buckets``.
 
     Exact edges interpolate linearly at position ``q (N - 1)`` of the sorted
-    values and are computed by distributed ranking. Approximate edges come
+    values: groups checked to be small use Spark's ``percentile``, larger
+    ones distributed ranking (:func:`exact_quantiles`). Approximate edges come
     from ``percentile_approx``, whose sketch has bounded size; with
     ``accuracy`` 10000 an edge's rank is within N / 10000 of its target.
     """
     qs = [k / buckets for k in range(buckets + 1)]
+    arr = F.array(*[F.lit(q) for q in qs])
     if approx:
-        edges = F.percentile_approx("y_pred", F.array(*[F.lit(q) for q in qs]), accuracy)
+        edges = F.percentile_approx("y_pred", arr, accuracy)
         return pred.groupBy(*keys).agg(F.array_distinct(F.array_sort(edges)).alias("edges"))
+    largest = pred.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).collect()[0][0] or 0
+    if largest <= PERCENTILE_ROWS:
+        # Checked small: Spark's exact percentile keeps at most this many
+        # values per group.
+        return pred.groupBy(*keys).agg(F.array_distinct(F.array_sort(F.percentile("y_pred", arr))).alias("edges"))
     e = exact_quantiles(pred, qs, keys)
     return e.groupBy(*keys).agg(F.array_distinct(F.array_sort(F.collect_list("value"))).alias("edges"))
 

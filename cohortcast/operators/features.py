@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions import q
@@ -18,6 +18,9 @@ from cohortcast.operators.sampling import ordered_rank
 from cohortcast.operators.util import BROADCAST_ROWS, materialize, small_table
 from cohortcast.spec import UNKNOWN, PanelSpec
 
+# Vocabularies up to this many labels are ranked with a window.
+WINDOW_ROWS = 1_000_000
+
 
 def fit_index(train: DataFrame, categories: Sequence[str], by: Sequence[str] = ("cohort",)) -> DataFrame:
     """Vocabulary per category column: ``(feature, label, n, code)``.
@@ -32,8 +35,13 @@ def fit_index(train: DataFrame, categories: Sequence[str], by: Sequence[str] = (
     stacked = train.select(*by, F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("label")) for c in categories
     ])).alias("_f")).select(*by, "_f.feature", "_f.label").where(F.col("label").isNotNull())
-    counts = stacked.groupBy(*by, "feature", "label").agg(F.count(F.lit(1)).alias("n"))
-    ranked = ordered_rank(counts, [*by, "feature"], [F.col("n").desc(), F.col("label").asc()])
+    counts = materialize(stacked.groupBy(*by, "feature", "label").agg(F.count(F.lit(1)).alias("n")), "labels")
+    order = [F.col("n").desc(), F.col("label").asc()]
+    if counts.limit(WINDOW_ROWS + 1).count() <= WINDOW_ROWS:
+        # Checked small: a window per (cohort, feature) holds few labels.
+        w = Window.partitionBy(*by, "feature").orderBy(*order)
+        return counts.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    ranked = ordered_rank(counts, [*by, "feature"], order)
     return ranked.withColumn("code", (F.col("rank") - 1).cast("int")).drop("rank")
 
 
@@ -54,12 +62,12 @@ def apply_index(df: DataFrame, vocab: DataFrame, spec: PanelSpec, by: Sequence[s
     sizes = small_table(vocabulary_sizes(vocab, by).groupBy(*by).agg(
         *[F.max(F.when(F.col("feature") == c, F.col("k"))).alias(f"_k_{c}") for c in spec.categories]))
     out = df.join(sizes, by, "left")
+    per_feature = {r["feature"]: r["count"] for r in stored.groupBy("feature").count().collect()}
     for c in spec.categories:
         part = stored.where(F.col("feature") == c).select(*[F.col(b).alias(f"_b_{b}") for b in by],
                                                           F.col("label").alias(f"_l_{c}"),
                                                           F.col("code").alias(f"_code_{c}"))
-        n = part.count()
-        part = F.broadcast(part) if n <= BROADCAST_ROWS else part
+        part = F.broadcast(part) if per_feature.get(c, 0) <= BROADCAST_ROWS else part
         cond = [F.col(b) == F.col(f"_b_{b}") for b in by] + [F.col(c).cast("string") == F.col(f"_l_{c}")]
         out = out.join(part, cond, "left").drop(*[f"_b_{b}" for b in by], f"_l_{c}")
     codes = {spec.code_of(c): F.coalesce(F.col(f"_code_{c}"), F.col(f"_k_{c}"), F.lit(0)).cast("int")

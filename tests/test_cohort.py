@@ -85,3 +85,14 @@ def test_members_follow_row_rules(spark):
     assert got == ["a", "c"]
     loose = cohort.cohort_members(_history(spark, rows), SPEC, rules, complete=False)
     assert sorted(r["entity_id"] for r in loose.collect()) == ["a", "b", "c"]
+
+
+def test_ordered_rank_equals_window_rank(spark):
+    from pyspark.sql import Window
+    rows = [(f"f{i % 3}", f"l{i:03d}", (i * 37) % 11) for i in range(240)]
+    df = spark.createDataFrame(rows, "feature string, label string, n int").repartition(5)
+    order = [F.col("n").desc(), F.col("label").asc()]
+    got = {(r["feature"], r["label"]): r["rank"] for r in sampling.ordered_rank(df, ["feature"], order).collect()}
+    w = Window.partitionBy("feature").orderBy(*order)
+    want = {(r["feature"], r["label"]): r["r"] for r in df.withColumn("r", F.row_number().over(w)).collect()}
+    assert got == want

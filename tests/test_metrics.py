@@ -68,3 +68,14 @@ def test_report_groups(spark):
     rep = {(r["report"], r["funnel"], r["source"]): r["n_rows"] for r in ev.evaluation_report(df).collect()}
     assert rep == {("total", None, None): 2, ("funnel", "ACTIVE_USER", None): 2,
                    ("source_a", "ACTIVE_USER", "WEB"): 2, ("source_b", "ACTIVE_USER", "UNKNOWN"): 2}
+
+
+def test_distributed_quantiles_equal_percentile(spark):
+    rows = [("m", str(i), h, float((i * 7919) % 97) if i % 5 else 0.0, 0.0) for i in range(300) for h in (1, 2, 3)]
+    df = _pred(spark, rows).repartition(6)
+    qs = [k / 10 for k in range(11)]
+    got = {(r["horizon"], r["k"]): r["value"] for r in ev.exact_quantiles(df, qs).collect()}
+    want = df.groupBy("model", "horizon").agg(F.percentile("y_pred", F.array(*[F.lit(q) for q in qs])).alias("e"))
+    for r in want.collect():
+        for k, v in enumerate(r["e"]):
+            assert math.isclose(got[(r["horizon"], k)], v, rel_tol=1e-12, abs_tol=1e-12)

@@ -40,7 +40,7 @@ class Prepared:
     """
 
     rows: DataFrame
-    vocab: DataFrame
+    vocab: DataFrame | None
     label_names: tuple[str, ...]
     panel: Panel
 
@@ -59,12 +59,13 @@ def packed_history(p: Panel) -> DataFrame:
 
 
 def prepare_cohort(p: Panel, rules: DataFrame | None | str = "default", cap: int = DEFAULT_CAP,
-                   seed: int = DEFAULT_SEED, complete: bool = True) -> Prepared:
+                   seed: int = DEFAULT_SEED, complete: bool = True, codes: bool = True) -> Prepared:
     """Cohort rows with ``cohort``, ``split``, ``numerics``, ``labels``,
     codes and raw categories.
 
     ``rules`` is a table shaped like ``cohort_rules``, ``None`` for no state
-    filter (one cohort named ``all``), or ``"default"``.
+    filter (one cohort named ``all``), or ``"default"``. With ``codes``
+    false the vocabulary is not fitted and rows carry no code columns.
     """
     s = p.spec
     if isinstance(rules, str):
@@ -74,9 +75,12 @@ def prepare_cohort(p: Panel, rules: DataFrame | None | str = "default", cap: int
     # The cohort's rows are read by the vocabulary fit, the code lookup and
     # every later step; store them once (at most ``cap`` entities per cohort).
     rows = materialize(select_cohort(packed_history(p), labels, s, rules, cap, seed, complete), "cohort")
-    vocab = ft.fit_index(rows.where(F.col("split") == "train"), s.categories)
-    rows = ft.apply_index(rows, vocab, s)
-    cols = ["cohort", "split", s.entity, s.time, s.loaded, "step", "numerics", "labels", *s.codes, *s.categories]
+    vocab = None
+    if codes:
+        vocab = ft.fit_index(rows.where(F.col("split") == "train"), s.categories)
+        rows = ft.apply_index(rows, vocab, s)
+    cols = ["cohort", "split", s.entity, s.time, s.loaded, "step", "numerics", "labels",
+            *(s.codes if codes else ()), *s.categories]
     return Prepared(rows.select(*cols), vocab, names, p)
 
 

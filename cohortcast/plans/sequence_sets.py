@@ -64,15 +64,22 @@ def stored_sequence_sets(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(out).select(*SEQUENCE_COLUMNS)
 
 
+def _distinct_rows(spark: SparkSession, root: str) -> tuple[Prepared, DataFrame]:
+    """The sequence input rows without repeats and with null categories
+    imputed; lengths and states need neither codes nor scaling."""
+    prep = prepare_cohort(Panel.open(spark, root), rules=None, complete=False, codes=False)
+    return prep, ft.impute(prep.rows.dropDuplicates(), [], prep.panel.spec.categories)
+
+
 def sequence_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     """Entities per split, history length and padding outcome."""
-    prep, rows = sequence_rows(spark, root)
+    prep, rows = _distinct_rows(spark, root)
     return sq.sequence_audit(rows, prep.panel.spec)
 
 
 def kept_short_histories(spark: SparkSession, root: str) -> DataFrame:
     """Entities surviving the short-lapsed-history rule, with length and first state."""
-    prep, rows = sequence_rows(spark, root)
+    prep, rows = _distinct_rows(spark, root)
     return sq.drop_short_lapsed(rows, prep.panel.spec)
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 import cohortcast
-from cohortcast.plans import cohorts, panel, reports
+from cohortcast.plans import cohorts, panel, reports, sequence_sets
 
 from tests.conftest import assert_same_rows, data_dir
 
@@ -43,6 +43,8 @@ JOBS = {
     "fit_index": (cohorts.category_vocabulary, 2),
     "fit_minmax": (cohorts.feature_ranges, 1),
     "prepare_all_cohorts": (cohorts.all_cohort_counts, 1),
+    "sequence_audit": (sequence_sets.sequence_outcome_counts, 3),
+    "drop_short_lapsed": (sequence_sets.kept_short_histories, 1),
 }
 
 

@@ -44,6 +44,9 @@ JOBS = {
     "fit_minmax": (cohorts.feature_ranges, 1),
     "prepare_all_cohorts": (cohorts.all_cohort_counts, 1),
     "sequence_audit": (sequence_sets.sequence_outcome_counts, 3),
+    "write_splits": (cohorts.saved_split_counts, 2),
+    "dataset_loss": (cohorts.scaled_forecast_loss, 1),
+    "inverse_scale": (cohorts.unscaled_labels, 3),
     "drop_short_lapsed": (sequence_sets.kept_short_histories, 1),
 }
 

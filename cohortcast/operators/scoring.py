@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators import networks as nn
 from cohortcast.operators.util import materialize
+from cohortcast.session import ship_package
 
 
 def _dense(batch: pa.RecordBatch, col: str, dtype) -> np.ndarray:
@@ -49,6 +50,7 @@ def score(seq: DataFrame, params: dict, cfg: nn.NetConfig, entity: str = "entity
     """Per entity: ``y_pred`` (H scaled forecasts, reflected, unclamped) and
     ``y_true`` (its labels)."""
     spark = seq.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast((params, cfg))
 
     def run(batches):
@@ -87,6 +89,7 @@ def dataset_loss(pred: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _grad_job(seq: DataFrame, params: dict, cfg: nn.NetConfig, with_grad: bool):
     spark = seq.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast((params, cfg))
     keys = sorted(params)
 
@@ -207,6 +210,7 @@ def feature_importance(seq: DataFrame, models: dict[str, tuple[dict, nn.NetConfi
     inp = seq.select(entity, "codes", "numerics", "labels", F.col(k_col).alias("_k"),
                      F.xxhash64(F.lit(seed), F.col(entity)).alias("_seed"))
     spark = seq.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(models)
     names = list(numeric_names) + list(category_names)
 

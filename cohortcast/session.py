@@ -56,3 +56,31 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the shared checkpoint folder for one run."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    Jobs that run NumPy inside tasks (``mapInArrow``) pickle functions of
+    this package by reference. The package is zipped once per Spark context
+    on the driver and added with ``addPyFile``, which Spark serves to every
+    executor; a cluster that installs the package on its executors needs
+    nothing more.
+    """
+    import pathlib
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg = pathlib.Path(__file__).resolve().parent
+    target = pathlib.Path(tempfile.mkdtemp(prefix="cohortcast-pkg-")) / "cohortcast.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in sorted(pkg.rglob("*")):
+            if f.is_file() and f.suffix in (".py", ".sql"):
+                z.write(f, f.relative_to(pkg.parent))
+    sc.addPyFile(str(target))
+    _SHIPPED.add(id(sc))

@@ -26,8 +26,8 @@ def snapshot_date_profile(history: DataFrame, spec: PanelSpec, date_col: str = "
     grouped = history.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
     counters_null = F.expr(" AND ".join(f"{q(c)} IS NULL" for c in spec.numerics[3:]))
-    delay = (F.unix_micros(F.col(spec.loaded).cast("timestamp"))
-             - F.unix_micros(F.col(spec.time).cast("timestamp"))) / 3.6e9
+    # Wall-clock difference, independent of the session time zone.
+    delay = F.expr(f"timestampdiff(MICROSECOND, {q(spec.time)}, {q(spec.loaded)})") / 3.6e9
     out = grouped.groupBy(F.to_date(F.col(spec.time)).alias(date_col)).agg(
         F.sum(n).alias("rows"),
         F.count_distinct(spec.entity).alias("entities"),

@@ -51,20 +51,15 @@ class Calendar:
         return cls.from_frame(read_table(spark, root, "calendar"))
 
     @staticmethod
-    def _midnights(dates):
-        return [dt.datetime.combine(d, dt.time()) for d in dates]
-
-    def history_times(self):
-        return self._midnights(self.history)
-
-    def outcome_times(self):
-        return self._midnights(self.outcome)
+    def midnight(d: dt.date) -> "F.Column":
+        """Midnight of a date as a time-zone-free timestamp literal."""
+        return F.expr(f"TIMESTAMP_NTZ '{d.isoformat()} 00:00:00'")
 
     @staticmethod
     def _step_expr(col, dates) -> "F.Column":
         expr = None
-        for i, t in enumerate(Calendar._midnights(dates), start=1):
-            cond = col == F.lit(t).cast("timestamp_ntz")
+        for i, d in enumerate(dates, start=1):
+            cond = col == Calendar.midnight(d)
             expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
         return expr
 
@@ -76,7 +71,7 @@ class Calendar:
         return self._step_expr(col, self.outcome)
 
     def on_history(self, col) -> "F.Column":
-        return col.isin([F.lit(t).cast("timestamp_ntz") for t in self.history_times()])
+        return col.isin([self.midnight(d) for d in self.history])
 
     def on_outcome(self, col) -> "F.Column":
-        return col.isin([F.lit(t).cast("timestamp_ntz") for t in self.outcome_times()])
+        return col.isin([self.midnight(d) for d in self.outcome])

@@ -186,3 +186,15 @@ def scaled_forecast_loss(spark: SparkSession, root: str) -> DataFrame:
     pred = p.labelled().join(F.broadcast(per_h), "horizon")
     d = ft.scale_expr(F.col("y_pred"), F.col("lo"), F.col("hi")) - ft.scale_expr(F.col("y_true"), F.col("lo"), F.col("hi"))
     return pred.groupBy("model").agg(F.avg(d * d).alias("loss"), F.count(F.lit(1)).alias("n_rows"))
+
+
+def split_label_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per split and horizon of the default cohort: entities, mean and total
+    label, and the share of entities with a positive label. A split whose
+    labels differ much from the others points to a skewed split."""
+    prep = prepare_cohort(Panel.open(spark, root), codes=False)
+    per_entity = prep.rows.select("split", "entity_id", "labels").dropDuplicates(["split", "entity_id"])
+    long = per_entity.select("split", "entity_id", F.posexplode("labels").alias("pos", "y"))
+    return long.groupBy("split", (F.col("pos") + 1).cast("int").alias("horizon")).agg(
+        F.count(F.lit(1)).alias("entities"), F.avg("y").alias("mean_label"), F.sum("y").alias("total_label"),
+        F.avg((F.col("y") > 0).cast("double")).alias("positive_share"))

@@ -45,6 +45,7 @@ JOBS = {
     "prepare_all_cohorts": (cohorts.all_cohort_counts, 1),
     "sequence_audit": (sequence_sets.sequence_outcome_counts, 3),
     "write_splits": (cohorts.saved_split_counts, 2),
+    "split_label_balance": (cohorts.split_label_balance, 2),
     "dataset_loss": (cohorts.scaled_forecast_loss, 1),
     "inverse_scale": (cohorts.unscaled_labels, 3),
     "drop_short_lapsed": (sequence_sets.kept_short_histories, 1),

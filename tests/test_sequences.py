@@ -74,3 +74,40 @@ def test_short_lapsed_rule(spark):
 def test_value_channel_removed(spark):
     df = spark.createDataFrame([("a", [[1.0, 2.0, 3.0], [4.0, 5.0, 6.0]])], "entity_id string, numerics array<array<double>>")
     assert sq.drop_value_channel(df).collect()[0]["numerics"] == [[2.0, 3.0], [5.0, 6.0]]
+
+
+def _prepared(spark, entity, split, funnels):
+    rows = []
+    for i, f in enumerate(funnels):
+        t = dt.datetime(2025, 1, 1) + dt.timedelta(days=30 * i)
+        rows.append(("all", split, entity, t, t, [float(i), 1.0], i, 1 if f == "ACTIVE_USER" else 0, "US", f,
+                     [float(i)] * 12))
+    return rows
+
+
+def test_build_sequences_applies_every_rule(spark):
+    spec = PanelSpec(numerics=("value", "trials"), categories=("country", "funnel"))
+    rows = (_prepared(spark, "full", "train", ["ACTIVE_USER"] * 12)
+            + _prepared(spark, "new", "train", ["GROSS_NEW_USER"] + ["ACTIVE_USER"] * 9)
+            + _prepared(spark, "lapsed", "train", ["ACTIVE_USER"] * 10)
+            + _prepared(spark, "short", "train", ["ACTIVE_USER"] * 9)
+            + _prepared(spark, "short_test", "test", ["ACTIVE_USER"] * 9)
+            + _prepared(spark, "active", "train", ["ACTIVE_USER"] * 11 + ["ACTIVE_SUBSCRIBER"])
+            + _prepared(spark, "long", "train", ["ACTIVE_USER"] * 13))
+    df = spark.createDataFrame(rows, "cohort string, split string, entity_id string, snapshot_time timestamp, "
+                                     "loaded_at timestamp, numerics array<double>, code_country int, code_funnel int, "
+                                     "country string, funnel string, scaled_labels array<double>")
+    sizes = spark.createDataFrame([("all", [5, 7])], "cohort string, _k array<int>")
+    inactive = spark.createDataFrame([("all", 3)], "cohort string, _inactive int")
+    out = {r["entity_id"]: r for r in sq.build_sequences(df, spec, sizes, inactive).collect()}
+    assert set(out) == {"full", "new", "lapsed", "short_test"}
+    assert out["full"]["kind"] == "full" and out["full"]["labels"] == [11.0] * 12
+    new = out["new"]
+    assert new["kind"] == "new_user" and new["codes"][:2] == [[5, 7], [5, 7]] and new["codes"][2] == [0, 0]
+    assert new["numerics"][:2] == [[0.0, 0.0], [0.0, 0.0]] and new["numerics"][2] == [0.0, 1.0]
+    lap = out["lapsed"]
+    assert lap["kind"] == "lapsed" and lap["funnel"] == "NON_ACTIVE_USER"
+    assert lap["codes"][0] == [0, 1] and lap["codes"][10:] == [[0, 3], [0, 3]]
+    assert lap["numerics"][:2] == [[0.0, 0.0], [0.0, 0.0]] and lap["numerics"][2] == [0.0, 1.0]
+    assert out["short_test"]["kind"] == "lapsed" and len(out["short_test"]["codes"]) == 12
+    assert all(len(r["numerics"]) == 12 and len(r["codes"]) == 12 for r in out.values())

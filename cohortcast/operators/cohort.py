@@ -62,7 +62,7 @@ def transition_filter(history: DataFrame, spec: PanelSpec, initial: Sequence[str
                          | ((st == 2) & fn.isin(list(converted))))
 
 
-def _mask(step=None):
+def _mask():
     """Bit set of the history steps present in a group."""
     return F.bit_or(F.expr("shiftleft(1, step - 1)"))
 

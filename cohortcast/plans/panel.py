@@ -4,7 +4,6 @@ sampling, splitting, raw sequences and their padding."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortcast.operators import profile, sampling
 from cohortcast.operators import sequences as sq

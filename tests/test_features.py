@@ -47,3 +47,17 @@ def test_inverse_scale_undoes_scaling(spark):
     for y in (-5.0, 0.0, 12.5, 35.0):
         x = (y - lo) / (hi - lo)
         assert math.isclose(x * (hi - lo) + lo, y)
+
+
+def test_labels_sum_bookings_and_fill_gaps(spark):
+    import datetime as dt
+
+    from cohortcast.operators.labels import label_array, pivot_labels
+    spec = PanelSpec(numerics=("value",), horizons=2)
+    rows = spark.createDataFrame([("a", 1, 2.0), ("a", 1, 3.0), ("b", 2, None)],
+                                 "entity_id string, step int, value double")
+    got = {r["entity_id"]: r["labels"] for r in label_array(rows, spec).collect()}
+    assert got == {"a": [5.0, 0.0], "b": [0.0, 0.0]}
+    wide = pivot_labels(rows, spec, [dt.date(2025, 12, 30), dt.date(2026, 1, 29)])
+    assert wide.columns == ["entity_id", "label_2025-12-30", "label_2026-01-29"]
+    assert {tuple(r) for r in wide.collect()} == {("a", 5.0, 0.0), ("b", 0.0, 0.0)}

@@ -7,7 +7,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cohortcast.operators.labels import label_array
 from cohortcast.sources.tables import Calendar, read_table
 from cohortcast.streaming.labels import read_label_table, start_label_stream
 

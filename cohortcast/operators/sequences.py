@@ -152,7 +152,7 @@ def drop_short_lapsed(rows: DataFrame, spec: PanelSpec, min_length: int = 10) ->
 
 
 def build_sequences(rows: DataFrame, spec: PanelSpec, vocab_sizes: DataFrame, inactive_codes: DataFrame,
-                    label_col: str = "scaled_labels", min_length: int = 10) -> DataFrame:
+                    label_col: str = "scaled_labels", min_length: int = 10, align: bool = False) -> DataFrame:
     """One fixed ``L``-step sequence per entity from prepared rows.
 
     ``rows`` are scaled, imputed rows with ``cohort``, ``split``, a
@@ -161,7 +161,9 @@ def build_sequences(rows: DataFrame, spec: PanelSpec, vocab_sizes: DataFrame, in
     ``inactive_codes`` the funnel code of the inactive state. Output per
     entity: ``kind`` (full, new_user, lapsed), ``codes`` ``L x C``,
     ``numerics`` ``L x N``, ``labels`` (the last row's scaled labels) and
-    the last row's time and categories as facts.
+    the last row's time and categories as facts. By default a lapsed
+    entity's zero numerics go in front while its inactive codes are appended;
+    ``align`` appends both, so steps stay aligned.
     """
     L = spec.history
     keys = ["cohort", spec.entity]
@@ -182,7 +184,10 @@ def build_sequences(rows: DataFrame, spec: PanelSpec, vocab_sizes: DataFrame, in
             .when(F.col("_o") == "padded_new_user", F.lit("new_user")).otherwise(F.lit("lapsed")))
     xs = F.transform("_s", lambda s: s["x"])
     ks = F.transform("_s", lambda s: s["k"])
-    numerics = front_pad(xs, n, L, zero_step(len(spec.numerics)))
+    zeros = zero_step(len(spec.numerics))
+    numerics = front_pad(xs, n, L, zeros)
+    if align:
+        numerics = F.when(F.col("_o") == "padded_lapsed", back_pad(xs, n, L, zeros)).otherwise(numerics)
     lapsed_fill = with_channel(first["k"], fi, F.col("_inactive"))
     codes = (F.when(F.col("_o") == "full", ks)
              .when(F.col("_o") == "padded_new_user", front_pad(ks, n, L, F.col("_k")))

@@ -111,3 +111,15 @@ def test_build_sequences_applies_every_rule(spark):
     assert lap["numerics"][:2] == [[0.0, 0.0], [0.0, 0.0]] and lap["numerics"][2] == [0.0, 1.0]
     assert out["short_test"]["kind"] == "lapsed" and len(out["short_test"]["codes"]) == 12
     assert all(len(r["numerics"]) == 12 and len(r["codes"]) == 12 for r in out.values())
+
+
+def test_aligned_lapsed_padding_appends_numerics(spark):
+    spec = PanelSpec(numerics=("value", "trials"), categories=("country", "funnel"))
+    df = spark.createDataFrame(_prepared(spark, "lapsed", "train", ["ACTIVE_USER"] * 10),
+                               "cohort string, split string, entity_id string, snapshot_time timestamp, "
+                               "loaded_at timestamp, numerics array<double>, code_country int, code_funnel int, "
+                               "country string, funnel string, scaled_labels array<double>")
+    sizes = spark.createDataFrame([("all", [5, 7])], "cohort string, _k array<int>")
+    inactive = spark.createDataFrame([("all", 3)], "cohort string, _inactive int")
+    r = sq.build_sequences(df, spec, sizes, inactive, align=True).collect()[0]
+    assert r["numerics"][0] == [0.0, 1.0] and r["numerics"][10:] == [[0.0, 0.0], [0.0, 0.0]]

@@ -39,6 +39,7 @@ class NetConfig:
     filters: int = 35
     threshold: float = -0.6
     coefficient: float = -0.001
+    dropout: float = 0.2
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -182,12 +183,34 @@ def _multihead_last(p, out, heads=3):
     return np.concatenate(ctx, axis=1) @ p["mha.out_w"].T + p["mha.out_b"]
 
 
-def forward(p, cfg: NetConfig, codes, nums, keep: bool = False):
-    """Raw head output [B, H] before reflection (and a cache if ``keep``)."""
+def dropout_masks(cfg: NetConfig, seeds, steps: int) -> dict:
+    """Scaled keep-masks for one batch while fitting, one generator per row
+    seeded by ``seeds`` (so masks follow the entity, not the task). The
+    convolutional model drops after the convolution and before the head;
+    stacked LSTMs drop between layers."""
+    q = cfg.dropout
+    if q <= 0:
+        return {}
+    gens = [np.random.default_rng(np.uint64(np.int64(s).view(np.uint64))) for s in seeds]
+
+    def draw(shape):
+        keep = np.stack([g.random(shape) >= q for g in gens]).astype(float)
+        return keep / (1.0 - q)
+    if cfg.kind == "cnn_lstm":
+        return {"front": draw((steps, cfg.filters)), "last": draw((cfg.lstm_hidden,))}
+    return {f"layer.{i}": draw((steps, cfg.lstm_hidden)) for i in range(1, cfg.layers)}
+
+
+def forward(p, cfg: NetConfig, codes, nums, keep: bool = False, masks: dict | None = None):
+    """Raw head output [B, H] before reflection (and a cache if ``keep``).
+    ``masks`` (from :func:`dropout_masks`) apply dropout while fitting."""
+    masks = masks or {}
     emb, pres, tables = embed(p, cfg, codes)
     if cfg.kind == "cnn_lstm":
         zc = nums @ p["conv.w"].T + p["conv.b"]
         front = np.maximum(zc, 0.0)
+        if "front" in masks:
+            front = front * masks["front"]
     else:
         zc, front = None, nums
     x = np.concatenate([front, emb], axis=-1)
@@ -195,6 +218,8 @@ def forward(p, cfg: NetConfig, codes, nums, keep: bool = False):
     inputs, caches = [], []
     h_in = x
     for layer in range(layers):
+        if f"layer.{layer}" in masks:
+            h_in = h_in * masks[f"layer.{layer}"]
         out, cache = lstm_forward(h_in, p[f"lstm.{layer}.w_ih"], p[f"lstm.{layer}.w_hh"], p[f"lstm.{layer}.b"])
         inputs.append(h_in)
         caches.append(cache)
@@ -213,12 +238,12 @@ def forward(p, cfg: NetConfig, codes, nums, keep: bool = False):
     elif cfg.kind == "attention" and cfg.attn == "multihead":
         feat = np.concatenate([_multihead_last(p, out), last], axis=1)
     else:
-        feat = last
+        feat = last * masks["last"] if "last" in masks else last
     y = feat @ p["head.w"].T + p["head.b"]
     if not keep:
         return y
     return y, dict(pres=pres, tables=tables, zc=zc, x=x, inputs=inputs, caches=caches, out=out,
-                   feat=feat, attn=attn, nums=nums, codes=codes)
+                   feat=feat, attn=attn, nums=nums, codes=codes, masks=masks)
 
 
 def reflect(y, cfg: NetConfig):
@@ -230,12 +255,13 @@ def predict(p, cfg: NetConfig, codes, nums):
     return reflect(forward(p, cfg, codes, nums), cfg)
 
 
-def loss_and_grad(p, cfg: NetConfig, codes, nums, y_true):
+def loss_and_grad(p, cfg: NetConfig, codes, nums, y_true, masks: dict | None = None):
     """Sum of squared errors over the batch and its gradient (sums, so that
     partial results from many tasks add up)."""
     if cfg.kind == "attention" and cfg.attn == "multihead":
         raise ValueError("fitting is available for lstm, cnn_lstm and scaled-dot attention models")
-    raw, c = forward(p, cfg, codes, nums, keep=True)
+    raw, c = forward(p, cfg, codes, nums, keep=True, masks=masks)
+    masks = c["masks"]
     y = reflect(raw, cfg)
     err = y - y_true
     loss = float((err * err).sum())
@@ -257,17 +283,19 @@ def loss_and_grad(p, cfg: NetConfig, codes, nums, y_true):
         dlast = dlast + np.einsum("bl,blh->bh", ds, out)
         d_out[:, -1] += dlast
     else:
-        d_out[:, -1] += dfeat
+        d_out[:, -1] += dfeat * masks["last"] if "last" in masks else dfeat
     layers = len(c["caches"])
     for layer in reversed(range(layers)):
         dx, dwi, dwh, db = lstm_backward(c["inputs"][layer], p[f"lstm.{layer}.w_ih"], p[f"lstm.{layer}.w_hh"],
                                          c["caches"][layer], d_out)
         g[f"lstm.{layer}.w_ih"], g[f"lstm.{layer}.w_hh"], g[f"lstm.{layer}.b"] = dwi, dwh, db
-        d_out = dx
+        d_out = dx * masks[f"layer.{layer}"] if f"layer.{layer}" in masks else dx
     dx = d_out
     front = cfg.filters if cfg.kind == "cnn_lstm" else cfg.n_numeric
     if cfg.kind == "cnn_lstm":
         dz = dx[..., :front] * (c["zc"] > 0)
+        if "front" in masks:
+            dz = dz * masks["front"]
         g["conv.w"] = np.einsum("blf,bln->fn", dz, c["nums"])
         g["conv.b"] = dz.sum(axis=(0, 1))
     off = front

@@ -87,11 +87,12 @@ def dataset_loss(pred: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return pred.groupBy(*by).agg(F.avg(e * e).alias("loss"), F.count(F.lit(1)).alias("n_rows"))
 
 
-def _grad_job(seq: DataFrame, params: dict, cfg: nn.NetConfig, with_grad: bool):
+def _grad_job(seq: DataFrame, params: dict, cfg: nn.NetConfig, with_grad: bool, mask_seed: int = 0):
     spark = seq.sparkSession
     ship_package(spark)
     bc = spark.sparkContext.broadcast((params, cfg))
     keys = sorted(params)
+    dropping = with_grad and cfg.dropout > 0
 
     def run(batches):
         p, c = bc.value
@@ -102,7 +103,11 @@ def _grad_job(seq: DataFrame, params: dict, cfg: nn.NetConfig, with_grad: bool):
                 continue
             codes, nums, y = _dense(b, "codes", np.int64), _dense(b, "numerics", float), _labels(b)
             if with_grad:
-                loss, g = nn.loss_and_grad(p, c, codes, nums, y)
+                masks = None
+                if dropping:
+                    seeds = b.column(b.schema.get_field_index("_seed")).to_numpy(zero_copy_only=False)
+                    masks = nn.dropout_masks(c, seeds, codes.shape[1])
+                loss, g = nn.loss_and_grad(p, c, codes, nums, y, masks)
                 for k in keys:
                     acc[k] += g[k]
             else:
@@ -115,7 +120,10 @@ def _grad_job(seq: DataFrame, params: dict, cfg: nn.NetConfig, with_grad: bool):
                                           pa.array([flat.tolist()], type=pa.list_(pa.float64()))],
                                          names=["loss", "n", "grad"])
 
-    rows = seq.select("entity_id", "codes", "numerics", "labels").mapInArrow(
+    cols = [F.col("entity_id"), F.col("codes"), F.col("numerics"), F.col("labels")]
+    if dropping:
+        cols.append(F.xxhash64(F.col("entity_id"), F.lit(mask_seed)).alias("_seed"))
+    rows = seq.select(*cols).mapInArrow(
         run, "loss double, n bigint, grad array<double>").collect()
     bc.unpersist()
     loss = sum(r["loss"] for r in rows)
@@ -134,7 +142,8 @@ def _grad_job(seq: DataFrame, params: dict, cfg: nn.NetConfig, with_grad: bool):
 def fit_forecaster(train: DataFrame, val: DataFrame, cfg: nn.NetConfig, epochs: int = 50,
                    batches_per_epoch: int = 4, lr: float = 3e-3, weight_decay: float = 1e-5,
                    patience: int = 3, seed: int = 0, run: str = "run"):
-    """Fit by minimising mean squared error with AdamW.
+    """Fit by minimising mean squared error with AdamW (dropout as set in
+    ``cfg`` while fitting, none while validating).
 
     Returns the last weights and a loss table ``(run, epoch, train_loss,
     val_loss)``: one row per epoch run. Fitting stops at the epoch that
@@ -151,7 +160,9 @@ def fit_forecaster(train: DataFrame, val: DataFrame, cfg: nn.NetConfig, epochs:
         bucket = F.pmod(F.xxhash64(F.col("entity_id"), F.lit(epoch), F.lit(seed)), F.lit(batches_per_epoch))
         tl, tn = 0.0, 0
         for b in range(batches_per_epoch):
-            loss, n, g = _grad_job(train.where(bucket == b), params, cfg, True)
+            # Dropout masks follow (entity, epoch, step, seed), not the task.
+            mask_seed = (seed * 1_000_003 + epoch) * 1_000_003 + b
+            loss, n, g = _grad_job(train.where(bucket == b), params, cfg, True, mask_seed)
             if n == 0:
                 continue
             params = opt.step(params, {k: v / n for k, v in g.items()})

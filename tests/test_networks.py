@@ -18,7 +18,7 @@ from cohortcast.operators import scoring as sc
 def test_gradients_match_finite_differences(kind, attn, layers):
     rng = np.random.default_rng(1)
     cfg = nn.NetConfig(kind=kind, attn=attn, vocab=(4, 3, 3, 3, 3, 3), n_numeric=5, hidden=6, layers=layers,
-                       horizons=3, filters=4)
+                       horizons=3, filters=4, dropout=0.3)
     p = nn.init_params(cfg, 0)
     for k in p:
         if k.startswith("emb"):
@@ -26,13 +26,14 @@ def test_gradients_match_finite_differences(kind, attn, layers):
     codes = rng.integers(0, 3, size=(4, 5, 6))
     nums = rng.normal(size=(4, 5, 5))
     y = rng.normal(size=(4, 3))
-    loss, g = nn.loss_and_grad(p, cfg, codes, nums, y)
+    masks = nn.dropout_masks(cfg, [11, 12, 13, 14], 5)
+    loss, g = nn.loss_and_grad(p, cfg, codes, nums, y, masks)
     for k in p:
         for _ in range(3):
             idx = tuple(int(rng.integers(0, s)) for s in p[k].shape)
             q = {kk: vv.copy() for kk, vv in p.items()}
             q[k][idx] += 1e-6
-            num = (nn.loss_and_grad(q, cfg, codes, nums, y)[0] - loss) / 1e-6
+            num = (nn.loss_and_grad(q, cfg, codes, nums, y, masks)[0] - loss) / 1e-6
             assert abs(num - g[k][idx]) <= 1e-3 * max(1e-3, abs(num) + abs(g[k][idx])), (k, idx)
 
 

@@ -12,9 +12,8 @@ Three fixed architectures share one layout:
 * a linear head gives ``H`` values, and values below ``threshold`` are
   multiplied by ``coefficient``.
 
-Gradients are derived by hand for the ``lstm``, ``cnn_lstm`` and
-scaled dot-product ``attention`` models, so fitting needs no deep-learning
-library. Parameters are a flat ``dict`` of arrays.
+Gradients are derived by hand for every model, so fitting needs no
+deep-learning library. Parameters are a flat ``dict`` of arrays.
 """
 
 from __future__ import annotations
@@ -167,20 +166,47 @@ def lstm_backward(x, w_ih, w_hh, cache, d_out):
     return dx, dw_ih, dw_hh, db
 
 
-def _multihead_last(p, out, heads=3):
+def _multihead_last(p, out, heads=3, keep: bool = False):
     """Self-attention over all steps, read at the last position."""
     B, L, H = out.shape
     d = H // heads
     qkv = out @ p["mha.in_w"].T + p["mha.in_b"]
     q, k, v = qkv[..., :H], qkv[..., H:2 * H], qkv[..., 2 * H:]
-    ctx = []
+    ctx, weights = [], []
     for hd in range(heads):
         sl = slice(hd * d, (hd + 1) * d)
         s = np.einsum("bd,bld->bl", q[:, -1, sl], k[:, :, sl]) / math.sqrt(d)
         a = np.exp(s - s.max(axis=1, keepdims=True))
         a /= a.sum(axis=1, keepdims=True)
+        weights.append(a)
         ctx.append(np.einsum("bl,bld->bd", a, v[:, :, sl]))
-    return np.concatenate(ctx, axis=1) @ p["mha.out_w"].T + p["mha.out_b"]
+    ctx = np.concatenate(ctx, axis=1)
+    res = ctx @ p["mha.out_w"].T + p["mha.out_b"]
+    return (res, dict(qkv=qkv, ctx=ctx, weights=weights)) if keep else res
+
+
+def _multihead_backward(p, out, cache, dres, g, heads=3):
+    """Gradients of :func:`_multihead_last`; returns d(out)."""
+    B, L, H = out.shape
+    d = H // heads
+    qkv, ctx = cache["qkv"], cache["ctx"]
+    q, k, v = qkv[..., :H], qkv[..., H:2 * H], qkv[..., 2 * H:]
+    g["mha.out_w"] = dres.T @ ctx
+    g["mha.out_b"] = dres.sum(axis=0)
+    dctx = dres @ p["mha.out_w"]
+    dqkv = np.zeros_like(qkv)
+    for hd in range(heads):
+        sl = slice(hd * d, (hd + 1) * d)
+        a = cache["weights"][hd]
+        dc = dctx[:, sl]
+        dqkv[:, :, 2 * H + hd * d:2 * H + (hd + 1) * d] = a[:, :, None] * dc[:, None, :]
+        da = np.einsum("bld,bd->bl", v[:, :, sl], dc)
+        ds = a * (da - (a * da).sum(axis=1, keepdims=True)) / math.sqrt(d)
+        dqkv[:, -1, hd * d:(hd + 1) * d] = np.einsum("bl,bld->bd", ds, k[:, :, sl])
+        dqkv[:, :, H + hd * d:H + (hd + 1) * d] = ds[:, :, None] * q[:, -1, sl][:, None, :]
+    g["mha.in_w"] = np.einsum("blj,bli->ji", dqkv, out)
+    g["mha.in_b"] = dqkv.sum(axis=(0, 1))
+    return dqkv @ p["mha.in_w"]
 
 
 def dropout_masks(cfg: NetConfig, seeds, steps: int) -> dict:
@@ -236,7 +262,8 @@ def forward(p, cfg: NetConfig, codes, nums, keep: bool = False, masks: dict | No
         feat = np.concatenate([ctx, last], axis=1)
         attn = a
     elif cfg.kind == "attention" and cfg.attn == "multihead":
-        feat = np.concatenate([_multihead_last(p, out), last], axis=1)
+        res, attn = _multihead_last(p, out, keep=True)
+        feat = np.concatenate([res, last], axis=1)
     else:
         feat = last * masks["last"] if "last" in masks else last
     y = feat @ p["head.w"].T + p["head.b"]
@@ -258,8 +285,6 @@ def predict(p, cfg: NetConfig, codes, nums):
 def loss_and_grad(p, cfg: NetConfig, codes, nums, y_true, masks: dict | None = None):
     """Sum of squared errors over the batch and its gradient (sums, so that
     partial results from many tasks add up)."""
-    if cfg.kind == "attention" and cfg.attn == "multihead":
-        raise ValueError("fitting is available for lstm, cnn_lstm and scaled-dot attention models")
     raw, c = forward(p, cfg, codes, nums, keep=True, masks=masks)
     masks = c["masks"]
     y = reflect(raw, cfg)
@@ -282,6 +307,9 @@ def loss_and_grad(p, cfg: NetConfig, codes, nums, y_true, masks: dict | None = N
         d_out += ds[:, :, None] * last[:, None, :]
         dlast = dlast + np.einsum("bl,blh->bh", ds, out)
         d_out[:, -1] += dlast
+    elif cfg.kind == "attention" and cfg.attn == "multihead":
+        d_out += _multihead_backward(p, out, c["attn"], dfeat[:, :H], g)
+        d_out[:, -1] += dfeat[:, H:]
     else:
         d_out[:, -1] += dfeat * masks["last"] if "last" in masks else dfeat
     layers = len(c["caches"])

@@ -66,12 +66,7 @@ def config(kind: str, mi: ModelInputs, **kw) -> NetConfig:
 
 def _fit(mi: ModelInputs, kind: str, epochs: int, **kw):
     cfg = config(kind, mi, **kw)
-    fit_cfg = cfg if cfg.attn != "multihead" else NetConfig(**{**cfg.__dict__, "attn": "scaled_dot"})
-    params, hist = sc.fit_forecaster(mi.train, mi.val, fit_cfg, epochs=epochs, run=kind)
-    if cfg.attn == "multihead":
-        from cohortcast.operators.networks import init_params
-        extra = init_params(cfg, 1)
-        params = {**params, **{k: v for k, v in extra.items() if k.startswith("mha.") or k.startswith("head.")}}
+    params, hist = sc.fit_forecaster(mi.train, mi.val, cfg, epochs=epochs, run=kind)
     return params, cfg, hist
 
 

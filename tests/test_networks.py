@@ -14,7 +14,7 @@ from cohortcast.operators import scoring as sc
 
 
 @pytest.mark.parametrize("kind,attn,layers", [("lstm", "none", 2), ("cnn_lstm", "none", 1),
-                                              ("attention", "scaled_dot", 1)])
+                                              ("attention", "scaled_dot", 1), ("attention", "multihead", 1)])
 def test_gradients_match_finite_differences(kind, attn, layers):
     rng = np.random.default_rng(1)
     cfg = nn.NetConfig(kind=kind, attn=attn, vocab=(4, 3, 3, 3, 3, 3), n_numeric=5, hidden=6, layers=layers,

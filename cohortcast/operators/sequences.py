@@ -26,19 +26,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions import q, sql_array
-from cohortcast.operators.util import small_table
+from cohortcast.operators.util import is_broadcast, materialize, small_table
 from cohortcast.spec import ACTIVE_SUBSCRIBER, INACTIVE, NEW_USER, PanelSpec
 
 
+# Entities with more rows than this are treated as hot keys.
+HOT_ROWS = 10_000
+
+
 def eligible_rows(rows: DataFrame, entity: str, max_steps: int, by: Sequence[str] = ()) -> DataFrame:
-    """Rows of entities with at most ``max_steps`` rows (semi join on the
-    per-entity count; the following per-entity grouping reuses its
-    partitioning)."""
+    """Rows of entities with at most ``max_steps`` rows.
+
+    Rows are counted per entity first (combined map-side). When the kept
+    entities are few they are broadcast to a semi join, so rows of other
+    entities are dropped where they are read. Otherwise the few hot entities
+    (more than ``HOT_ROWS`` rows, all too long anyway) are removed by a
+    broadcast anti join before the shuffled semi join, so no single task
+    receives a hot entity's rows; the following per-entity grouping reuses
+    the semi join's partitioning.
+    """
     keys = [*by, entity]
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") <= max_steps)
-    # Broadcast when small: rows of over-long entities are then dropped
-    # map-side and never shuffled.
-    return rows.join(small_table(counts.select(*keys)), keys, "left_semi")
+    counts = materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "entity-counts")
+    ok = small_table(counts.where(F.col("_n") <= max_steps).select(*keys))
+    if is_broadcast(ok):
+        return rows.join(ok, keys, "left_semi")
+    hot = small_table(counts.where(F.col("_n") > max(HOT_ROWS, max_steps)).select(*keys))
+    return rows.join(hot, keys, "left_anti").join(ok, keys, "left_semi")
 
 
 def assemble_sequences(history: DataFrame, spec: PanelSpec) -> DataFrame:

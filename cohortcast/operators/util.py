@@ -36,4 +36,16 @@ def small_table(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     rows."""
     stored = materialize(df, "small")
     n = stored.limit(max_rows + 1).count()
-    return F.broadcast(stored) if n <= max_rows else stored
+    if n <= max_rows:
+        out = F.broadcast(stored)
+        _BROADCAST.add(id(out))
+        return out
+    return stored
+
+
+_BROADCAST: set[int] = set()
+
+
+def is_broadcast(df: DataFrame) -> bool:
+    """Whether :func:`small_table` marked ``df`` for broadcast."""
+    return id(df) in _BROADCAST

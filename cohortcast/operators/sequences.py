@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions import q, sql_array
-from cohortcast.operators.util import is_broadcast, materialize, small_table
+from cohortcast.operators.util import BROADCAST_ROWS, is_broadcast, materialize, small_table
 from cohortcast.spec import ACTIVE_SUBSCRIBER, INACTIVE, NEW_USER, PanelSpec
 
 
@@ -34,7 +34,8 @@ from cohortcast.spec import ACTIVE_SUBSCRIBER, INACTIVE, NEW_USER, PanelSpec
 HOT_ROWS = 10_000
 
 
-def eligible_rows(rows: DataFrame, entity: str, max_steps: int, by: Sequence[str] = ()) -> DataFrame:
+def eligible_rows(rows: DataFrame, entity: str, max_steps: int, by: Sequence[str] = (),
+                  broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Rows of entities with at most ``max_steps`` rows.
 
     Rows are counted per entity first (combined map-side). When the kept
@@ -47,10 +48,10 @@ def eligible_rows(rows: DataFrame, entity: str, max_steps: int, by: Sequence[str
     """
     keys = [*by, entity]
     counts = materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "entity-counts")
-    ok = small_table(counts.where(F.col("_n") <= max_steps).select(*keys))
+    ok = small_table(counts.where(F.col("_n") <= max_steps).select(*keys), broadcast_rows)
     if is_broadcast(ok):
         return rows.join(ok, keys, "left_semi")
-    hot = small_table(counts.where(F.col("_n") > max(HOT_ROWS, max_steps)).select(*keys))
+    hot = small_table(counts.where(F.col("_n") > max(HOT_ROWS, max_steps)).select(*keys), broadcast_rows)
     return rows.join(hot, keys, "left_anti").join(ok, keys, "left_semi")
 
 

@@ -123,3 +123,12 @@ def test_aligned_lapsed_padding_appends_numerics(spark):
     inactive = spark.createDataFrame([("all", 3)], "cohort string, _inactive int")
     r = sq.build_sequences(df, spec, sizes, inactive, align=True).collect()[0]
     assert r["numerics"][0] == [0.0, 1.0] and r["numerics"][10:] == [[0.0, 0.0], [0.0, 0.0]]
+
+
+def test_hot_entity_is_dropped_before_the_shuffle(spark):
+    # 12,000 rows of one entity and 2,000 entities of nine rows each.
+    rows = spark.range(0, 30000).select(
+        F.when(F.col("id") < 12000, F.lit("hot")).otherwise(
+            F.concat(F.lit("e"), (F.col("id") % 2000).cast("string"))).alias("entity_id"), "id")
+    got = sq.eligible_rows(rows, "entity_id", 12, broadcast_rows=10)
+    assert got.count() == 18000 and got.where(F.col("entity_id") == "hot").count() == 0

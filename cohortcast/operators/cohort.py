@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.operators.sampling import sample_entities, split_entities
-from cohortcast.operators.util import materialize, small_table
+from cohortcast.operators.util import is_broadcast, materialize, small_table
 from cohortcast.spec import FUNNEL_STATES, PanelSpec
 
+# Entities with more rows than this are joined as hot keys.
+HOT_ROWS = 10_000
+
 ALL = "all"
 
 
@@ -124,5 +127,19 @@ def select_cohort(history: DataFrame, labels: DataFrame, spec: PanelSpec, rules:
     sampled = sample_entities(members.select("cohort", spec.entity), cap, seed, spec.entity, by=["cohort"])
     split = split_entities(sampled, seed, entity=spec.entity, by=["cohort"])
     chosen = small_table(split.join(members, ["cohort", spec.entity]))
-    rows = history.join(chosen, spec.entity)
+    if is_broadcast(chosen):
+        rows = history.join(chosen, spec.entity)
+    else:
+        # Too many members to broadcast: join hot entities (very many rows)
+        # through a broadcast of their few member rows, and the rest through
+        # a shuffled join from which hot rows were removed map-side.
+        counts = history.groupBy(spec.entity).agg(F.count(F.lit(1)).alias("_n"))
+        hot = small_table(counts.where(F.col("_n") > HOT_ROWS).select(spec.entity))
+        if is_broadcast(hot):
+            # At most (hot entities x cohorts) rows.
+            hot_members = F.broadcast(chosen.join(hot, spec.entity, "left_semi"))
+            rows = (history.join(hot, spec.entity, "left_anti").join(chosen, spec.entity)
+                    .unionByName(history.join(hot_members, spec.entity)))
+        else:
+            rows = history.join(chosen, spec.entity)
     return keep_rule_rows(rows, spec, rules)

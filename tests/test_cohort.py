@@ -96,3 +96,18 @@ def test_ordered_rank_equals_window_rank(spark):
     w = Window.partitionBy("feature").orderBy(*order)
     want = {(r["feature"], r["label"]): r["r"] for r in df.withColumn("r", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_hot_members_join_the_same_rows(spark, monkeypatch):
+    from cohortcast.operators import util
+    spec = PanelSpec(numerics=("value",))
+    rows = [("hot", 3, "X")] * 50 + [(f"e{i}", s, "X") for i in range(30) for s in range(1, 13)]
+    hist = _history(spark, rows)
+    labels = spark.createDataFrame([(e,) for e in ["hot"] + [f"e{i}" for i in range(30)]], "entity_id string")
+    want = sorted(tuple(r) for r in cohort.select_cohort(hist, labels, spec, None, complete=False)
+                  .select("entity_id", "step", "split").collect())
+    monkeypatch.setattr(util.small_table, "__defaults__", (5,))
+    monkeypatch.setattr(cohort, "HOT_ROWS", 20)
+    got = sorted(tuple(r) for r in cohort.select_cohort(hist, labels, spec, None, complete=False)
+                 .select("entity_id", "step", "split").collect())
+    assert got == want and len(got) == 50 + 30 * 12

@@ -78,9 +78,9 @@ def repeated_marks(lists: DataFrame) -> DataFrame:
     """
     rows = lists.select("content", "size", F.inline(F.arrays_zip("at", "mark")))
     place = F.xxhash64("content", "size", "at")
-    again = (
-        rows.groupBy("mark").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high").select("mark")
-    )
+    reach = rows.groupBy("mark").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+    # Stored, so that the join below can split a mark with very many places.
+    again = stored(reach.where("low <> high").select("mark"), "repeated-marks")
     return (
         rows.join(again, "mark", "left_semi")
         .select("content", "size", "at")
@@ -172,7 +172,7 @@ def remove_repeats(
         }
 
     undecided = extended.where("open_text IS NOT NULL").select("doc", "content", "size", "open_text")
-    places = repeated_marks(extended.select("content", "size", "at", "mark"))
+    places = stored(repeated_marks(extended.select("content", "size", "at", "mark")), "repeated-windows")
     decided = map_texts(undecided.join(places, ["content", "size"], "left"), cut, results, "open_text", carry=["doc"])
     whole = extended.where("open_text IS NULL").select("doc", "n_words", "n_removed", "kept")
     return whole.unionByName(decided).withColumnRenamed("doc", doc_id)

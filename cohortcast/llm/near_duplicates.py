@@ -18,7 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.llm.components import connected_components
@@ -111,18 +111,27 @@ def _similarity(part: pa.RecordBatch) -> dict[str, pa.Array]:
     return {"similarity": pa.array(both / np.maximum(np.bincount(row, minlength=len(part)) - both, 1), pa.float64())}
 
 
-def _pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Which members (``bucket``, ``node``) to compare: everyone with a pivot
-    drawn by hash, and in small buckets everyone with everyone. Also returns
-    the members of the larger buckets, with their ``pivot``."""
-    drawn = F.struct(F.xxhash64("bucket", "node"), "node")
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(drawn)["node"].alias("pivot")).where("n > 1")
-    placed = stored(members.join(shared, "bucket"), "buckets")
-    small = placed.where(F.col("n").between(3, SMALL_BUCKET)).groupBy("bucket").agg(F.collect_list("node").alias("nodes"))
+def _unordered(pairs: DataFrame) -> DataFrame:
+    pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return pairs.distinct()
+
+
+def _first_pairs(shared: DataFrame) -> DataFrame:
+    """Members of small buckets with each other, of larger ones with a pivot."""
+    small = shared.where(F.col("n").between(3, SMALL_BUCKET)).groupBy("bucket").agg(F.collect_list("node").alias("nodes"))
     each = small.select("nodes", F.explode("nodes").alias("a")).select("a", F.explode("nodes").alias("b"))
-    pairs = each.unionByName(placed.select(F.col("pivot").alias("a"), F.col("node").alias("b"))).where("a <> b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return pairs, placed.where(F.col("n") > SMALL_BUCKET).select("bucket", "node", "pivot")
+    return _unordered(each.unionByName(shared.select(F.col("pivot").alias("a"), F.col("node").alias("b"))))
+
+
+def _further_pairs(large: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """In buckets that still hold several components, a new pivot with all
+    members of other components than its own."""
+    component = F.coalesce("component", "node").alias("component")
+    placed = stored(large.join(labels, "node", "left").select("bucket", "node", component), "labelled")
+    drawn = F.min(F.struct(F.xxhash64(F.lit(turn), "bucket", "node"), "node", "component")).alias("pivot")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), drawn)
+    pivots = mixed.where("low <> high").select("bucket", F.col("pivot.node").alias("a"), F.col("pivot.component").alias("own"))
+    return _unordered(placed.join(pivots, "bucket").where("component <> own").select("a", F.col("node").alias("b")))
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -135,10 +144,11 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     fall into a class with the id null only if all its ids are null. One row
     per input row; other columns are left out.
 
-    A bucket with more members than :data:`SMALL_BUCKET` compares them with
-    one pivot. Those unlike it are dealt again by each further band, until
-    buckets are small, so documents that collide by a common passage don't
-    meet all at once and true copies, which agree in most bands, stay together.
+    A bucket of more than :data:`SMALL_BUCKET` members compares them with one
+    pivot. As long as that finds new links, buckets that still hold unconnected
+    members draw another pivot. True copies share a third or more of all bands
+    and so meet many pivots, while documents that only have a passage in common
+    never meet all at once.
     """
     keyed = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"), F.xxhash64(text).alias("key"))
     fields = "wording BIGINT, weight BIGINT, buckets ARRAY<BIGINT>"
@@ -148,37 +158,29 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     worded = sketched.where("wording IS NOT NULL")
     nodes = stored(worded.groupBy("wording", "weight").agg(speaker.alias("s")).select("wording", "weight", "s.key", "s.doc"), "wordings")
     same = [F.col("n.key") == F.col("t.key"), F.col("n.doc").eqNullSafe(F.col("t.doc"))]
-    banded = nodes.alias("n").join(worded.alias("t"), same).select(F.col("n.key").alias("node"), "t.buckets").distinct()
-    banded = stored(banded, "bands")
-
-    def in_bands(rows: DataFrame, *within: Column) -> DataFrame:
-        band = rows.select("node", *within, F.posexplode("buckets").alias("band", "value"))
-        return band.select(F.xxhash64("band", "value", *(F.col("bucket") for _ in within)).alias("bucket"), "node")
-
-    members, links, compared = in_bands(banded), None, None
-    while True:
-        pairs, large = _pairs(members)
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-        spoken = nodes.join(ends, nodes["key"] == ends["node"]).select("node", F.col("doc").alias("id"))
-        named = keyed.join(spoken, (F.col("key") == F.col("node")) & F.col("doc").eqNullSafe(F.col("id")))
-        texts = stored(named.select("node", "text").distinct(), "texts")
-        rows = pairs.join(texts.withColumnRenamed("node", "a"), "a").join(texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b")
-        judged = stored(map_texts(rows, _similarity, "similarity DOUBLE", carry=["a", "b"]), "judged")
-        alike = judged.where(F.col("similarity") >= similarity).select("a", "b")
-        links = alike if links is None else links.unionByName(alike)
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        # Members of large buckets that their pivot doesn't account for.
-        held = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        rest = large.where("node <> pivot").join(held, (F.col("pivot") == F.col("a")) & (F.col("node") == F.col("b")), "left_anti")
-        rest = stored(rest.select("bucket", "node"), "rest")
-        if rest.isEmpty():
-            break
-        members = in_bands(rest.join(banded, "node"), F.col("bucket")).distinct()
-
+    bands = nodes.alias("n").join(worded.alias("t"), same).select(F.col("n.key").alias("node"), F.posexplode("t.buckets").alias("band", "value"))
+    members = stored(bands.select(F.xxhash64("band", "value").alias("bucket"), "node").distinct(), "members")
+    pivot = F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("pivot")
+    crowded = stored(members.groupBy("bucket").agg(F.count("*").alias("n"), pivot).where("n > 1"), "buckets")
+    shared = stored(members.join(crowded, "bucket"), "shared")
+    large = shared.where(F.col("n") > SMALL_BUCKET).select("bucket", "node")
+
+    # Texts that share a bucket are set aside once, for all comparisons.
+    spoken = nodes.join(shared.select("node").distinct(), F.col("key") == F.col("node")).select("node", F.col("doc").alias("id"))
+    named = keyed.join(spoken, (F.col("key") == F.col("node")) & F.col("doc").eqNullSafe(F.col("id")))
+    texts = stored(named.select("node", "text").dropDuplicates(["node"]), "texts")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        sides = texts.select(F.col("node").alias("a"), "text"), texts.select(F.col("node").alias("b"), F.col("text").alias("other"))
+        judged = map_texts(pairs.join(sides[0], "a").join(sides[1], "b"), _similarity, "similarity DOUBLE", carry=["a", "b"])
+        return stored(judged.where(F.col("similarity") >= similarity).select("a", "b"), "alike")
+
+    links, turn = alike(_first_pairs(shared)), 1
     labels = connected_components(links)
+    while not (found := alike(_further_pairs(large, labels, turn))).isEmpty():
+        links, turn = links.unionByName(found), turn + 1
+        labels = connected_components(links)
+
     grouped = nodes.join(labels, nodes["key"] == labels["node"], "left")
     grouped = grouped.select("wording", "weight", F.coalesce("component", "key").alias("class"))
     classed = stored(sketched.select("doc", "wording", "weight").join(grouped, ["wording", "weight"], "left"), "classes")

@@ -160,9 +160,13 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     same = [F.col("n.key") == F.col("t.key"), F.col("n.doc").eqNullSafe(F.col("t.doc"))]
     bands = nodes.alias("n").join(worded.alias("t"), same).select(F.col("n.key").alias("node"), F.posexplode("t.buckets").alias("band", "value"))
     members = stored(bands.select(F.xxhash64("band", "value").alias("bucket"), "node").distinct(), "members")
-    pivot = F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("pivot")
-    crowded = stored(members.groupBy("bucket").agg(F.count("*").alias("n"), pivot).where("n > 1"), "buckets")
-    shared = stored(members.join(crowded, "bucket"), "shared")
+    crowded = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
+    met = members.join(crowded, "bucket")
+    # The text that most others meet is their common origin, if they have one.
+    central = met.groupBy("node").agg(F.sum("n").alias("meets"))
+    ranked = stored(met.join(central, "node"), "ranked")
+    pivots = ranked.groupBy("bucket").agg(F.max(F.struct("meets", "node"))["node"].alias("pivot"))
+    shared = stored(ranked.drop("meets").join(pivots, "bucket"), "shared")
     large = shared.where(F.col("n") > SMALL_BUCKET).select("bucket", "node")
 
     # Texts that share a bucket are set aside once, for all comparisons.

@@ -7,9 +7,9 @@ each coordinate is the signature, and two signatures agree in a coordinate with
 the weighted Jaccard similarity of their documents. Documents that agree in a
 whole band of coordinates are compared word for word.
 
-Identical wording is merged before that. Within a band's bucket documents are
-compared with one of them, not all with each other, so a large group of copies
-costs one comparison per member and band.
+Identical wording is merged before that. In a large bucket documents are
+compared with a few of them, not all with each other, so a large group of copies
+costs a few comparisons per member and band.
 """
 
 from __future__ import annotations
@@ -111,27 +111,12 @@ def _similarity(part: pa.RecordBatch) -> dict[str, pa.Array]:
     return {"similarity": pa.array(both / np.maximum(np.bincount(row, minlength=len(part)) - both, 1), pa.float64())}
 
 
-def _unordered(pairs: DataFrame) -> DataFrame:
-    pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return pairs.distinct()
-
-
-def _first_pairs(shared: DataFrame) -> DataFrame:
-    """Members of small buckets with each other, of larger ones with a pivot."""
+def _pairs(shared: DataFrame) -> DataFrame:
+    """Members of small buckets with each other, of larger ones with the pivots."""
     small = shared.where(F.col("n").between(3, SMALL_BUCKET)).groupBy("bucket").agg(F.collect_list("node").alias("nodes"))
     each = small.select("nodes", F.explode("nodes").alias("a")).select("a", F.explode("nodes").alias("b"))
-    return _unordered(each.unionByName(shared.select(F.col("pivot").alias("a"), F.col("node").alias("b"))))
-
-
-def _further_pairs(large: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """In buckets that still hold several components, a new pivot with all
-    members of other components than its own."""
-    component = F.coalesce("component", "node").alias("component")
-    placed = stored(large.join(labels, "node", "left").select("bucket", "node", component), "labelled")
-    drawn = F.min(F.struct(F.xxhash64(F.lit(turn), "bucket", "node"), "node", "component")).alias("pivot")
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), drawn)
-    pivots = mixed.where("low <> high").select("bucket", F.col("pivot.node").alias("a"), F.col("pivot.component").alias("own"))
-    return _unordered(placed.join(pivots, "bucket").where("component <> own").select("a", F.col("node").alias("b")))
+    pairs = each.unionByName(shared.select(F.explode("pivots").alias("a"), F.col("node").alias("b"))).where("a <> b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -144,11 +129,11 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     fall into a class with the id null only if all its ids are null. One row
     per input row; other columns are left out.
 
-    A bucket of more than :data:`SMALL_BUCKET` members compares them with one
-    pivot. As long as that finds new links, buckets that still hold unconnected
-    members draw another pivot. True copies share a third or more of all bands
-    and so meet many pivots, while documents that only have a passage in common
-    never meet all at once.
+    A bucket of more than :data:`SMALL_BUCKET` members compares them with three
+    pivots: the text that meets most others in all bands, which is the origin
+    of a group of copies if there is one, and two drawn by hash, other ones in
+    each band. A near copy is missed only if it is unlike all pivots of all
+    buckets that it shares.
     """
     keyed = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"), F.xxhash64(text).alias("key"))
     fields = "wording BIGINT, weight BIGINT, buckets ARRAY<BIGINT>"
@@ -165,26 +150,20 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     # The text that most others meet is their common origin, if they have one.
     central = met.groupBy("node").agg(F.sum("n").alias("meets"))
     ranked = stored(met.join(central, "node"), "ranked")
-    pivots = ranked.groupBy("bucket").agg(F.max(F.struct("meets", "node"))["node"].alias("pivot"))
+    drawn = F.struct(F.xxhash64("bucket", "node"), "node")
+    three = F.array(F.max(F.struct("meets", "node"))["node"], F.min(drawn)["node"], F.max(drawn)["node"])
+    pivots = ranked.groupBy("bucket").agg(F.array_distinct(three).alias("pivots"))
     shared = stored(ranked.drop("meets").join(pivots, "bucket"), "shared")
-    large = shared.where(F.col("n") > SMALL_BUCKET).select("bucket", "node")
 
     # Texts that share a bucket are set aside once, for all comparisons.
     spoken = nodes.join(shared.select("node").distinct(), F.col("key") == F.col("node")).select("node", F.col("doc").alias("id"))
     named = keyed.join(spoken, (F.col("key") == F.col("node")) & F.col("doc").eqNullSafe(F.col("id")))
     texts = stored(named.select("node", "text").dropDuplicates(["node"]), "texts")
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        sides = texts.select(F.col("node").alias("a"), "text"), texts.select(F.col("node").alias("b"), F.col("text").alias("other"))
-        judged = map_texts(pairs.join(sides[0], "a").join(sides[1], "b"), _similarity, "similarity DOUBLE", carry=["a", "b"])
-        return stored(judged.where(F.col("similarity") >= similarity).select("a", "b"), "alike")
-
-    links, turn = alike(_first_pairs(shared)), 1
-    labels = connected_components(links)
-    while not (found := alike(_further_pairs(large, labels, turn))).isEmpty():
-        links, turn = links.unionByName(found), turn + 1
-        labels = connected_components(links)
-
+    sides = texts.select(F.col("node").alias("a"), "text"), texts.select(F.col("node").alias("b"), F.col("text").alias("other"))
+    rows = _pairs(shared).join(sides[0], "a").join(sides[1], "b")
+    judged = map_texts(rows, _similarity, "similarity DOUBLE", carry=["a", "b"])
+    labels = connected_components(judged.where(F.col("similarity") >= similarity))
     grouped = nodes.join(labels, nodes["key"] == labels["node"], "left")
     grouped = grouped.select("wording", "weight", F.coalesce("component", "key").alias("class"))
     classed = stored(sketched.select("doc", "wording", "weight").join(grouped, ["wording", "weight"], "left"), "classes")

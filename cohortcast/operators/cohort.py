@@ -112,19 +112,22 @@ def keep_rule_rows(rows: DataFrame, spec: PanelSpec, rules: DataFrame | None) ->
 
 
 def select_cohort(history: DataFrame, labels: DataFrame, spec: PanelSpec, rules: DataFrame | None = None,
-                  cap: int = 120_000, seed: int = 3, complete: bool = True) -> DataFrame:
+                  cap: int | None = None, seed: int = 3, complete: bool = True) -> DataFrame:
     """Rows of the sampled members of each cohort with ``cohort``, ``split``
     and the wide label columns.
 
     ``labels`` has one row per entity (see ``operators.labels.label_array``).
-    Sampled members are at most ``cap`` per cohort, so the member table is
+    With ``cap``, at most so many entities are sampled per cohort; by default all
+    take part. The member table is
     broadcast to the row scan when small enough and the panel is never
     shuffled for this join.
     """
     # Members feed the sample, the split and the row join: store them once
     # in the checkpoint folder instead of re-reading the panel for each use.
     members = materialize(cohort_members(history, spec, rules, complete).join(labels, spec.entity), "members")
-    sampled = sample_entities(members.select("cohort", spec.entity), cap, seed, spec.entity, by=["cohort"])
+    sampled = members.select("cohort", spec.entity)
+    if cap is not None:
+        sampled = sample_entities(sampled, cap, seed, spec.entity, by=["cohort"])
     split = split_entities(sampled, seed, entity=spec.entity, by=["cohort"])
     chosen = small_table(split.join(members, ["cohort", spec.entity]))
     if is_broadcast(chosen):

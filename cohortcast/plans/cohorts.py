@@ -26,6 +26,7 @@ from cohortcast.sources.splits import read_split, write_splits
 
 # The cohort prepared by default: new users who became subscribers.
 DEFAULT_RULE = ("new_to_subscriber", ("GROSS_NEW_USER",), ("ACTIVE_SUBSCRIBER",))
+# Entities per cohort when all cohorts are sampled for comparison.
 DEFAULT_CAP = 120_000
 DEFAULT_SEED = 3
 
@@ -58,13 +59,14 @@ def packed_history(p: Panel) -> DataFrame:
                         f"{sql_array(s.numerics, 'DOUBLE')} AS numerics", *[q(c) for c in s.categories])
 
 
-def prepare_cohort(p: Panel, rules: DataFrame | None | str = "default", cap: int = DEFAULT_CAP,
+def prepare_cohort(p: Panel, rules: DataFrame | None | str = "default", cap: int | None = None,
                    seed: int = DEFAULT_SEED, complete: bool = True, codes: bool = True) -> Prepared:
     """Cohort rows with ``cohort``, ``split``, ``numerics``, ``labels``,
     codes and raw categories.
 
     ``rules`` is a table shaped like ``cohort_rules``, ``None`` for no state
-    filter (one cohort named ``all``), or ``"default"``. With ``codes``
+    filter (one cohort named ``all``), or ``"default"``. Every entity takes
+    part unless ``cap`` limits the entities of each cohort. With ``codes``
     false the vocabulary is not fitted and rows carry no code columns.
     """
     s = p.spec
@@ -73,7 +75,7 @@ def prepare_cohort(p: Panel, rules: DataFrame | None | str = "default", cap: int
     labels = label_array(p.outcomes(), s)
     names = s.label_names(p.calendar.outcome)
     # The cohort's rows are read by the vocabulary fit, the code lookup and
-    # every later step; store them once (at most ``cap`` entities per cohort).
+    # every later step; store them once.
     rows = materialize(select_cohort(packed_history(p), labels, s, rules, cap, seed, complete), "cohort")
     vocab = None
     if codes:

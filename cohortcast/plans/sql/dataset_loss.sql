@@ -16,7 +16,6 @@ WITH hist AS (
   GROUP BY entity_id HAVING count(*) = 12 AND count(DISTINCT snapshot_time) = 12
 ), samp AS (
   SELECT entity_id, row_number() OVER (ORDER BY md5('3:sample:' || entity_id), entity_id) AS rank FROM comp
-  QUALIFY rank <= 120000
 ), spl AS (
   SELECT entity_id, row_number() OVER (ORDER BY md5('3:split:' || entity_id), entity_id) - 1 AS pos,
          count(*) OVER () AS n

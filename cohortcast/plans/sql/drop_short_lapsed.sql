@@ -10,7 +10,6 @@ WITH hist AS (
   SELECT DISTINCT entity_id FROM hist WHERE entity_id IN (SELECT entity_id FROM lab)
 ), samp AS (
   SELECT entity_id, row_number() OVER (ORDER BY md5('3:sample:' || entity_id), entity_id) AS rank FROM mem
-  QUALIFY rank <= 120000
 ), spl AS (
   SELECT entity_id, row_number() OVER (ORDER BY md5('3:split:' || entity_id), entity_id) - 1 AS pos,
          count(*) OVER () AS n

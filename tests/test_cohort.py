@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators import cohort, profile, sampling
 from cohortcast.spec import PanelSpec
+from tests.conftest import data_dir
 
 SPEC = PanelSpec(numerics=("value",))
 
@@ -111,3 +112,12 @@ def test_hot_members_join_the_same_rows(spark, monkeypatch):
     got = sorted(tuple(r) for r in cohort.select_cohort(hist, labels, spec, None, complete=False)
                  .select("entity_id", "step", "split").collect())
     assert got == want and len(got) == 50 + 30 * 12
+
+
+def test_every_entity_is_prepared_unless_sampled(spark):
+    from cohortcast.plans.cohorts import prepare_cohort
+    from cohortcast.plans.context import Panel
+
+    panel = Panel.open(spark, data_dir("0.001"))
+    count = lambda **options: prepare_cohort(panel, rules=None, codes=False, **options).rows.select("entity_id").distinct().count()
+    assert count(cap=5) == 5 < count()

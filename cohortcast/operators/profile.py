@@ -42,12 +42,13 @@ def snapshot_date_profile(history: DataFrame, spec: PanelSpec, date_col: str = "
                                    "null_funnel")], F.col("max_delay_hours").cast("double"))
 
 
-def approx_distinct_entities(history: DataFrame, spec: PanelSpec, rsd: float = 0.005,
+def approx_distinct_entities(history: DataFrame, spec: PanelSpec, log_size: int = 16,
                              date_col: str = "snapshot_date") -> DataFrame:
-    """HyperLogLog++ estimate of distinct entities per history date. The
-    sketch has a fixed size per date, whatever the number of rows."""
+    """Theta-sketch estimate of distinct entities per history date: exact up
+    to ``2 ** log_size`` entities, within 2% beyond. The sketch has a bounded
+    size per date, whatever the number of rows."""
     return history.groupBy(F.to_date(F.col(spec.time)).alias(date_col)).agg(
-        F.approx_count_distinct(spec.entity, rsd).cast("bigint").alias("entities"))
+        F.theta_sketch_estimate(F.theta_sketch_agg(spec.entity, log_size)).cast("bigint").alias("entities"))
 
 
 def funnel_transitions(history: DataFrame, spec: PanelSpec) -> DataFrame:

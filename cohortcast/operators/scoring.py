@@ -1,17 +1,13 @@
-"""Scoring, fitting and feature importance of sequence forecasters as Spark
-jobs.
+"""Linear forecaster over customer sequences: fitting, scoring, importance.
 
-Sequences are rows with ``codes`` (L x C ints), ``numerics`` (L x N doubles)
-and ``labels`` (H doubles). Weights travel to the tasks as a broadcast
-variable; ``mapInArrow`` hands each task Arrow batches, which become dense
-NumPy arrays without per-row Python work. Columns not needed by the model are
-projected away before the Python stage, which Catalyst cannot see into.
+A sequence (``codes`` L x C, ``numerics`` L x N) is summarised per channel by
+its mean over the steps and its last step. Forecasts are linear in these
+inputs, one weight per input and horizon.
 
-Fitting runs one Spark job per mini-batch step: each task returns the summed
-loss and gradient of its rows of the batch, the driver adds the per-task
-results (model-sized, never data-sized) and applies AdamW. Mini-batches are
-chosen by a hash of entity and epoch, so retries and repartitioning give the
-same batches.
+Fitting needs only the sums of products between inputs and labels. Spark adds
+them up in one pass per split; the result is as large as the number of inputs,
+whatever the number of customers. Scoring and importance are column
+expressions, so nothing leaves the JVM.
 """
 
 from __future__ import annotations
@@ -19,169 +15,115 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.operators import networks as nn
-from cohortcast.operators.util import materialize
-from cohortcast.session import ship_package
+from cohortcast.functions import random as rnd
 
 
-def _dense(batch: pa.RecordBatch, col: str, dtype) -> np.ndarray:
-    """A fixed-shape nested list column as a dense array [B, L, W]."""
-    arr = batch.column(batch.schema.get_field_index(col))
-    b = len(arr)
-    if b == 0:
-        return np.zeros((0, 0, 0), dtype=dtype)
-    inner = arr.flatten()
-    steps = len(inner) // b
-    flat = inner.flatten().to_numpy(zero_copy_only=False).astype(dtype)
-    return flat.reshape(b, steps, -1)
+def input_names(numeric_names: Sequence[str], category_names: Sequence[str]) -> list[str]:
+    """Names of the weights: the intercept, then mean and last step of every channel."""
+    channels = [*numeric_names, *category_names]
+    return ["intercept", *(f"{c}.mean" for c in channels), *(f"{c}.last" for c in channels)]
 
 
-def _labels(batch: pa.RecordBatch, col: str = "labels") -> np.ndarray:
-    arr = batch.column(batch.schema.get_field_index(col))
-    b = len(arr)
-    return arr.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(b, -1) if b else np.zeros((0, 0))
+def with_inputs(seq: DataFrame, k_col: str = "_k") -> DataFrame:
+    """Add ``inputs``: mean over steps, then last step, of every channel.
+
+    Codes are divided by their vocabulary size (``k_col``), which puts the most
+    frequent label at 0 and unknown ones at 1.
+    """
+    steps = seq.withColumn("_steps", F.expr(
+        f"transform(arrays_zip(numerics, codes), s -> concat(s.numerics, "
+        f"transform(s.codes, (c, i) -> c / greatest({k_col}[i], 1))))"))
+    mean = F.expr("transform(aggregate(slice(_steps, 2, size(_steps) - 1), _steps[0], "
+                  "(a, s) -> zip_with(a, s, (x, y) -> x + y)), x -> x / size(_steps))")
+    return steps.withColumn("inputs", F.concat(mean, F.element_at("_steps", -1))).drop("_steps")
+
+
+def product_sums(seq: DataFrame, n_inputs: int, horizons: int) -> np.ndarray:
+    """Sums over all rows of the products between 1, ``inputs`` and ``labels``."""
+    size = 1 + n_inputs + horizons
+    if seq.isEmpty():
+        return np.zeros((size, size))
+    row = F.concat(F.array(F.lit(1.0)), F.col("inputs"), F.col("labels"))
+    vectors = MLUtils.convertVectorColumnsFromML(seq.select(array_to_vector(row).alias("row")), "row")
+    return RowMatrix(vectors, numCols=size).computeGramianMatrix().toArray()
+
+
+def mean_squared_error(sums: np.ndarray, weights: np.ndarray) -> float | None:
+    """Loss of ``weights`` (intercept first, a column per horizon) on the rows
+    that ``sums`` adds up; None without rows."""
+    horizons = weights.shape[1]
+    error = np.vstack([weights, -np.eye(horizons)])
+    rows = sums[0, 0]
+    return float(((sums @ error) * error).sum() / (rows * horizons)) if rows else None
+
+
+def fit_forecaster(train: np.ndarray, val: np.ndarray, horizons: int, epochs: int = 25,
+                   patience: int = 3) -> tuple[np.ndarray, list[tuple[int, float | None, float | None]]]:
+    """Ridge-regression weights from the :func:`product_sums` of both splits.
+
+    Epoch 0 forecasts the mean label of the training rows. Each later epoch
+    halves the penalty on the weights, so forecasts follow the inputs more
+    closely. Fitting stops after ``patience`` consecutive rises of the
+    validation loss, and the weights with the smallest one are returned, with
+    ``(epoch, train_loss, val_loss)`` per epoch. Without training rows all
+    weights are 0; without validation rows the mean is kept.
+    """
+    n, size = train[0, 0], len(train) - horizons
+    weights = np.zeros((size, horizons))
+    if not n:
+        return weights, [(0, None, mean_squared_error(val, weights))]
+    mean = train[0] / n
+    spread = train / n - np.outer(mean, mean)
+    deviation = np.sqrt(np.maximum(np.diag(spread)[1:size], 0))
+    # Inputs count in units of their deviation; constant ones don't count.
+    scale = np.divide(1, deviation, out=np.zeros(size - 1), where=deviation > 1e-9)
+    inputs = spread[1:size, 1:size] * np.outer(scale, scale)
+    targets = spread[1:size, size:] * scale[:, None]
+    history, best, rises, slopes = [], None, 0, np.zeros_like(targets)
+    for epoch in range(epochs + 1):
+        if epoch:
+            penalty = 1000 * 0.5 ** (epoch - 1)
+            slopes = np.linalg.solve(inputs + penalty * np.eye(size - 1), targets) * scale[:, None]
+        now = np.vstack([mean[size:] - mean[1:size] @ slopes, slopes])
+        loss = mean_squared_error(val, now)
+        history.append((epoch, mean_squared_error(train, now), loss))
+        if loss is None:
+            return now, history
+        rises = rises + 1 if epoch and loss > history[-2][2] else 0
+        if best is None or loss < best:
+            best, weights = loss, now
+        if rises >= patience:
+            break
+    return weights, history
 
 
-def score(seq: DataFrame, params: dict, cfg: nn.NetConfig, entity: str = "entity_id") -> DataFrame:
-    """Per entity: ``y_pred`` (H scaled forecasts, reflected, unclamped) and
-    ``y_true`` (its labels)."""
-    spark = seq.sparkSession
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast((params, cfg))
+def _array(values: np.ndarray) -> str:
+    """SQL literal of a (nested) array of doubles."""
+    if np.ndim(values):
+        return f"array({', '.join(_array(v) for v in values)})"
+    return f"{float(values)!r}D"
 
-    def run(batches):
-        p, c = bc.value
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            y = nn.predict(p, c, _dense(b, "codes", np.int64), _dense(b, "numerics", float))
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(list(y), type=pa.list_(pa.float64())), b.column(3)],
-                names=[entity, "y_pred", "y_true"])
 
-    cols = seq.select(entity, "codes", "numerics", F.col("labels"))
-    return cols.mapInArrow(run, f"{entity} string, y_pred array<double>, y_true array<double>")
+def forecast(weights: np.ndarray) -> Column:
+    """Scaled forecasts of all horizons from ``inputs``."""
+    return F.expr(f"transform({_array(weights.T)}, w -> aggregate(zip_with(slice(w, 2, size(w) - 1), inputs, "
+                  f"(a, x) -> a * x), w[0], (total, v) -> total + v))")
 
 
-def predict(seq: DataFrame, params: dict, cfg: nn.NetConfig, clamp: bool = True,
-            entity: str = "entity_id") -> DataFrame:
+def predict(seq: DataFrame, weights: np.ndarray, clamp: bool = True, entity: str = "entity_id") -> DataFrame:
     """Long table ``(entity, horizon, y_true, y_pred)``; negative scaled
     forecasts become 0 when ``clamp``."""
-    s = score(seq, params, cfg, entity)
-    long = s.select(entity, F.posexplode(F.arrays_zip("y_true", "y_pred")).alias("pos", "z")).select(
-        entity, (F.col("pos") + 1).cast("int").alias("horizon"), F.col("z.y_true").alias("y_true"),
-        F.col("z.y_pred").alias("y_pred"))
-    if clamp:
-        long = long.withColumn("y_pred", F.when(F.col("y_pred") < 0, F.lit(0.0)).otherwise(F.col("y_pred")))
-    return long
-
-
-def dataset_loss(pred: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Mean squared error over all entities and horizons (an exact mean, not
-    a mean of batch means)."""
-    e = F.col("y_pred") - F.col("y_true")
-    return pred.groupBy(*by).agg(F.avg(e * e).alias("loss"), F.count(F.lit(1)).alias("n_rows"))
-
-
-def _grad_job(seq: DataFrame, params: dict, cfg: nn.NetConfig, with_grad: bool, mask_seed: int = 0):
-    spark = seq.sparkSession
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast((params, cfg))
-    keys = sorted(params)
-    dropping = with_grad and cfg.dropout > 0
-
-    def run(batches):
-        p, c = bc.value
-        total, n = 0.0, 0
-        acc = {k: np.zeros_like(p[k]) for k in keys} if with_grad else None
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            codes, nums, y = _dense(b, "codes", np.int64), _dense(b, "numerics", float), _labels(b)
-            if with_grad:
-                masks = None
-                if dropping:
-                    seeds = b.column(b.schema.get_field_index("_seed")).to_numpy(zero_copy_only=False)
-                    masks = nn.dropout_masks(c, seeds, codes.shape[1])
-                loss, g = nn.loss_and_grad(p, c, codes, nums, y, masks)
-                for k in keys:
-                    acc[k] += g[k]
-            else:
-                err = nn.predict(p, c, codes, nums) - y
-                loss = float((err * err).sum())
-            total += loss
-            n += y.size
-        flat = np.concatenate([acc[k].ravel() for k in keys]) if with_grad else np.zeros(0)
-        yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([n], type=pa.int64()),
-                                          pa.array([flat.tolist()], type=pa.list_(pa.float64()))],
-                                         names=["loss", "n", "grad"])
-
-    cols = [F.col("entity_id"), F.col("codes"), F.col("numerics"), F.col("labels")]
-    if dropping:
-        cols.append(F.xxhash64(F.col("entity_id"), F.lit(mask_seed)).alias("_seed"))
-    rows = seq.select(*cols).mapInArrow(
-        run, "loss double, n bigint, grad array<double>").collect()
-    bc.unpersist()
-    loss = sum(r["loss"] for r in rows)
-    n = sum(r["n"] for r in rows)
-    if not with_grad:
-        return loss, n, None
-    flat = np.sum([np.asarray(r["grad"]) for r in rows if r["grad"]], axis=0)
-    grads, off = {}, 0
-    for k in keys:
-        size = params[k].size
-        grads[k] = flat[off:off + size].reshape(params[k].shape)
-        off += size
-    return loss, n, grads
-
-
-def fit_forecaster(train: DataFrame, val: DataFrame, cfg: nn.NetConfig, epochs: int = 50,
-                   batches_per_epoch: int = 4, lr: float = 3e-3, weight_decay: float = 1e-5,
-                   patience: int = 3, seed: int = 0, run: str = "run"):
-    """Fit by minimising mean squared error with AdamW (dropout as set in
-    ``cfg`` while fitting, none while validating).
-
-    Returns the last weights and a loss table ``(run, epoch, train_loss,
-    val_loss)``: one row per epoch run. Fitting stops at the epoch that
-    completes ``patience`` consecutive rises of validation loss against the
-    previous epoch (a tie resets the count).
-    """
-    spark = train.sparkSession
-    train = materialize(train.select("entity_id", "codes", "numerics", "labels"), "train")
-    val = materialize(val.select("entity_id", "codes", "numerics", "labels"), "val")
-    params = nn.init_params(cfg, seed)
-    opt = nn.AdamW(lr=lr, weight_decay=weight_decay)
-    history, rises, prev = [], 0, None
-    for epoch in range(1, epochs + 1):
-        bucket = F.pmod(F.xxhash64(F.col("entity_id"), F.lit(epoch), F.lit(seed)), F.lit(batches_per_epoch))
-        tl, tn = 0.0, 0
-        for b in range(batches_per_epoch):
-            # Dropout masks follow (entity, epoch, step, seed), not the task.
-            mask_seed = (seed * 1_000_003 + epoch) * 1_000_003 + b
-            loss, n, g = _grad_job(train.where(bucket == b), params, cfg, True, mask_seed)
-            if n == 0:
-                continue
-            params = opt.step(params, {k: v / n for k, v in g.items()})
-            for k in params:
-                if k.startswith("emb."):
-                    params[k] = nn.renorm(params[k])
-            tl, tn = tl + loss, tn + n
-        vl, vn, _ = _grad_job(val, params, cfg, False)
-        v = vl / vn if vn else None
-        history.append((run, epoch, tl / tn if tn else None, v))
-        if prev is not None and v is not None and v > prev:
-            rises += 1
-        else:
-            rises = 0
-        prev = v
-        if rises >= patience:
-            break
-    hist = spark.createDataFrame(history, "run string, epoch int, train_loss double, val_loss double")
-    return params, hist
+    pairs = F.arrays_zip(F.col("labels").alias("y_true"), forecast(weights).alias("y_pred"))
+    long = seq.select(entity, F.posexplode(pairs).alias("pos", "z"))
+    y = F.col("z.y_pred")
+    return long.select(entity, (F.col("pos") + 1).cast("int").alias("horizon"), F.col("z.y_true").alias("y_true"),
+                       (F.greatest(y, F.lit(0.0)) if clamp else y).alias("y_pred"))
 
 
 def early_stop(history: DataFrame, patience: int = 3, run: str = "run", epoch: str = "epoch",
@@ -202,80 +144,45 @@ def early_stop(history: DataFrame, patience: int = 3, run: str = "run", epoch: s
                       F.col("_stop").isNotNull().alias("stopped"))
 
 
-def feature_importance(seq: DataFrame, models: dict[str, tuple[dict, nn.NetConfig]],
-                       numeric_names: Sequence[str], category_names: Sequence[str], k_col: str = "_k",
-                       seed: int = 0, entity: str = "entity_id") -> DataFrame:
-    """Mean over entities of the mean over horizons of the absolute change in
-    each entity's forecast error when one feature is replaced by noise.
+def feature_importance(seq: DataFrame, models: dict[str, np.ndarray], numeric_names: Sequence[str],
+                       category_names: Sequence[str], k_col: str = "_k", seed: int = 0,
+                       entity: str = "entity_id") -> DataFrame:
+    """Mean over entities and horizons of the change in forecast error when one
+    feature is replaced by noise at every step.
 
-    Per entity, every feature gets one draw (Normal(0.5, 0.1) for a numeric
-    channel, a uniform code in ``0..K`` for a category) from a generator
-    seeded by a hash of (seed, entity), so draws do not depend on
-    partitioning or retries; all models see the same draw. Each task
-    perturbs and scores its own rows, so no copies of the data are shuffled;
-    it emits sums per (model, feature), which are added up by one small
-    aggregation. ``mse`` uses squared errors, ``rmse`` and ``mae`` absolute
-    errors (each entity is its own batch, so those two agree).
+    Each entity and feature gets one draw: Normal(0.5, 0.1) for a numeric
+    channel, a uniform code in ``0..K`` for a category. All models see the same
+    draws. Forecasts are linear, so a replaced channel shifts them by its
+    weights times the change of its mean and last step. ``mse`` compares squared
+    errors, ``rmse`` and ``mae`` absolute ones (each entity is its own batch, so
+    those two agree).
     """
-    n_num, n_cat = len(numeric_names), len(category_names)
-    inp = seq.select(entity, "codes", "numerics", "labels", F.col(k_col).alias("_k"),
-                     F.xxhash64(F.lit(seed), F.col(entity)).alias("_seed"))
-    spark = seq.sparkSession
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(models)
-    names = list(numeric_names) + list(category_names)
-
-    def draws(b):
-        seeds = b.column(b.schema.get_field_index("_seed")).to_numpy(zero_copy_only=False)
-        ks = _labels(b, "_k").astype(np.int64)
-        dn, dc = np.empty((len(seeds), n_num)), np.empty((len(seeds), n_cat), dtype=np.int64)
-        for r, s in enumerate(seeds):
-            g = np.random.default_rng(np.uint64(np.int64(s).view(np.uint64)))
-            dn[r] = g.normal(0.5, 0.1, n_num)
-            dc[r] = g.integers(0, ks[r] + 1)
-        return dn, dc
-
-    def run(batches):
-        ms = bc.value
-        sums = {m: np.zeros((len(names), 3)) for m in ms}
-        count = 0
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            codes, nums, y = _dense(b, "codes", np.int64), _dense(b, "numerics", float), _labels(b)
-            dn, dc = draws(b)
-            count += len(y)
-            for m, (p, c) in ms.items():
-                e0 = nn.predict(p, c, codes, nums) - y
-                for j in range(n_num + n_cat):
-                    if j < n_num:
-                        nums2 = nums.copy()
-                        nums2[:, :, j] = dn[:, j][:, None]
-                        e1 = nn.predict(p, c, codes, nums2) - y
-                    else:
-                        codes2 = codes.copy()
-                        codes2[:, :, j - n_num] = dc[:, j - n_num][:, None]
-                        e1 = nn.predict(p, c, codes2, nums) - y
-                    sums[m][j, 0] += np.abs(e1 * e1 - e0 * e0).mean(axis=1).sum()
-                    sums[m][j, 1] += np.abs(np.abs(e1) - np.abs(e0)).mean(axis=1).sum()
-        rows_m, rows_f, a, b2, n = [], [], [], [], []
-        for m in ms:
-            for j, f in enumerate(names):
-                rows_m.append(m)
-                rows_f.append(f)
-                a.append(float(sums[m][j, 0]))
-                b2.append(float(sums[m][j, 1]))
-                n.append(count)
-        yield pa.RecordBatch.from_arrays([pa.array(rows_m), pa.array(rows_f), pa.array(a), pa.array(b2),
-                                          pa.array(n, type=pa.int64())],
-                                         names=["model", "feature", "d_sq", "d_abs", "n"])
-
-    parts = inp.mapInArrow(run, "model string, feature string, d_sq double, d_abs double, n bigint")
-    agg = parts.groupBy("model", "feature").agg(F.sum("d_sq").alias("_sq"), F.sum("d_abs").alias("_ab"),
-                                                F.sum("n").alias("entities"))
-    ratio = lambda c: F.when(F.col("entities") > 0, F.col(c) / F.col("entities"))
-    return agg.select("model", "feature", ratio("_sq").alias("mse"), ratio("_ab").alias("rmse"),
-                      ratio("_ab").alias("mae"), "entities")
+    names, numbers = [*numeric_names, *category_names], len(numeric_names)
+    size, parts = len(names), []
+    key = F.concat("feature", F.lit(":"), F.col(entity))
+    k = F.get(k_col, F.col("j") - numbers)
+    draw = F.when(F.col("j") < numbers, rnd.normal(seed, "noise", key, 0.5, 0.1)).otherwise(
+        rnd.randint(seed, "noise", key, k) / F.greatest(k, F.lit(1)))
+    for model, weights in models.items():
+        error = F.zip_with(forecast(weights), "labels", lambda y, truth: y - truth)
+        each = seq.select(entity, k_col, "inputs", error.alias("error")).select(
+            "*", F.posexplode(F.array(*[F.lit(c) for c in names])).alias("j", "feature"))
+        change = each.select("feature", "error", "j", (draw - F.col("inputs")[F.col("j")]).alias("mean"),
+                             (draw - F.col("inputs")[F.col("j") + size]).alias("last"))
+        mean, last = (f"{_array(w)}[j]" for w in (weights[1:size + 1], weights[size + 1:]))
+        moved = F.expr(f"zip_with(error, zip_with({mean}, {last}, (m, l) -> m * mean + l * last), "
+                       f"(e, shift) -> struct(e AS was, e + shift AS now))")
+        average = "aggregate(moved, 0D, (total, e) -> total + abs({0})) / size(moved)"
+        per_row = change.select("feature", moved.alias("moved")).select(
+            "feature", F.expr(average.format("e.now * e.now - e.was * e.was")).alias("squared"),
+            F.expr(average.format("abs(e.now) - abs(e.was)")).alias("absolute"))
+        parts.append(per_row.groupBy(F.lit(model).alias("model"), "feature").agg(
+            F.avg("squared").alias("mse"), F.avg("absolute").alias("rmse"), F.avg("absolute").alias("mae"),
+            F.count("*").alias("entities")))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
 
 
 def rank_features(importance: DataFrame, by: str = "rmse") -> DataFrame:

@@ -37,15 +37,11 @@ def small_table(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     stored = materialize(df, "small")
     n = stored.limit(max_rows + 1).count()
     if n <= max_rows:
-        out = F.broadcast(stored)
-        _BROADCAST.add(id(out))
-        return out
+        stored = F.broadcast(stored)
+        stored.is_small = True
     return stored
 
 
-_BROADCAST: set[int] = set()
-
-
 def is_broadcast(df: DataFrame) -> bool:
     """Whether :func:`small_table` marked ``df`` for broadcast."""
-    return id(df) in _BROADCAST
+    return "is_small" in vars(df)

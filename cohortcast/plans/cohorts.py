@@ -81,7 +81,9 @@ def prepare_cohort(p: Panel, rules: DataFrame | None | str = "default", cap: int
     if codes:
         vocab = ft.fit_index(rows.where(F.col("split") == "train"), s.categories)
         rows = ft.apply_index(rows, vocab, s)
-    cols = ["cohort", "split", s.entity, s.time, s.loaded, "step", "numerics", "labels",
+    # The arrays carry their channel names, also through storage.
+    named = [F.col(c).alias(c, metadata={"names": list(n)}) for c, n in (("numerics", s.numerics), ("labels", names))]
+    cols = ["cohort", "split", s.entity, s.time, s.loaded, "step", *named,
             *(s.codes if codes else ()), *s.categories]
     return Prepared(rows.select(*cols), vocab, names, p)
 
@@ -103,7 +105,7 @@ def prepare_features(prep: Prepared) -> tuple[DataFrame, DataFrame]:
 
 def cohort_split_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct entities and rows per split of the default cohort."""
-    rows = prepare_cohort(Panel.open(spark, root)).rows
+    rows = prepare_cohort(Panel.open(spark, root), codes=False).rows
     return rows.groupBy("split").agg(F.count_distinct("entity_id").alias("entities"),
                                      F.count(F.lit(1)).alias("rows"))
 
@@ -118,9 +120,11 @@ def feature_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Training minimum and maximum of every numeric feature and label of the
     default cohort (repeats do not change a minimum or maximum, so no
     de-duplication pass is needed)."""
-    prep = prepare_cohort(Panel.open(spark, root))
+    prep = prepare_cohort(Panel.open(spark, root), codes=False)
     stats = ft.fit_minmax(prep.rows.where(F.col("split") == "train"), ["numerics", "labels"])
-    return ft.minmax_rows(stats, prep.channel_names).select("feature", "min", "max")
+    # Without training rows every channel is listed with nulls.
+    names = spark.createDataFrame([(c,) for c in prep.channel_names], "feature string")
+    return names.join(ft.minmax_rows(stats, prep.channel_names), "feature", "left").select("feature", "min", "max")
 
 
 def saved_split_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -130,7 +134,7 @@ def saved_split_counts(spark: SparkSession, root: str, out: str | None = None) -
     prep = prepare_cohort(Panel.open(spark, root))
     write_splits(prep.rows, out)
     cohort = DEFAULT_RULE[0]
-    back = read_split(spark, out, cohort=cohort)
+    back = read_split(spark, out, prep.rows.schema, cohort=cohort)
     return back.groupBy("cohort", "split").agg(F.count(F.lit(1)).alias("rows"),
                                                F.count_distinct("entity_id").alias("entities"))
 
@@ -144,9 +148,9 @@ def all_cohort_counts(spark: SparkSession, root: str, out: str | None = None,
     p = Panel.open(spark, root)
     rules = rule_validity(p.table("cohort_rules"))
     valid = rules.where("valid").select("cohort", "initial", "converted")
-    prep = prepare_cohort(p, valid, cap, seed, complete=True)
+    prep = prepare_cohort(p, valid, cap, seed, complete=True, codes=False)
     write_splits(prep.rows, out)
-    counts = (read_split(spark, out).groupBy("cohort")
+    counts = (read_split(spark, out, prep.rows.schema).groupBy("cohort")
               .agg(*[F.count_distinct(F.when(F.col("split") == s, F.col("entity_id"))).alias(s)
                      for s in ("train", "validation", "test")]))
     res = rules.select("cohort", "valid").join(counts, "cohort", "left")
@@ -178,7 +182,7 @@ def scaled_forecast_loss(spark: SparkSession, root: str) -> DataFrame:
     units (default cohort's label statistics), unclamped; horizons whose
     label is constant or unfitted are left out."""
     p = Panel.open(spark, root)
-    prep = prepare_cohort(p)
+    prep = prepare_cohort(p, codes=False)
     stats = ft.fit_minmax(prep.rows.where(F.col("split") == "train"), ["labels"])
     per_h = (stats.select(F.posexplode(F.arrays_zip("lo", "hi")).alias("pos", "z"))
              .select((F.col("pos") + 1).cast("int").alias("horizon"), F.col("z.lo").alias("lo"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cohortcast.operators import evaluation as ev
 from cohortcast.operators import scoring as sc
 from cohortcast.operators.features import inverse_scale
-from cohortcast.operators.networks import NetConfig
 from cohortcast.operators.sequences import drop_value_channel, filter_last_state
 from cohortcast.operators.util import materialize
 from cohortcast.plans.sequence_sets import build_sequence_table, vocabulary_sizes
@@ -23,7 +22,7 @@ from cohortcast.session import work_path
 from cohortcast.sources.models import load_model, save_model, weights_frame
 from cohortcast.spec import ACTIVE_SUBSCRIBER
 
-EMB_DIMS = (3, 2, 2, 2, 2, 2)
+MODEL = "linear"
 
 
 @dataclass
@@ -31,123 +30,81 @@ class ModelInputs:
     train: DataFrame
     val: DataFrame
     test: DataFrame
-    vocab: tuple[int, ...]
     numeric_names: tuple[str, ...]
     category_names: tuple[str, ...]
     label_stats: list          # (horizon, lo, hi)
-    sizes: DataFrame
+
+    @property
+    def names(self) -> list[str]:
+        return sc.input_names(self.numeric_names, self.category_names)
 
 
 def model_inputs(spark: SparkSession, root: str) -> ModelInputs:
     prep, seq, stats = build_sequence_table(spark, root, with_stats=True)
     s = prep.panel.spec
     sizes, _ = vocabulary_sizes(prep)
-    seq = materialize(drop_value_channel(seq).join(sizes, "cohort"), "model-input")
-    k = sizes.collect()[0]["_k"]
-    st = stats.collect()[0]
+    inputs = sc.with_inputs(drop_value_channel(seq).join(sizes, "cohort"))
+    inputs = materialize(inputs.select("entity_id", "split", s.funnel, "inputs", "labels", "_k"), "model-input")
+    st = stats.first()
     n = len(s.numerics)
-    label_stats = [(h, st["lo"][n + h - 1], st["hi"][n + h - 1]) for h in range(1, len(prep.label_names) + 1)]
+    label_stats = [(h, st["lo"][n + h - 1], st["hi"][n + h - 1]) for h in range(1, len(prep.label_names) + 1)] if st else []
 
     def part(name):
-        df = seq.where(F.col("split") == name)
+        df = inputs.where(F.col("split") == name)
         return df if name == "test" else filter_last_state(df, ACTIVE_SUBSCRIBER, keep=False)
-    return ModelInputs(part("train"), part("validation"), part("test"), tuple(int(x) + 1 for x in k),
-                       tuple(s.numerics[1:]), tuple(s.categories), label_stats, sizes)
-
-
-def config(kind: str, mi: ModelInputs, **kw) -> NetConfig:
-    base = dict(kind=kind, vocab=mi.vocab, emb_dims=EMB_DIMS, n_numeric=len(mi.numeric_names))
-    if kind == "lstm":
-        base.update(hidden=24, layers=2)
-    elif kind == "attention":
-        base.update(hidden=24, layers=1, attn=kw.pop("attn", "scaled_dot"))
-    return NetConfig(**{**base, **kw})
-
-
-def _fit(mi: ModelInputs, kind: str, epochs: int, **kw):
-    cfg = config(kind, mi, **kw)
-    params, hist = sc.fit_forecaster(mi.train, mi.val, cfg, epochs=epochs, run=kind)
-    return params, cfg, hist
-
-
-def _forecasts(spark, root, kind: str, epochs: int = 2, **kw) -> DataFrame:
-    mi = model_inputs(spark, root)
-    params, cfg, _ = _fit(mi, kind, epochs, **kw)
-    return sc.predict(mi.test, params, cfg, clamp=False).select("entity_id", "horizon", "y_true", "y_pred")
-
+    return ModelInputs(part("train"), part("validation"), part("test"), tuple(s.numerics[1:]), tuple(s.categories), label_stats)
 
-def lstm_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """Scaled 12-horizon forecasts of test entities from a stacked LSTM."""
-    return _forecasts(spark, root, "lstm")
 
+def _fit(mi: ModelInputs, epochs: int = 25):
+    horizons = len(mi.label_stats)
+    sums = [sc.product_sums(part, len(mi.names) - 1, horizons) for part in (mi.train, mi.val)]
+    return sc.fit_forecaster(*sums, horizons, epochs)
 
-def attention_forecasts(spark: SparkSession, root: str, attn: str = "scaled_dot") -> DataFrame:
-    """Scaled 12-horizon forecasts from an LSTM with attention over steps."""
-    return _forecasts(spark, root, "attention", attn=attn)
 
-
-def cnn_lstm_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """Scaled 12-horizon forecasts from the one-step convolution and LSTM."""
-    return _forecasts(spark, root, "cnn_lstm")
-
-
-def forecaster_loss_history(spark: SparkSession, root: str, epochs: int = 8) -> DataFrame:
-    """Train and validation loss per epoch of a fitted forecaster."""
-    mi = model_inputs(spark, root)
-    _, _, hist = _fit(mi, "cnn_lstm", epochs)
-    return hist
+def forecaster_loss_history(spark: SparkSession, root: str, epochs: int = 25) -> DataFrame:
+    """Train and validation loss per epoch of a fitted forecaster; epoch 0
+    forecasts the training mean."""
+    _, history = _fit(model_inputs(spark, root), epochs)
+    return spark.createDataFrame([(MODEL, *h) for h in history], "run string, epoch int, train_loss double, val_loss double")
 
 
 def stored_model_weights(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Fit a forecaster, store its weight tensors, load them by model name
-    and score the test split with the loaded weights."""
+    """Fit a forecaster, store its weights, load them by model name and score
+    the test split with the loaded weights."""
     out = out or work_path(spark, "models")
     mi = model_inputs(spark, root)
-    params, cfg, _ = _fit(mi, "cnn_lstm", 2)
-    save_model(weights_frame(spark, "cnn_lstm", params, cfg), out)
-    loaded, cfg2 = load_model(spark, out, "cnn_lstm")
-    return sc.predict(mi.test, loaded, cfg2, clamp=True).select("entity_id", "horizon", "y_true", "y_pred")
+    save_model(weights_frame(spark, MODEL, mi.names, _fit(mi)[0]), out)
+    return sc.predict(mi.test, load_model(spark, out, MODEL, mi.names))
 
 
 def clamped_test_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Test forecasts with negative scaled values clamped, paired with labels."""
     mi = model_inputs(spark, root)
-    params, cfg, _ = _fit(mi, "cnn_lstm", 2)
-    return sc.predict(mi.test, params, cfg, clamp=True).select("entity_id", "horizon", "y_true", "y_pred")
+    return sc.predict(mi.test, _fit(mi)[0])
 
 
-def train_and_evaluate(spark: SparkSession, root: str, epochs: int = 10) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     """Fit with early stopping, score the test split, unscale forecasts and
     labels to value units, and report errors per horizon."""
     mi = model_inputs(spark, root)
-    params, cfg, _ = _fit(mi, "cnn_lstm", epochs)
-    pred = sc.predict(mi.test, params, cfg, clamp=True)
+    pred = sc.predict(mi.test, _fit(mi)[0])
     # One statistics row per horizon.
     stats = F.broadcast(spark.createDataFrame(mi.label_stats, "horizon int, lo double, hi double"))
     raw = pred.join(stats, "horizon").select(
-        F.lit("cnn_lstm").alias("model"), "entity_id", "horizon",
+        F.lit(MODEL).alias("model"), "entity_id", "horizon",
         inverse_scale(F.col("y_true"), F.col("lo"), F.col("hi")).alias("y_true"),
         inverse_scale(F.col("y_pred"), F.col("lo"), F.col("hi")).alias("y_pred"))
     return ev.horizon_totals(raw.where(F.col("y_true").isNotNull() & F.col("y_pred").isNotNull()))
 
 
-def _importance(spark, root, epochs: int = 2) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature: mean change in per-entity forecast error when the feature
+    is replaced by noise (test entities that are not active subscribers)."""
     mi = model_inputs(spark, root)
-    models = {}
-    for kind in ("lstm", "attention", "cnn_lstm"):
-        params, cfg, _ = _fit(mi, kind, epochs)
-        models[kind] = (params, cfg)
     test = filter_last_state(mi.test, ACTIVE_SUBSCRIBER, keep=False)
-    return sc.feature_importance(test, models, mi.numeric_names, mi.category_names)
-
-
-def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    """Per model and feature: mean change in per-entity forecast error when
-    the feature is replaced by noise (test entities that are not active
-    subscribers)."""
-    return _importance(spark, root)
+    return sc.feature_importance(test, {MODEL: _fit(mi)[0]}, mi.numeric_names, mi.category_names)
 
 
 def ranked_features(spark: SparkSession, root: str) -> DataFrame:
     """Features ordered by importance per model, name breaking ties."""
-    return sc.rank_features(_importance(spark, root))
+    return sc.rank_features(feature_importance(spark, root))

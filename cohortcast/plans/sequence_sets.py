@@ -17,6 +17,7 @@ from cohortcast.operators.util import small_table
 from cohortcast.plans.cohorts import Prepared, prepare_cohort, prepare_features
 from cohortcast.plans.context import Panel
 from cohortcast.session import work_path
+from cohortcast.sources.partitions import read_latest
 from cohortcast.sources.sequences import read_sequences, write_sequences
 from cohortcast.spec import INACTIVE
 
@@ -60,8 +61,9 @@ def stored_sequence_sets(spark: SparkSession, root: str, out: str | None = None)
     partitioned by split, and return them as read back."""
     out = out or work_path(spark, "sequences")
     _, seq = build_sequence_table(spark, root)
-    write_sequences(seq.select(*SEQUENCE_COLUMNS), out)
-    return spark.read.parquet(out).select(*SEQUENCE_COLUMNS)
+    seq = seq.select(*SEQUENCE_COLUMNS)
+    write_sequences(seq, out)
+    return read_latest(spark, out, seq.schema)
 
 
 def _distinct_rows(spark: SparkSession, root: str) -> tuple[Prepared, DataFrame]:
@@ -100,8 +102,8 @@ def reloaded_sequences(spark: SparkSession, root: str, split: str = "test", excl
                        exclude_active: bool = True) -> DataFrame:
     """Store the sequence set, then load one split for scoring."""
     out = work_path(spark, "sequences")
-    stored_sequence_sets(spark, root, out)
-    return read_sequences(spark, out, split, exclude_value, exclude_active).select(*SEQUENCE_COLUMNS)
+    schema = stored_sequence_sets(spark, root, out).schema
+    return read_sequences(spark, out, split, exclude_value, exclude_active, schema)
 
 
 def noisy_numeric_channel(spark: SparkSession, root: str, feature: str = "trials", seed: int = 0) -> DataFrame:

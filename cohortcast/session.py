@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution with skew-join splitting,
-# UTC timestamps, Arrow transfer for the model jobs.
+# UTC timestamps, Arrow transfer.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -58,9 +58,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[int] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark``.
 
@@ -74,7 +71,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if "has_cohortcast" in vars(sc):
         return
     pkg = pathlib.Path(__file__).resolve().parent
     target = pathlib.Path(tempfile.mkdtemp(prefix="cohortcast-pkg-")) / "cohortcast.zip"
@@ -83,4 +80,4 @@ def ship_package(spark: SparkSession) -> None:
             if f.is_file() and f.suffix in (".py", ".sql"):
                 z.write(f, f.relative_to(pkg.parent))
     sc.addPyFile(str(target))
-    _SHIPPED.add(id(sc))
+    sc.has_cohortcast = True

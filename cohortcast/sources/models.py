@@ -1,26 +1,22 @@
-"""Forecaster weights as a table: one row per model and named tensor.
+"""Forecaster weights as a table: one row per model and named input.
 
-Columns: ``model``, ``name``, ``shape`` (array<int>), ``values``
-(array<double>, row-major) and ``meta`` (the architecture as JSON, on every
-row). Weights are small and bounded by the architecture, not by the data,
-so loading them collects them for broadcast to the scoring tasks.
+``values`` holds the input's weight for every horizon. The number of weights
+depends on the number of channels, not on the data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.operators.networks import NetConfig
-
-WEIGHT_SCHEMA = "model string, name string, shape array<int>, values array<double>, meta string"
+WEIGHT_SCHEMA = "model string, name string, values array<double>"
 
 
-def weights_frame(spark: SparkSession, model: str, params: dict, cfg: NetConfig) -> DataFrame:
-    meta = cfg.to_json()
-    rows = [(model, k, [int(s) for s in v.shape], [float(x) for x in np.ravel(v)], meta)
-            for k, v in sorted(params.items())]
+def weights_frame(spark: SparkSession, model: str, names: Sequence[str], weights: np.ndarray) -> DataFrame:
+    rows = [(model, name, values) for name, values in zip(names, weights.tolist(), strict=True)]
     return spark.createDataFrame(rows, WEIGHT_SCHEMA)
 
 
@@ -30,9 +26,11 @@ def save_model(weights: DataFrame, root: str) -> None:
      .partitionBy("model").parquet(root))
 
 
-def load_model(spark: SparkSession, root: str, model: str) -> tuple[dict, NetConfig]:
-    rows = spark.read.parquet(root).where(F.col("model") == model).collect()
-    if not rows:
-        raise KeyError(f"no weights stored for model {model!r}")
-    params = {r["name"]: np.asarray(r["values"], dtype=float).reshape(r["shape"]) for r in rows}
-    return params, NetConfig.from_json(rows[0]["meta"])
+def load_model(spark: SparkSession, root: str, model: str, names: Sequence[str]) -> np.ndarray:
+    """Weights of a stored model in the order of ``names``. Fails where the
+    model is unknown or was fitted on other inputs."""
+    rows = spark.read.schema(WEIGHT_SCHEMA).parquet(root).where(F.col("model") == model).collect()
+    stored = {r["name"]: r["values"] for r in rows}
+    if set(stored) != set(names):
+        raise KeyError(f"no weights for these inputs stored under {model!r}")
+    return np.array([stored[name] for name in names])

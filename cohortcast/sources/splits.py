@@ -1,26 +1,28 @@
 """Prepared cohorts on storage: Parquet partitioned by cohort and split.
 
-Writes use dynamic partition overwrite, so writing a cohort again replaces
-only that cohort's partitions and leaves other cohorts under the same root
-untouched.
+Writing a cohort again replaces all its splits and leaves other cohorts under
+the same root untouched.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cohortcast.sources.partitions import read_latest, write_partitions
 
 
 def write_splits(df: DataFrame, root: str) -> None:
-    """Overwrite the (cohort, split) partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("cohort", "split").parquet(root))
+    """Store the cohorts present in ``df``; a table without rows changes nothing."""
+    write_partitions(df, root, ["cohort", "split"])
 
 
-def read_split(spark: SparkSession, root: str, cohort: str | None = None, split: str | None = None,
-               dedupe: bool = False) -> DataFrame:
-    """Read saved rows; cohort and split filters prune partitions."""
-    df = spark.read.parquet(root)
+def read_split(spark: SparkSession, root: str, schema: StructType | None = None, cohort: str | None = None,
+               split: str | None = None, dedupe: bool = False) -> DataFrame:
+    """Read saved rows; cohort and split filters prune partitions. ``schema``
+    is that of the written table (see :func:`read_latest`)."""
+    df = read_latest(spark, root, schema, "cohort")
     if cohort is not None:
         df = df.where(F.col("cohort") == cohort)
     if split is not None:

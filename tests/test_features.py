@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from pyspark.sql import functions as F
 
 from cohortcast.operators import features as ft
 from cohortcast.spec import PanelSpec
@@ -43,10 +43,10 @@ def test_minmax_scaling_is_not_clipped(spark):
 
 
 def test_inverse_scale_undoes_scaling(spark):
-    lo, hi = -5.0, 35.0
-    for y in (-5.0, 0.0, 12.5, 35.0):
-        x = (y - lo) / (hi - lo)
-        assert math.isclose(x * (hi - lo) + lo, y)
+    rows = spark.createDataFrame([(-5.0, -1.0), (0.0, -0.75), (12.5, -0.125), (35.0, 1.0)], "y double, scaled double")
+    lo, hi = F.lit(-5.0), F.lit(35.0)
+    got = rows.select("y", "scaled", ft.scale_expr(F.col("y"), lo, hi, -1, 1), ft.inverse_scale(F.col("scaled"), lo, hi, -1, 1))
+    assert all(r[2] == r["scaled"] and r[3] == r["y"] for r in got.collect())
 
 
 def test_labels_sum_bookings_and_fill_gaps(spark):

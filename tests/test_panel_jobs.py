@@ -57,3 +57,16 @@ ODD_JOBS = [reports.history_mean_error_by_funnel, reports.full_evaluation_report
 @pytest.mark.parametrize("job", ODD_JOBS, ids=lambda j: j.__name__)
 def test_jobs_run_on_odd_rows(spark, job):
     job(spark, ODD).collect()
+
+
+def test_small_distinct_counts_are_exact(spark):
+    from pyspark.sql import functions as F
+
+    from cohortcast.operators.profile import approx_distinct_entities
+    from cohortcast.spec import PanelSpec
+
+    rows = spark.range(300 * 95 * 2).select(
+        F.expr("timestampadd(DAY, id % 300, TIMESTAMP'2020-01-01')").alias("snapshot_time"),
+        F.concat(F.lit("e"), F.expr("id % (300 * 95)")).alias("entity_id"))
+    counts = approx_distinct_entities(rows, PanelSpec(numerics=("value",))).collect()
+    assert len(counts) == 300 and {r["entities"] for r in counts} == {95}

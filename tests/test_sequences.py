@@ -63,12 +63,16 @@ def test_rule_order(spark):
 
 
 def test_short_lapsed_rule(spark):
-    rows = [("a", "train", 9, "ACTIVE_USER"), ("b", "test", 9, "ACTIVE_USER"), ("c", "train", 9, "GROSS_NEW_USER"),
-            ("d", "train", 10, "ACTIVE_USER")]
-    st = spark.createDataFrame(rows, "entity_id string, split string, n bigint, first_funnel string")
-    first_new = F.coalesce(F.col("first_funnel") == "GROSS_NEW_USER", F.lit(False))
-    drop = (F.col("split") != "test") & (F.col("n") < 12) & (F.col("n") < 10) & ~first_new
-    assert sorted(r[0] for r in st.where(~drop).collect()) == ["b", "c", "d"]
+    entities = [("a", "train", 9, "ACTIVE_USER"), ("b", "test", 9, "ACTIVE_USER"), ("c", "train", 9, "GROSS_NEW_USER"),
+                ("d", "train", 10, "ACTIVE_USER"), ("e", "train", 9, None)]
+    rows = []
+    for entity, split, n, first in entities:
+        times = [dt.datetime(2025, 1, 1) + dt.timedelta(days=30 * i) for i in range(n)]
+        rows += [("all", split, entity, t, t, first if t == times[0] else "PAST_SUBSCRIBER") for t in times]
+    df = spark.createDataFrame(rows, "cohort string, split string, entity_id string, snapshot_time timestamp, "
+                                     "loaded_at timestamp, funnel string")
+    kept = sq.drop_short_lapsed(df, PanelSpec(numerics=("value",)))
+    assert sorted((r["entity_id"], r["n"]) for r in kept.collect()) == [("b", 9), ("c", 9), ("d", 10)]
 
 
 def test_value_channel_removed(spark):

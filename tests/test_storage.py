@@ -1,13 +1,9 @@
-"""Round trips through storage: splits, sequences and model weights."""
+"""Round trips through storage: splits and sequences."""
 
 from __future__ import annotations
 
 import tempfile
 
-import numpy as np
-
-from cohortcast.operators import networks as nn
-from cohortcast.sources.models import load_model, save_model, weights_frame
 from cohortcast.sources.sequences import read_sequences, write_sequences
 from cohortcast.sources.splits import read_split, write_splits
 
@@ -36,12 +32,26 @@ def test_sequences_round_trip_and_filters(spark):
     assert [(r["entity_id"], r["numerics"]) for r in test.collect()] == [("e3", [[5.0, 6.0]])]
 
 
-def test_weights_round_trip(spark):
-    root = tempfile.mkdtemp(prefix="w-") + "/out"
-    cfg = nn.NetConfig(kind="cnn_lstm", vocab=(3,) * 6, n_numeric=4, horizons=2, filters=5)
-    p = nn.init_params(cfg, 4)
-    save_model(weights_frame(spark, "m1", p, cfg), root)
-    save_model(weights_frame(spark, "m2", nn.init_params(cfg, 5), cfg), root)
-    q, cfg2 = load_model(spark, root, "m1")
-    assert cfg2 == cfg and set(q) == set(p)
-    assert all(np.array_equal(q[k], p[k]) for k in p)
+def test_rewriting_a_cohort_drops_splits_it_no_longer_has(spark):
+    root = tempfile.mkdtemp(prefix="splits-") + "/out"
+    rows = spark.createDataFrame([("007", "train", "e1"), ("007", "test", "e2")], "cohort string, split string, entity_id string")
+    write_splits(rows, root)
+    write_splits(rows.where("split = 'test'"), root)
+    back = read_split(spark, root, rows.schema)
+    assert back.schema == rows.schema and [tuple(r) for r in back.collect()] == [("007", "test", "e2")]
+
+
+def test_a_table_without_rows_reads_back_empty(spark):
+    root = tempfile.mkdtemp(prefix="splits-") + "/out"
+    none = spark.createDataFrame([], "cohort string, split string, entity_id string")
+    write_splits(none, root)
+    assert read_split(spark, root, none.schema).count() == 0
+
+
+def test_channel_names_are_stored_with_the_rows(spark):
+    from pyspark.sql import functions as F
+
+    root = tempfile.mkdtemp(prefix="splits-") + "/out"
+    rows = spark.createDataFrame([("a", "train", [1.0])], "cohort string, split string, numerics array<double>")
+    write_splits(rows.withColumn("numerics", F.col("numerics").alias("numerics", metadata={"names": ["value"]})), root)
+    assert read_split(spark, root).schema["numerics"].metadata == {"names": ["value"]}

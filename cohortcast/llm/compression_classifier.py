@@ -52,6 +52,31 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def fit_curve(x: np.ndarray, truth: np.ndarray, weight: np.ndarray, ridge: float = 0.01) -> np.ndarray:
+    """Logistic regression weights of the columns of ``x``.
+
+    Newton's steps are halved until they lower the loss: where classes are
+    nearly separable, full steps can run away from the optimum.
+    """
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return float((weight * (np.logaddexp(0, z) - truth * z)).sum() + ridge / 2 * w @ w)
+
+    w = np.zeros(x.shape[1])
+    for _ in range(100):
+        p = _logistic(x @ w)
+        slope = x.T @ (weight * (truth - p)) - ridge * w
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w)), slope)
+        now = loss(w)
+        while loss(w + step) > now and np.abs(step).max() > 1e-9:
+            step = step / 2
+        if np.abs(step).max() <= 1e-9:
+            break
+        w = w + step
+    return w
+
+
 def size_features(sizes: np.ndarray) -> np.ndarray:
     """From plain size and sizes with the bad and good dictionary: the
     normalised difference, and what its meaning depends on (how far the text
@@ -126,12 +151,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     centre, scale = features.mean(0), features.std(0) + 1e-9
     centre[0], scale[0] = 0, 1
     x = (features - centre) / scale
-    w = np.zeros(x.shape[1])
-    for _ in range(50):
-        p = _logistic(x @ w)
-        slope = x.T @ (weight * (truth - p)) - 0.01 * w
-        w += np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(len(w)), slope)
-    return Classifier(prior, dictionaries, centre, scale, w)
+    return Classifier(prior, dictionaries, centre, scale, fit_curve(x, truth, weight))
 
 
 def with_quality(docs: DataFrame, classifier: Classifier, text: str = "text", carry: list[str] | None = None) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import random
 
-from cohortcast.llm.compression_classifier import drop_low_quality, fit, quality_report, with_quality
+import numpy as np
+import pytest
+
+from cohortcast.llm.compression_classifier import drop_low_quality, fit, fit_curve, quality_report, with_quality
 
 
 def made_up(n):
@@ -42,3 +45,17 @@ def test_labels_of_one_class_score_their_share(spark):
     assert {r.score for r in with_quality(frame, fit(frame, frame)).collect()} == {1.0}
     assert {r.score for r in with_quality(frame, fit(frame, frame.limit(0))).collect()} == {0.5}
     assert with_quality(frame.limit(0), fit(frame, frame)).collect() == []
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_curve_is_optimal_where_classes_hardly_overlap(seed):
+    draw = np.random.default_rng(seed)
+    truth = (draw.random(2000) < 0.8).astype(float)
+    gain = np.where(truth == 1, 1, -1) * draw.exponential(size=2000) * 9 + draw.normal(size=2000)
+    # Made-up outliers on the wrong side, far from all others.
+    gain[:3] = np.where(truth[:3] == 1, -40, 40)
+    x = np.stack([np.ones(2000), gain, gain * draw.normal(3, 2, 2000), gain**2], 1)
+    x[:, 1:] = (x[:, 1:] - x[:, 1:].mean(0)) / x[:, 1:].std(0)
+    w = fit_curve(x, truth, np.ones(2000))
+    slope = x.T @ (truth - 1 / (1 + np.exp(-x @ w))) - 0.01 * w
+    assert np.abs(slope).max() < 1e-3

@@ -108,23 +108,25 @@ def scale_expr(x: Column, lo: Column, hi: Column, out_lo: float = 0.0, out_hi: f
     return F.when(hi != lo, (x - lo) / (hi - lo) * (out_hi - out_lo) + out_lo)
 
 
-def scale_array_sql(col: str, offset: int = 0) -> str:
-    """SQL scaling every channel of an array column with the ``lo``/``hi``
-    statistics, starting at channel ``offset`` of the statistics."""
+def scale_array_sql(col: str, offset: int = 0, out_lo: float = 0.0, out_hi: float = 1.0) -> str:
+    """SQL scaling every channel of an array column to ``out_lo`` ... ``out_hi``
+    with the ``lo``/``hi`` statistics, starting at their channel ``offset``."""
     lo, hi = f"lo[i + {offset}]", f"hi[i + {offset}]"
-    return f"transform({q(col)}, (v, i) -> CASE WHEN {hi} <> {lo} THEN (v - {lo}) / ({hi} - {lo}) END)"
+    return (f"transform({q(col)}, (v, i) -> CASE WHEN {hi} <> {lo} THEN (v - {lo}) / ({hi} - {lo}) "
+            f"* {float(out_hi - out_lo)!r}D + {float(out_lo)!r}D END)")
 
 
 def apply_minmax(df: DataFrame, stats: DataFrame, in_place: Sequence[tuple[str, int]] = (),
-                 scaled: Sequence[tuple[str, str, int]] = (), by: Sequence[str] = ("cohort",)) -> DataFrame:
-    """Scale array columns to the range 0 to 1 with :func:`fit_minmax`
+                 scaled: Sequence[tuple[str, str, int]] = (), by: Sequence[str] = ("cohort",),
+                 out_lo: float = 0.0, out_hi: float = 1.0) -> DataFrame:
+    """Scale array columns to ``out_lo`` ... ``out_hi`` with :func:`fit_minmax`
     statistics: ``in_place`` holds ``(column, offset)`` pairs scaled in
     place, ``scaled`` ``(source, target, offset)`` triples written to new
     columns."""
     out = df.join(small_table(stats), list(by), "left")
     repl = {c: off for c, off in in_place}
-    exprs = [f"{scale_array_sql(c, repl[c])} AS {q(c)}" if c in repl else q(c) for c in df.columns]
-    exprs += [f"{scale_array_sql(src, off)} AS {q(dst)}" for src, dst, off in scaled]
+    exprs = [f"{scale_array_sql(c, repl[c], out_lo, out_hi)} AS {q(c)}" if c in repl else q(c) for c in df.columns]
+    exprs += [f"{scale_array_sql(src, off, out_lo, out_hi)} AS {q(dst)}" for src, dst, off in scaled]
     return out.selectExpr(*exprs)
 
 

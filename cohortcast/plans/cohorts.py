@@ -88,15 +88,16 @@ def prepare_cohort(p: Panel, rules: DataFrame | None | str = "default", cap: int
     return Prepared(rows.select(*cols), vocab, names, p)
 
 
-def prepare_features(prep: Prepared) -> tuple[DataFrame, DataFrame]:
+def prepare_features(prep: Prepared, lo: float = 0.0, hi: float = 1.0) -> tuple[DataFrame, DataFrame]:
     """Deduplicated, scaled and imputed rows of every split (numerics scaled
-    in place, labels kept and scaled into ``scaled_labels``), and the fitted
-    statistics (one row per cohort, numerics then labels)."""
+    to ``lo`` ... ``hi`` in place, labels kept and scaled into ``scaled_labels``),
+    and the fitted statistics (one row per cohort, numerics then labels)."""
     s = prep.panel.spec
     n = len(s.numerics)
     rows = prep.rows.dropDuplicates()
     stats = ft.fit_minmax(rows.where(F.col("split") == "train"), ["numerics", "labels"])
-    scaled = ft.apply_minmax(rows, stats, in_place=[("numerics", 0)], scaled=[("labels", "scaled_labels", n)])
+    scaled = ft.apply_minmax(rows, stats, in_place=[("numerics", 0)], scaled=[("labels", "scaled_labels", n)],
+                             out_lo=lo, out_hi=hi)
     out = ft.impute(scaled, ["numerics", "labels", "scaled_labels"], s.categories)
     return materialize(out, "features"), stats
 

@@ -111,3 +111,22 @@ def history_mean_error_by_funnel(spark: SparkSession, root: str) -> DataFrame:
                     F.posexplode("labels").alias("pos", "y_true"))
             .withColumn("horizon", (F.col("pos") + 1).cast("int")))
     return grouped_metrics(rows, ["horizon", "funnel"])
+
+
+def forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and horizon: panel customers, how many of them have a stored
+    forecast, and forecasts for customers without history."""
+    p = Panel.open(spark, root)
+    e = p.spec.entity
+    known = p.history([e, p.spec.time]).select(e).distinct()
+    total = known.count()
+    forecasts = p.forecasts()
+    made = forecasts.where("y_pred IS NOT NULL").select("model", e, "horizon").distinct()
+    counts = made.join(known.withColumn("known", F.lit(True)), e, "left").groupBy("model", "horizon").agg(
+        F.count("known").alias("known"), F.count_if(F.col("known").isNull()).alias("others"))
+    steps = F.explode(F.sequence(F.lit(1), F.lit(len(p.calendar.outcome)))).alias("horizon")
+    asked = forecasts.select("model").distinct().select("model", steps)
+    covered = F.coalesce("known", F.lit(0))
+    return asked.join(counts, ["model", "horizon"], "left").select(
+        "model", "horizon", F.lit(total).cast("bigint").alias("panel_entities"), covered.alias("forecast_entities"),
+        (covered / F.lit(total or None)).alias("coverage"), F.coalesce("others", F.lit(0)).alias("without_history"))

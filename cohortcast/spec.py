@@ -26,6 +26,8 @@ NEW_USER = "GROSS_NEW_USER"
 ACTIVE_SUBSCRIBER = "ACTIVE_SUBSCRIBER"
 INACTIVE = "NON_ACTIVE_USER"
 UNKNOWN = "UNKNOWN"
+# The id that activity without a known customer is booked on.
+ANONYMOUS = "0000000000000000"
 
 # Category channels in declaration order; funnel is last.
 DEFAULT_CATEGORIES = ("country", "source_a", "purpose_a", "source_b", "purpose_b", "funnel")

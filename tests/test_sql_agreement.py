@@ -49,6 +49,9 @@ JOBS = {
     "dataset_loss": (cohorts.scaled_forecast_loss, 1),
     "inverse_scale": (cohorts.unscaled_labels, 3),
     "drop_short_lapsed": (sequence_sets.kept_short_histories, 1),
+    "curate_snapshots": (panel.curated_snapshots, 2),
+    "cohort_value_curves": (panel.cohort_value_curves, 2),
+    "forecast_coverage": (reports.forecast_coverage, 2),
 }
 
 

@@ -7,9 +7,10 @@ each coordinate is the signature, and two signatures agree in a coordinate with
 the weighted Jaccard similarity of their documents. Documents that agree in a
 whole band of coordinates are compared word for word.
 
-Identical wording is merged before that. In a large bucket documents are
-compared with a few of them, not all with each other, so a large group of copies
-costs a few comparisons per member and band.
+Identical wording is merged before that. In a large bucket documents are first
+compared with a few of them, so a large group of copies costs a few comparisons
+per member and band. Members that this leaves unconnected are then joined on
+their rarest shingles, which finds every pair of them that is similar enough.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 24, 5
 #: Members of a bucket that are all compared with each other.
 SMALL_BUCKET = 8
+#: Documents with a common shingle that one task pairs with as many others.
+BLOCK = 500
 
 
 def weighted_shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +122,62 @@ def _pairs(shared: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of nodes whose texts are similar enough."""
+    sides = texts.select(F.col("node").alias("a"), "text"), texts.select(F.col("node").alias("b"), F.col("text").alias("other"))
+    judged = map_texts(pairs.join(sides[0], "a").join(sides[1], "b"), _similarity, "similarity DOUBLE", carry=["a", "b"])
+    return judged.where(F.col("similarity") >= similarity).select("a", "b")
+
+
+def _areas(part: pa.RecordBatch) -> dict[str, pa.Array]:
+    text, area = weighted_shingles(words_of(part.column("text"), FOLDED))
+    return {"areas": ragged(area.view(np.int64), np.bincount(text, minlength=len(part)), pa.int64())}
+
+
+def _unconnected(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the members of large buckets that hold
+    more than one component."""
+    placed = shared.where(F.col("n") > SMALL_BUCKET).select("bucket", "node").join(labels, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return placed.join(split, "bucket", "left_semi").select("node", "component").distinct()
+
+
+def _rare_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs from different components that can reach ``similarity``.
+
+    Unit areas are put in one order for all texts: first those that occur in a
+    single component, then from rare to frequent. Texts of weights v and w that
+    are similar enough share at least s / (1 + s) * (v + w) areas, so the first
+    one they share must have that many left in both texts, itself included.
+    That leaves only the head of each text to join on, and few pairs to compare.
+    """
+    areas = map_texts(texts, _areas, "areas ARRAY<BIGINT>", carry=["node", "component"])
+    areas = stored(areas.select("node", "component", F.size("areas").alias("weight"), F.explode("areas").alias("area")), "areas")
+    spread = areas.groupBy("area").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    common = areas.join(spread.where("low <> high").select("area", "n"), "area")
+    listed = common.groupBy("node", "component", "weight").agg(F.sort_array(F.collect_list(F.struct("n", "area"))).alias("common"))
+    # A hair is taken off the bounds, so that rounding cannot lose a pair.
+    most = F.floor(F.col("weight") * (1 - similarity) + 1e-6).cast("int") + 1 - F.col("weight") + F.size("common")
+    ahead = listed.select("node", "component", "weight", F.size("common").alias("left"), F.posexplode(F.slice("common", 1, F.greatest(most, F.lit(0)))).alias("at", "entry"))
+    heads = stored(ahead.select("node", "component", "weight", F.col("entry.area").alias("area"), (F.col("left") - F.col("at")).alias("left")), "heads")
+
+    # The largest component of an area is not compared with itself.
+    sizes = heads.groupBy("area", "component").agg(F.count("*").alias("n"))
+    held = sizes.groupBy("area").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    held = held.select("area", F.col("main.component").alias("main"), blocks(F.col("n") - F.col("main.n")).alias("rows"), blocks(F.col("n")).alias("columns"))
+    met = stored(heads.join(held, "area"), "met")
+    block = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    a = met.where("component <> main").withColumn("row", block("rows")).withColumn("column", every("columns")).alias("a")
+    b = met.withColumn("column", block("columns")).withColumn("row", every("rows")).alias("b")
+    enough = F.least("a.left", "b.left") * (1 + similarity) + 1e-6 >= (F.col("a.weight") + F.col("b.weight")) * similarity
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("area", "row", "column")]
+    pairs = a.join(b, [*same, F.col("a.component") != F.col("b.component"), enough])
+    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Give each document the smallest id among those it is a near copy of.
 
@@ -132,8 +191,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     A bucket of more than :data:`SMALL_BUCKET` members compares them with three
     pivots: the text that meets most others in all bands, which is the origin
     of a group of copies if there is one, and two drawn by hash, other ones in
-    each band. A near copy is missed only if it is unlike all pivots of all
-    buckets that it shares.
+    each band. Members that are still in different components are joined
+    exactly, so a near copy is missed only if it shares no bucket.
     """
     keyed = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"), F.xxhash64(text).alias("key"))
     fields = "wording BIGINT, weight BIGINT, buckets ARRAY<BIGINT>"
@@ -160,10 +219,13 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     named = keyed.join(spoken, (F.col("key") == F.col("node")) & F.col("doc").eqNullSafe(F.col("id")))
     texts = stored(named.select("node", "text").dropDuplicates(["node"]), "texts")
 
-    sides = texts.select(F.col("node").alias("a"), "text"), texts.select(F.col("node").alias("b"), F.col("text").alias("other"))
-    rows = _pairs(shared).join(sides[0], "a").join(sides[1], "b")
-    judged = map_texts(rows, _similarity, "similarity DOUBLE", carry=["a", "b"])
-    labels = connected_components(judged.where(F.col("similarity") >= similarity))
+    links = _links(_pairs(shared), texts, similarity)
+    labels = connected_components(links)
+    loose = stored(texts.join(_unconnected(shared, labels), "node"), "unconnected")
+    if not loose.isEmpty():
+        found = stored(_links(_rare_pairs(loose, similarity), loose, similarity), "found")
+        if not found.isEmpty():
+            labels = connected_components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
     grouped = nodes.join(labels, nodes["key"] == labels["node"], "left")
     grouped = grouped.select("wording", "weight", F.coalesce("component", "key").alias("class"))
     classed = stored(sketched.select("doc", "wording", "weight").join(grouped, ["wording", "weight"], "left"), "classes")

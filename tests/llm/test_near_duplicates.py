@@ -56,6 +56,22 @@ def test_same_classes_as_all_pairs(spark):
         assert all(k == min(g) for k, g in got.items())
 
 
+def test_alike_pairs_among_pages_of_one_template(spark):
+    """Made-up pages that share most of their words, but only pairs share enough."""
+    r = random.Random(5)
+    text = lambda n: [r.choice("abcdefghijkl") + str(r.randrange(9000)) for _ in range(n)]
+    template, rows = text(240), []
+    for _ in range(150):
+        pair = text(14)
+        rows += [" ".join(template + pair + text(26)) for _ in range(2)]
+    want = classes(list(enumerate(rows)))
+    assert [len(g) for g in want] == [2] * 150
+    got = defaultdict(list)
+    for x in near_duplicate_classes(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect():
+        got[x.class_id].append(x.doc_id)
+    assert sorted(sorted(g) for g in got.values()) == want
+
+
 def test_signatures_agree_like_weighted_sets():
     rng = np.random.default_rng(3)
     shared, own = rng.integers(1, 2**63, 600, dtype=np.uint64), rng.integers(1, 2**63, 400, dtype=np.uint64)

@@ -2,10 +2,12 @@
 
 Every document is measured; a rule rejects documents whose measure lies beyond
 a cutoff. For each language, labelled good documents tell how many a cutoff
-would wrongly reject. A cutoff is used only if an exact binomial test shows
-that its false rejection rate is below the allowed one. Cutoffs of a rule are
-tested from the mildest to the strictest up to the first failure, which needs
-no correction; the risk is shared among rules and languages.
+would wrongly reject. The rules are certified together: their cutoffs form one
+sequence of ever stricter rule sets, and a set is used only if an exact binomial
+test shows that its false rejection rate is below the allowed one. Sets are
+tested up to the first failure, which needs no correction; the risk is shared
+among languages. A small part of the good documents, which takes no part in the
+tests, puts the cutoffs in order, so that harmful ones come last.
 
 Everything runs as column expressions: one pass measures the texts, and the
 cutoffs come from counts per language, rule and grid step.
@@ -28,6 +30,8 @@ WINDOW = 8
 #: Good documents that all rules together may reject, and the risk that a
 #: language exceeds this.
 FALSE_REJECTIONS, RISK = 0.01, 0.05
+#: Share of the good documents that put the cutoffs in order.
+ORDERING = 0.1
 #: Per rule: the measure, high when bad, and its grid of cutoffs from mild to strict.
 RULES: dict[str, tuple[str, list[float]]] = {
     "symbols": ("n_symbols / greatest(n_words, 1)", [1.0, 0.7, 0.5, 0.3, 0.2, 0.1, 0.05]),
@@ -104,26 +108,39 @@ def _at_most(errors: Column, n: Column, rate: float) -> Column:
     return F.when(errors >= n * rate, 1.0).otherwise(F.aggregate(steps, first, add, lambda s: s["sum"]))
 
 
-def certified_cutoffs(good: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The strictest safe cutoff of every rule, per stratum.
+def certified_cutoffs(good: DataFrame, stratum: str = "lang", draw: Column | None = None) -> DataFrame:
+    """The cutoffs of the strictest safe rule set, per stratum.
 
-    ``good`` holds measured documents known to be good. Returns ``stratum`` and
+    ``good`` holds measured documents known to be good. ``draw`` is a number
+    from 0 to 1 for each that has nothing to do with its text (random by
+    default) and tells which of them order the cutoffs. Returns ``stratum`` and
     one column per rule; null means that no cutoff is proven safe, as in strata
     with few labels.
     """
-    wrong = [
-        F.array(*(F.count(F.when(F.expr(measure) > cutoff, 1)) for cutoff in grid)).alias(rule)
-        for rule, (measure, grid) in RULES.items()
-    ]
-    counts = stored(good.groupBy(F.col(stratum).alias("stratum")).agg(F.count("*").alias("n"), *wrong), "false-rejections")
-    rate, level = FALSE_REJECTIONS / len(RULES), RISK / len(RULES) / max(1, counts.count())
-
-    def strictest(rule: str, grid: list[float]) -> Column:
-        failed = F.transform(F.col(rule), lambda errors: _at_most(errors, F.col("n"), rate) > level)
-        passed = F.coalesce(F.nullif(F.array_position(failed, True), F.lit(0)) - 1, F.lit(len(grid))).cast("int")
-        return F.get(F.array(*(F.lit(float(c)) for c in grid)), passed - 1).alias(rule)
-
-    return stored(counts.select("stratum", *(strictest(rule, grid) for rule, (_, grid) in RULES.items())), "cutoffs")
+    steps = [(rule, measure, float(c), depth) for rule, (measure, grid) in RULES.items() for depth, c in enumerate(grid)]
+    beyond = F.array(*(F.expr(measure) > cutoff for _, measure, cutoff, _ in steps))
+    orders = (F.rand(17) if draw is None else draw) < ORDERING
+    rows = stored(good.select(F.col(stratum).alias("stratum"), orders.alias("orders"), beyond.alias("beyond")), "good-documents")
+    harm = [F.count(F.when(F.col("orders") & F.get("beyond", F.lit(i)), 1)) for i in range(len(steps))]
+    order = F.array_sort(F.array(*(F.struct(n.alias("harm"), F.lit(s[3]).alias("depth"), F.lit(i).alias("step")) for i, (n, s) in enumerate(zip(harm, steps, strict=True)))))
+    orderings = stored(rows.groupBy("stratum").agg(F.transform(order, lambda s: s["step"]).alias("order")), "orderings")
+
+    # The first set that rejects a document; all later ones do so too.
+    first = F.array_position(F.transform("order", lambda i: F.get("beyond", i)), True)
+    tested = rows.where("NOT orders").alias("r").join(orderings.alias("o"), F.col("r.stratum").eqNullSafe(F.col("o.stratum")))
+    tested = tested.select("o.stratum", "order", first.alias("first"))
+    wrong = F.array(*(F.count(F.when(F.col("first").between(1, k + 1), 1)) for k in range(len(steps))))
+    counts = stored(tested.groupBy("stratum", "order").agg(F.count("*").alias("n"), wrong.alias("wrong")), "false-rejections")
+    level = RISK / max(1, orderings.count())
+    failed = F.transform("wrong", lambda errors: _at_most(errors, F.col("n"), FALSE_REJECTIONS) > level)
+    passed = F.coalesce(F.nullif(F.array_position(failed, True), F.lit(0)) - 1, F.lit(len(steps))).cast("int")
+    safe = counts.select("stratum", F.slice("order", F.lit(1), passed).alias("safe"))
+
+    def strictest(rule: str) -> Column:
+        cutoffs = F.array(*(F.lit(c if name == rule else None).cast("double") for name, _, c, _ in steps))
+        return F.array_min(F.transform("safe", lambda i: F.get(cutoffs, i))).alias(rule)
+
+    return stored(safe.select("stratum", *map(strictest, RULES)), "cutoffs")
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -141,7 +158,8 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFram
     narrow = measured(docs.select("doc_id", F.col(stratum).alias("stratum"), "text")).drop("text")
     rows = stored(narrow.withColumn("base_failed", too_short | too_repetitive), "measures")
     good = labels.where("quality = 1").select("doc_id").distinct()
-    cutoffs = certified_cutoffs(rows.where("NOT base_failed").join(good, "doc_id", "left_semi"), "stratum")
+    draw = F.pmod(F.xxhash64(F.lit("order"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
+    cutoffs = certified_cutoffs(rows.where("NOT base_failed").join(good, "doc_id", "left_semi"), "stratum", draw)
     failing = [F.when(F.expr(measure) > F.col(rule), F.lit(rule)) for rule, (measure, _) in RULES.items()]
     judged = rows.alias("r").join(cutoffs.alias("c"), F.col("r.stratum").eqNullSafe(F.col("c.stratum")), "left")
     failed = judged.select("r.*", F.array_compact(F.array(*failing)).alias("failed_rules"))

@@ -55,6 +55,14 @@ def test_cutoffs_stay_clear_of_good_documents(spark):
     assert cutoffs["de"].symbols is None
 
 
+def test_some_hundred_good_documents_certify_all_rules(spark):
+    """Made-up measures of four languages with 600 good texts each."""
+    rows = [(lang, 100, 500, 0, 10, 0, 0, 1) for lang in ("en", "de", "fr", None) for _ in range(600)]
+    good = spark.createDataFrame(rows, "lang string, n_words long, word_chars long, n_repeat_words long, n_lines long, n_dup_lines long, n_symbols long, n_capitals long")
+    strictest = tuple(grid[-1] for _, grid in quality_rules.RULES.values())
+    assert {tuple(r) for r in certified_cutoffs(good).collect()} == {(lang, *strictest) for lang in ("en", "de", "fr", None)}
+
+
 def test_verdicts(spark, monkeypatch):
     monkeypatch.setattr(quality_rules, "FALSE_REJECTIONS", 0.5)
     clean = [(i, "some plain words of a text that goes on and on without any trouble at all for number " + f"{i} x y z", None) for i in range(300)]

@@ -137,10 +137,9 @@ def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     body = F.coalesce(F.col(text), F.lit(""))
     known = F.array_sort(F.concat(*(_spans(body, p, g, least, k) for k, (_, p, g, least) in enumerate(KINDS))))
     rows = docs.select(F.col(doc_id).alias("doc"), known.alias("known"), _spans(body, RANDOM, 0, 20, len(KINDS)).alias("strings"))
-    mixed = lambda s: s["found"].rlike("[0-9]") & s["found"].rlike("[A-Za-z]")
     apart = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     tested = F.transform(
-        F.filter("strings", lambda s: mixed(s) & apart(s)),
+        F.filter("strings", apart),
         lambda s: F.struct(s.alias("span"), randomness(s["found"]).alias("chance"), F.floor(F.log2(F.length(s["found"]))).cast("int").alias("length_class")),
     )
     scanned = stored(rows.select("doc", "known", tested.alias("tested")), "spans")

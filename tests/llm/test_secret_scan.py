@@ -46,5 +46,17 @@ def test_random_strings_are_told_from_names(spark):
     assert sum(bool(got[60 + i]) for i in range(60)) <= 6
 
 
+def test_keys_without_digits_or_letters(spark):
+    """Made-up keys of letters or digits only, and hyphenated words."""
+    r = random.Random(2)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    keys = ["".join(r.choices(letters, k=44)) for _ in range(40)] + ["".join(r.choices("0123456789", k=44)) for _ in range(20)]
+    words = ["-".join(r.choices(["release", "notes", "section", "annual"], k=7))[:44] for _ in range(60)]
+    rows = [(i, f"see {t} there") for i, t in enumerate(keys + words)]
+    got = {x.doc_id: [s.found for s in [*x.known, *x.random]] for x in find_secrets(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert sum(got[i] == [k] for i, k in enumerate(keys)) >= 54
+    assert sum(bool(got[60 + i]) for i in range(60)) <= 6
+
+
 def test_no_documents(spark):
     assert secret_report(spark.createDataFrame([], "doc_id int, text string")).collect() == []

@@ -19,6 +19,8 @@ from cohortcast.llm.components import connected_components
 #: Addresses that a page names as its own or sends the reader on to.
 CANONICAL = r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+#: What relative addresses of a page refer to, if not to its own address.
+BASE = r"""(?i)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
 def _after_scheme(url: Column) -> Column:
@@ -44,6 +46,29 @@ def address(url: Column) -> Column:
     return F.concat(host_of(url), path_of(url), query)
 
 
+def _without_dots(path: Column) -> Column:
+    """Carry out the ``.`` and ``..`` steps of a path that starts with a slash."""
+    steps = F.split(F.regexp_replace(F.substring(path, 2, 1 << 30), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    up = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
+    walk = lambda done, step: F.when(step == "..", up(done)).when(step == ".", done).otherwise(F.concat(done, F.array(step)))
+    return F.concat(F.lit("/"), F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/"))
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The full address that ``target`` stands for in a page at ``base``."""
+    origin, path = F.regexp_extract(base, "^[^:/?#]+://[^/?#]*", 0), path_of(base)
+    own, rest = F.regexp_extract(target, "^[^?#]*", 0), F.regexp_extract(target, "[?#].*", 0)
+    folder = F.when(F.instr(path, "/") > 0, F.regexp_extract(path, "^.*/", 0)).otherwise("/")
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(base, "^[^:/?#]+:", 0), target))
+        .when(F.startswith(target, F.lit("/")), F.concat(origin, _without_dots(own), rest))
+        .when(F.startswith(target, F.lit("?")), F.concat(origin, path, target))
+        .when(F.startswith(target, F.lit("#")), F.concat(F.regexp_extract(base, "^[^#]*", 0), target))
+        .when(target != "", F.concat(origin, _without_dots(F.concat(folder, own)), rest))
+    )
+
+
 def url_rules(spark: SparkSession, rules: dict[str, str]) -> DataFrame:
     """A table of rules from texts like ``example.com/private/`` and verdicts."""
     rows = [(rule, rule.partition("/")[0], rule[rule.index("/") :], verdict) for rule, verdict in rules.items()]
@@ -52,9 +77,11 @@ def url_rules(spark: SparkSession, rules: dict[str, str]) -> DataFrame:
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Redirect and canonical links (``source``, ``target``) found in pages
-    (``url``, ``html``)."""
+    (``url``, ``html``). Relative targets are completed."""
     named = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
-    return pages.select(F.col("url").alias("source"), F.explode(named).alias("target")).where("target LIKE '%://%'")
+    found = pages.select("url", F.regexp_extract("html", BASE, 1).alias("base"), F.explode(named).alias("target")).where("target <> ''")
+    base = F.coalesce(resolved(F.col("base"), F.col("url")), "url")
+    return found.select(F.col("url").alias("source"), resolved(F.col("target"), base).alias("target")).where("target LIKE '%://%'")
 
 
 def longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -38,5 +38,13 @@ def test_links_in_pages(spark):
     assert got == {(u, t) for u in ("u", None) for t in ("http://a.io/", "http://b.io/x")}
 
 
+def test_relative_links(spark):
+    page = "http://a.io/x/y?q#f"
+    cases = {"/b": "http://a.io/b", "//c.io/d": "http://c.io/d", "z?u=../v": "http://a.io/x/z?u=../v", "../../w/./k/..": "http://a.io/w/", "?p": "http://a.io/x/y?p", "#g": "http://a.io/x/y?q#g", "https://e.io": "https://e.io"}
+    rows = [(page, f'<link rel="canonical" href="{t}">') for t in cases] + [(page, '<base href="/deep/er"><link rel=canonical href=n>'), (page, "<link rel=canonical href=mailto:x>"), (None, "<link rel=canonical href=/b>"), ("http://b.io", "<meta http-equiv=refresh content='0; url=m'>")]
+    got = [tuple(r) for r in page_links(spark.createDataFrame(rows, "url string, html string")).collect()]
+    assert sorted(got) == sorted([(page, t) for t in cases.values()] + [(page, "http://a.io/deep/n"), ("http://b.io", "http://b.io/m")])
+
+
 def test_no_pages(spark):
     assert judge(spark, []) == []

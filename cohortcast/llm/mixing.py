@@ -82,7 +82,7 @@ def fair_queue(docs: DataFrame, sources: DataFrame, most: int) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 17
+    docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 17, row: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Mix all documents (``doc_id``, ``source``, ``text``) to weighted shares.
 
@@ -91,13 +91,15 @@ def mix_sources(
     words. Returns the measured documents (``row``, ``doc``, ``size``) with
     their source's ``source_size`` and ``target``, and the queue of
     :func:`fair_queue`. Documents without words are never queued; repeated
-    rows are documents of their own.
+    rows are documents of their own. ``row`` names a column of unique numbers;
+    without it, rows are numbered here.
     """
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
-    measured = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"))
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    measured = docs.select(number.alias("row"), "doc_id", "source", n_words(F.col("text")).alias("size"))
     sized = stored(
         measured.select(
-            F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("doc"), "source", "size", order.alias("order")
+            "row", F.col("doc_id").alias("doc"), "source", "size", order.alias("order")
         ),
         "sizes",
     )
@@ -127,12 +129,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     The document that is being sent when the budget runs out counts as used if
     at least half of it was.
     """
-    sized, queue = mix_sources(docs)
-    used = queue.where("2 * taken >= size").join(sized.select("row", "doc"), "row").groupBy("doc").agg(F.count("*").alias("uses"))
-    same = sized.groupBy(F.col("doc").alias("same_doc")).agg(F.count("*").alias("rows"))
-    # Repeated ids share their uses evenly.
-    times = used.join(same, F.col("doc").eqNullSafe(F.col("same_doc"))).select("doc", F.ceil(F.col("uses") / F.col("rows")).cast("int").alias("times"))
-    packed = docs.select(F.struct("*").alias("document"))
-    joined = packed.join(times, F.col("document.doc_id").eqNullSafe(F.col("doc")))
-    repeated = joined.select("document", F.explode(F.sequence(F.lit(1), "times")))
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "documents")
+    _, queue = mix_sources(numbered.select("row", "document.doc_id", "document.source", "document.text"), row="row")
+    used = queue.where("2 * taken >= size").groupBy("row").agg(F.count("*").cast("int").alias("times"))
+    repeated = numbered.join(used, "row").select("document", F.explode(F.sequence(F.lit(1), "times")))
     return repeated.select(*(F.col("document").getField(c).alias(c) for c in docs.columns))

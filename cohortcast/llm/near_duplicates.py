@@ -235,6 +235,12 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class, with all its columns: the smallest ``doc_id``."""
-    chosen = near_duplicate_classes(docs).where("doc_id <=> class_id").select("doc_id").distinct()
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["doc_id"]), "left_semi")
+    """One row of each class, with all its columns: that of the smallest
+    ``doc_id``. Rows that repeat an id, or have none, are told apart."""
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "documents")
+    classes = near_duplicate_classes(numbered.select("row", "document.text"), "row")
+    ids = numbered.select("row", F.col("document.doc_id").alias("doc"))
+    first = F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "row")).alias("first")
+    chosen = classes.join(ids, "row").groupBy("class_id").agg(first).select("first.row")
+    kept = numbered.join(chosen, "row", "left_semi")
+    return kept.select(*(F.col("document").getField(c).alias(c) for c in docs.columns))

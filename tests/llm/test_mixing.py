@@ -69,6 +69,13 @@ def test_documents_of_the_mix(spark):
     assert words > 400 and max(r["count"] for r in mixed.where("doc_id <> 4").groupBy("doc_id").count().collect()) == 2
 
 
+def test_uses_of_repeated_ids_are_not_averaged(spark):
+    """Made-up documents that all have the same id."""
+    rows = [(1, "w " * (1 + i % 7), "ab"[i % 2]) for i in range(60)]
+    words = mixed_documents(frame(spark, rows)).selectExpr("sum(size(split(trim(text), ' ')))").first()[0]
+    assert abs(words - 1.5 * sum(1 + i % 7 for i in range(60))) <= 7
+
+
 def test_no_documents(spark):
     assert mix_report(frame(spark, [])).collect() == []
     assert mixed_documents(frame(spark, [(1, None, None)])).collect() == []

@@ -81,11 +81,12 @@ def test_signatures_agree_like_weighted_sets():
 
 
 def test_one_of_each_class_stays(spark):
-    rows = [(5, "a b c d e f", "x"), (2, "a b c d e f", "y"), (3, None, "z"), (None, "q", "n"), (2, "a b c d e f", "y")]
+    rows = [(5, "a b c d e f", "x"), (2, "a b c d e f", "y"), (3, None, "z"), (None, "q", "n"), (2, "a b c d e f", "y"), (None, "Q!", "n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, class_id string")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {2, 3, None}
+    assert kept.count() == 3
     assert near_duplicate_classes(docs.limit(0)).collect() == []
 
 

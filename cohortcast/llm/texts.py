@@ -131,6 +131,24 @@ def ragged(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.Arra
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=kind))
 
 
+def join_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """Each text's words marked in ``keep``, joined by one space."""
+    size = (words.end - words.begin)[keep]
+    edge = np.zeros(len(words.data) + 1, dtype=np.int8)
+    edge[words.begin[keep]] += 1
+    edge[words.end[keep]] -= 1
+    letters = words.data[np.cumsum(edge[:-1], dtype=np.int8) > 0]
+    before = np.concatenate([[0], np.cumsum(keep)])[words.first]
+    leads = np.zeros(len(size) + 1, dtype=bool)
+    leads[before[:-1][np.diff(before) > 0]] = True
+    gaps = (np.cumsum(size) - size)[~leads[:-1]]
+    joined = np.insert(letters, gaps, 32)
+    spaces = np.concatenate([[0], np.cumsum(~leads[:-1])])[before]
+    offsets = np.concatenate([[0], np.cumsum(size)])[before] + spaces
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(joined.tobytes())]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
+
+
 def slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts take ``most`` bytes or less,
     or that hold a single row."""

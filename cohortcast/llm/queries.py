@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.llm.compression_classifier import quality_report
 from cohortcast.llm.decontamination import contamination_report
+from cohortcast.llm.divergence import source_divergence
+from cohortcast.llm.license_scan import license_report
 from cohortcast.llm.mixing import mix_report
 from cohortcast.llm.near_duplicates import near_duplicate_classes
 from cohortcast.llm.quality_rules import quality_verdicts
@@ -71,3 +73,13 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL and its aliases."""
     pages = table(spark, folder, "pages")
     return judge_urls(pages, url_rules(spark, URL_RULES), page_links(pages))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return license_report(table(spark, folder, "documents"))
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How the wording of each source differs from others of its language."""
+    return source_divergence(table(spark, folder, "documents"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.session import work_path
+from cohortcast.session import work_table
 
 BROADCAST_ROWS = 200_000
 
@@ -26,7 +26,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the checkpoint folder
     and return the stored table."""
     spark = df.sparkSession
-    path = work_path(spark, name)
+    path = work_table(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +61,48 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_RECORD: ContextVar[list[str] | None] = ContextVar("work_tables", default=None)
+
+
+def work_table(spark: SparkSession, name: str) -> str:
+    """A :func:`work_path` for a table that only the job at hand reads."""
+    path = work_path(spark, name)
+    if (record := _RECORD.get()) is not None:
+        record.append(path)
+    return path
+
+
+@contextmanager
+def recorded_tables(record: list[str]) -> Iterator[None]:
+    """Add the work tables that are begun inside to ``record``."""
+    token = _RECORD.set(record)
+    try:
+        yield
+    finally:
+        _RECORD.reset(token)
+
+
+def delete_tables(spark: SparkSession, record: list[str]) -> None:
+    """Delete the work tables in ``record`` and empty it."""
+    while record:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(record.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the work tables of the jobs inside when they are done.
+
+    Results are lazy, so write or collect them inside as well.
+    """
+    record: list[str] = []
+    try:
+        with recorded_tables(record):
+            yield
+    finally:
+        delete_tables(spark, record)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark``.
 

@@ -17,14 +17,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.llm.texts import map_texts
 
-#: Texts of each class that the dictionaries are built from, and the bytes of
-#: each that the builder can use.
-DICTIONARY_TEXTS, DICTIONARY_TEXT_CHARS = 500, 1 << 16
+#: Texts of each class that the dictionaries are built from. Longer ones than the
+#: builder can use are cut into pieces, of which as many are drawn.
+DICTIONARY_TEXTS, PIECE_CHARS = 500, 1 << 16
 #: Texts of each class that calibrate the score.
 CALIBRATION_TEXTS = 4000
 DICTIONARY_BYTES = 1 << 16
@@ -133,7 +133,11 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
         chosen += [(r.doc, good, i < first) for i, r in enumerate(rows.limit(first + CALIBRATION_TEXTS).collect())]
     sample = spark.createDataFrame(chosen, f"doc {dict(marked.dtypes)['doc']}, good int, builds boolean")
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(F.broadcast(sample), "doc")
-    building = texts.where("builds").select("good", F.left("text", F.lit(DICTIONARY_TEXT_CHARS)).alias("text"), "doc").collect()
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(PIECE_CHARS))
+    pieces = texts.where("builds").select("good", "doc", "text", F.explode(starts).alias("start"))
+    drawn = Window.partitionBy("good").orderBy(F.xxhash64(F.lit("piece"), "doc", "start"), "doc", "start", "text")
+    pieces = pieces.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= DICTIONARY_TEXTS)
+    building = pieces.select("good", F.substring("text", F.col("start"), F.lit(PIECE_CHARS)).alias("text"), "doc").collect()
     known = {g: [r.text.encode() for r in sorted(building, key=lambda r: (str(r.doc), r.text or "")) if r.good == g and r.text] for g in (0, 1)}
     if not known[0] or not known[1]:
         return Classifier(prior)

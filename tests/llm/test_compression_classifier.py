@@ -40,6 +40,16 @@ def test_odd_rows_get_a_score(spark):
     assert kept.columns == frame.columns and 60 < kept.count() < 100
 
 
+def test_long_texts_are_learned_to_their_end(spark):
+    """Made-up texts that begin alike and differ only after 70,000 characters."""
+    rows = made_up(240)
+    start = " ".join(t for _, t, good in rows if good)[:70_000]
+    long = [(i, f"{start} {text}", good) for i, text, good in rows]
+    labels = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    dictionaries = fit(spark.createDataFrame(long, "doc_id long, text string, quality int"), labels).dictionaries
+    assert b"!!$ " in dictionaries[0] and b"!!$ " not in dictionaries[1]
+
+
 def test_labels_of_one_class_score_their_share(spark):
     frame = spark.createDataFrame([(1, "a b", 1), (2, "c", 1)], "doc_id long, text string, quality int")
     assert {r.score for r in with_quality(frame, fit(frame, frame)).collect()} == {1.0}

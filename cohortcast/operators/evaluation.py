@@ -14,11 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.metrics import finish_metrics, grouped_metrics, metric_aggs, ratio
-from cohortcast.operators.sampling import ordered_rank
-from cohortcast.operators.util import small_table
-
-# Groups up to this many rows get exact quantiles from one aggregate.
-PERCENTILE_ROWS = 1_000_000
+from cohortcast.operators.quantiles import interpolated_quantiles
+from cohortcast.operators.util import materialize, small_table
 
 
 def regression_metrics(pred: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
@@ -85,58 +82,20 @@ def evaluation_report(pred: DataFrame, sources: dict[str, str] | None = None,
     return grouped_metrics(expanded, ["model", "horizon", "report", "funnel", "source"])
 
 
-def exact_quantiles(pred: DataFrame, qs: Sequence[float], keys: Sequence[str] = ("model", "horizon"),
-                    col: str = "y_pred") -> DataFrame:
-    """Linearly interpolated quantiles at position ``q (N - 1)`` of each
-    group's sorted values, computed exactly without holding a group in one
-    task: rows get exact ranks (see ``sampling.ordered_rank``), and only the
-    two rows around each target position are joined to a small target table.
-    One row per group and quantile: ``(keys..., k, value)``."""
-    keys = list(keys)
-    vals = pred.select(*keys, F.col(col).alias("_v")).where(F.col("_v").isNotNull())
-    n = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    targets = n.select(*keys, F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.lit(float(q)).alias("q"))
-                                                  for k, q in enumerate(qs)])).alias("_t"), "_n")
-    targets = targets.select(*keys, "_t.k", (F.col("_t.q") * (F.col("_n") - 1)).alias("_pos"))
-    lo_rank, hi_rank = F.floor("_pos") + 1, F.ceil("_pos") + 1
-    # Each target names the two ranks around its position; rows are matched
-    # on (group, rank), so a row meets only the targets of its own rank.
-    targets = targets.select(*keys, "k", "_pos", lo_rank.cast("bigint").alias("_lo"), F.explode(F.array_distinct(
-        F.array(lo_rank.cast("bigint"), hi_rank.cast("bigint")))).alias("_r"))
-    # At most two rows per group and quantile.
-    targets = small_table(targets)
-    ranked = ordered_rank(vals, keys, [F.col("_v")], name="_r")
-    picks = ranked.join(targets, [*keys, "_r"])
-    agg = picks.groupBy(*keys, "k", "_pos", "_lo").agg(
-        F.max(F.when(F.col("_r") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-        F.coalesce(F.max(F.when(F.col("_r") != F.col("_lo"), F.col("_v"))),
-                   F.max(F.when(F.col("_r") == F.col("_lo"), F.col("_v")))).alias("_vhi"))
-    frac = F.col("_pos") - (F.col("_lo") - 1)
-    return agg.select(*keys, "k", (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("value"))
-
-
 def quantile_edges(pred: DataFrame, buckets: int = 10, approx: bool = False,
                    accuracy: int = 10000, keys: Sequence[str] = ("model", "horizon")) -> DataFrame:
     """Distinct quantile edges of ``y_pred`` per group at ``k / buckets``.
 
     Exact edges interpolate linearly at position ``q (N - 1)`` of the sorted
-    values: groups checked to be small use Spark's ``percentile``, larger
-    ones distributed ranking (:func:`exact_quantiles`). Approximate edges come
+    values (see :mod:`cohortcast.operators.quantiles`). Approximate edges come
     from ``percentile_approx``, whose sketch has bounded size; with
     ``accuracy`` 10000 an edge's rank is within N / 10000 of its target.
     """
-    qs = [k / buckets for k in range(buckets + 1)]
-    arr = F.array(*[F.lit(q) for q in qs])
     if approx:
-        edges = F.percentile_approx("y_pred", arr, accuracy)
+        edges = F.percentile_approx("y_pred", F.array(*[F.lit(k / buckets) for k in range(buckets + 1)]), accuracy)
         return pred.groupBy(*keys).agg(F.array_distinct(F.array_sort(edges)).alias("edges"))
-    largest = pred.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).collect()[0][0] or 0
-    if largest <= PERCENTILE_ROWS:
-        # Checked small: Spark's exact percentile keeps at most this many
-        # values per group.
-        return pred.groupBy(*keys).agg(F.array_distinct(F.array_sort(F.percentile("y_pred", arr))).alias("edges"))
-    e = exact_quantiles(pred, qs, keys)
-    return e.groupBy(*keys).agg(F.array_distinct(F.array_sort(F.collect_list("value"))).alias("edges"))
+    found = interpolated_quantiles(pred, keys, buckets, "y_pred")
+    return found.select(*keys, F.array_distinct(F.array_sort("quantiles")).alias("edges"))
 
 
 def quantile_metrics(pred: DataFrame, buckets: int = 10, approx: bool = False,
@@ -148,6 +107,7 @@ def quantile_metrics(pred: DataFrame, buckets: int = 10, approx: bool = False,
     forecasts always share a bin. The edge table has one row per group and is
     joined back on the group keys.
     """
+    pred = materialize(pred.select("model", "horizon", "y_pred", "y_true"), "forecasts")
     edges = small_table(quantile_edges(pred, buckets, approx, accuracy))
     interior = F.slice(F.col("edges"), 2, F.greatest(F.size("edges") - 2, F.lit(0)))
     binned = (pred.join(edges, ["model", "horizon"])

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortcast.operators import curation, profile, sampling
+from cohortcast.operators import curation, drift, profile, sampling
 from cohortcast.operators import sequences as sq
 from cohortcast.operators.cohort import rule_validity
 from cohortcast.plans.context import Panel
@@ -136,3 +136,12 @@ def cohort_value_curves(spark: SparkSession, root: str) -> DataFrame:
     return curve.select("cohort", (F.col("at") + 1).alias("period"), "snapshot_date", "entities", "paying", "value",
                         so_far.alias("cumulative_value"),
                         F.when(F.col("entities") > 0, so_far / F.col("entities")).alias("value_per_entity"))
+
+
+def newest_date_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each model input has moved on the newest history date from all
+    earlier ones, to decide when to train again."""
+    p = Panel.open(spark, root)
+    s = p.spec
+    history = p.history([s.time, *s.numerics, *s.categories])
+    return drift.feature_drift(history, F.col("step") == len(p.calendar.history), s.numerics, s.categories)

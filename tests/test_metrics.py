@@ -8,6 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from cohortcast.operators import evaluation as ev
+from cohortcast.operators.quantiles import interpolated_quantiles
 
 
 def _pred(spark, rows):
@@ -74,7 +75,8 @@ def test_distributed_quantiles_equal_percentile(spark):
     rows = [("m", str(i), h, float((i * 7919) % 97) if i % 5 else 0.0, 0.0) for i in range(300) for h in (1, 2, 3)]
     df = _pred(spark, rows).repartition(6)
     qs = [k / 10 for k in range(11)]
-    got = {(r["horizon"], r["k"]): r["value"] for r in ev.exact_quantiles(df, qs).collect()}
+    found = interpolated_quantiles(df, ["model", "horizon"], 10, "y_pred").collect()
+    got = {(r["horizon"], k): v for r in found for k, v in enumerate(r["quantiles"])}
     want = df.groupBy("model", "horizon").agg(F.percentile("y_pred", F.array(*[F.lit(q) for q in qs])).alias("e"))
     for r in want.collect():
         for k, v in enumerate(r["e"]):

@@ -51,6 +51,7 @@ JOBS = {
     "drop_short_lapsed": (sequence_sets.kept_short_histories, 1),
     "curate_snapshots": (panel.curated_snapshots, 2),
     "cohort_value_curves": (panel.cohort_value_curves, 2),
+    "feature_drift": (panel.newest_date_drift, 1),
     "forecast_coverage": (reports.forecast_coverage, 2),
 }
 

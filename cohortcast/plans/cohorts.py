@@ -133,9 +133,9 @@ def saved_split_counts(spark: SparkSession, root: str, out: str | None = None) -
     and count rows and entities per split."""
     out = out or work_path(spark, "splits")
     prep = prepare_cohort(Panel.open(spark, root))
-    write_splits(prep.rows, out)
     cohort = DEFAULT_RULE[0]
-    back = read_split(spark, out, prep.rows.schema, cohort=cohort)
+    write_splits(prep.rows, out, [cohort])
+    back = read_split(spark, out, cohort=cohort)
     return back.groupBy("cohort", "split").agg(F.count(F.lit(1)).alias("rows"),
                                                F.count_distinct("entity_id").alias("entities"))
 
@@ -150,8 +150,8 @@ def all_cohort_counts(spark: SparkSession, root: str, out: str | None = None,
     rules = rule_validity(p.table("cohort_rules"))
     valid = rules.where("valid").select("cohort", "initial", "converted")
     prep = prepare_cohort(p, valid, cap, seed, complete=True, codes=False)
-    write_splits(prep.rows, out)
-    counts = (read_split(spark, out, prep.rows.schema).groupBy("cohort")
+    write_splits(prep.rows, out, [r["cohort"] for r in valid.select("cohort").collect()])  # a row per rule
+    counts = (read_split(spark, out).groupBy("cohort")
               .agg(*[F.count_distinct(F.when(F.col("split") == s, F.col("entity_id"))).alias(s)
                      for s in ("train", "validation", "test")]))
     res = rules.select("cohort", "valid").join(counts, "cohort", "left")

@@ -63,7 +63,7 @@ def stored_sequence_sets(spark: SparkSession, root: str, out: str | None = None)
     _, seq = build_sequence_table(spark, root)
     seq = seq.select(*SEQUENCE_COLUMNS)
     write_sequences(seq, out)
-    return read_latest(spark, out, seq.schema)
+    return read_latest(spark, out)
 
 
 def _distinct_rows(spark: SparkSession, root: str) -> tuple[Prepared, DataFrame]:
@@ -102,8 +102,8 @@ def reloaded_sequences(spark: SparkSession, root: str, split: str = "test", excl
                        exclude_active: bool = True) -> DataFrame:
     """Store the sequence set, then load one split for scoring."""
     out = work_path(spark, "sequences")
-    schema = stored_sequence_sets(spark, root, out).schema
-    return read_sequences(spark, out, split, exclude_value, exclude_active, schema)
+    stored_sequence_sets(spark, root, out)
+    return read_sequences(spark, out, split, exclude_value, exclude_active)
 
 
 def noisy_numeric_channel(spark: SparkSession, root: str, feature: str = "trials", seed: int = 0) -> DataFrame:

@@ -15,7 +15,7 @@ RANGES = "lo array<double>, hi array<double>, cohort string"
 def save_encoders(vocab: DataFrame, ranges: DataFrame, root: str) -> None:
     """Store the results of ``fit_index`` and ``fit_minmax`` for the cohorts in them."""
     for df, name, fields in ((vocab, "vocabulary", VOCABULARY), (ranges, "ranges", RANGES)):
-        write_partitions(df.select(*StructType.fromDDL(fields).names), f"{root}/{name}", ["cohort"])
+        write_partitions(df.select(*StructType.fromDDL(fields).names), f"{root}/{name}", ["cohort"], "cohort")
 
 
 def load_encoders(spark: SparkSession, root: str, cohort: str) -> tuple[DataFrame, DataFrame]:

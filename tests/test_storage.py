@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from cohortcast.sources.sequences import read_sequences, write_sequences
 from cohortcast.sources.splits import read_split, write_splits
 
@@ -55,3 +57,26 @@ def test_channel_names_are_stored_with_the_rows(spark):
     rows = spark.createDataFrame([("a", "train", [1.0])], "cohort string, split string, numerics array<double>")
     write_splits(rows.withColumn("numerics", F.col("numerics").alias("numerics", metadata={"names": ["value"]})), root)
     assert read_split(spark, root).schema["numerics"].metadata == {"names": ["value"]}
+
+
+def test_parts_can_become_empty(spark):
+    root = tempfile.mkdtemp(prefix="splits-") + "/out"
+    rows = spark.createDataFrame([("a", "train", 1), ("b", "train", 2), ("c", "test", 3)], "cohort string, split string, n int")
+    write_splits(rows, root)
+    write_splits(rows.where("cohort = 'b'"), root, ["a", "b"])
+    assert sorted(tuple(r) for r in read_split(spark, root).collect()) == [("b", "train", 2), ("c", "test", 3)]
+    assert read_split(spark, root, cohort="a").count() == 0
+
+    sequences = spark.createDataFrame([("e", "test", "X", [[1.0]])], "entity_id string, split string, funnel string, numerics array<array<double>>")
+    write_sequences(sequences, root + "-2")
+    write_sequences(sequences.limit(0), root + "-2")
+    assert read_sequences(spark, root + "-2").count() == 0
+
+
+def test_a_failed_write_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="splits-") + "/out"
+    rows = spark.createDataFrame([("a", "train", i) for i in range(50)], "cohort string, split string, n int")
+    write_splits(rows, root)
+    with pytest.raises(Exception, match="made to fail"):
+        write_splits(rows.selectExpr("cohort", "split", "IF(n < 40, n, raise_error('made to fail')) AS n"), root)
+    assert read_split(spark, root).count() == 50

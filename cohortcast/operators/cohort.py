@@ -56,15 +56,6 @@ def rule_validity(rules: DataFrame, known: Sequence[str] = FUNNEL_STATES) -> Dat
     return rules.withColumn("valid", ok("initial") & ok("converted"))
 
 
-def transition_filter(history: DataFrame, spec: PanelSpec, initial: Sequence[str],
-                      converted: Sequence[str]) -> DataFrame:
-    """Row-level filter of one rule (rejects unknown states)."""
-    validate_rule(initial, converted)
-    st, fn = F.col("step"), F.col(spec.funnel)
-    return history.where((st >= 3) | ((st == 1) & fn.isin(list(initial)))
-                         | ((st == 2) & fn.isin(list(converted))))
-
-
 def _mask():
     """Bit set of the history steps present in a group."""
     return F.bit_or(F.expr("shiftleft(1, step - 1)"))

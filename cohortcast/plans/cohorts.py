@@ -95,7 +95,8 @@ def prepare_features(prep: Prepared, lo: float = 0.0, hi: float = 1.0) -> tuple[
     s = prep.panel.spec
     n = len(s.numerics)
     rows = prep.rows.dropDuplicates()
-    stats = ft.fit_minmax(rows.where(F.col("split") == "train"), ["numerics", "labels"])
+    # One row per cohort, stored because callers use it again.
+    stats = materialize(ft.fit_minmax(rows.where(F.col("split") == "train"), ["numerics", "labels"]), "ranges")
     scaled = ft.apply_minmax(rows, stats, in_place=[("numerics", 0)], scaled=[("labels", "scaled_labels", n)],
                              out_lo=lo, out_hi=hi)
     out = ft.impute(scaled, ["numerics", "labels", "scaled_labels"], s.categories)

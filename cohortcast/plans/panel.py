@@ -13,6 +13,7 @@ from cohortcast.plans.context import Panel
 from cohortcast.session import work_path
 from cohortcast.sources.dated import read_dates, write_dates
 from cohortcast.sources.panel import read_outcomes
+from cohortcast.sources.partitions import write_partitions
 
 
 def date_quality_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -85,10 +86,10 @@ def lapsed_user_padded_categories(spark: SparkSession, root: str) -> DataFrame:
 def current_panel(p: Panel, out: str | None = None) -> DataFrame:
     """Curate the landed snapshots into ``out/panel``, a folder per date, and
     return the stored rows. Rows left out go to ``out/quarantine`` with their
-    ``reason``."""
+    ``reason``; ``read_latest`` returns those of the last run."""
     out = out or work_path(p.spark, "current")
     landed = p.snapshots.withColumn("reason", curation.quarantine_reason(p.calendar, p.spec))
-    landed.where("reason IS NOT NULL").write.mode("overwrite").partitionBy("reason").parquet(f"{out}/quarantine")
+    write_partitions(landed.where("reason IS NOT NULL"), f"{out}/quarantine", ["reason"])
     write_dates(curation.curate_snapshots(landed.where("reason IS NULL").drop("reason"), p.spec), f"{out}/panel", p.spec.time)
     return read_dates(p.spark, f"{out}/panel", p.snapshots)
 

@@ -29,15 +29,6 @@ def history_rows(snapshots: DataFrame, calendar: Calendar, spec: PanelSpec,
     return df.withColumn("step", calendar.history_step(t))
 
 
-def read_snapshots(spark: SparkSession, root: str, spec: PanelSpec | None = None,
-                   calendar: Calendar | None = None) -> tuple[DataFrame, PanelSpec, Calendar]:
-    """History rows of the panel plus its spec and calendar."""
-    snaps = read_table(spark, root, "snapshots")
-    spec = spec or PanelSpec.from_snapshots(snaps)
-    calendar = calendar or Calendar.read(spark, root)
-    return history_rows(snaps, calendar, spec), spec, calendar
-
-
 def read_outcomes(spark: SparkSession, root: str, dates=None, calendar: Calendar | None = None) -> DataFrame:
     """Outcome rows (entity, date, value) on the listed outcome dates, read with
     a declared all-nullable schema. Null ids, null values, repeated rows and

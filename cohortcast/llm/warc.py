@@ -74,14 +74,16 @@ def write_archives(pages: DataFrame, root: str | None = None, least: int = 0, da
     shared checkpoint folder). Of pages with equal payloads of at least
     ``least`` bytes, the one with the smallest id is stored in full and the
     others refer to it. A null html is an empty payload, a null url is left
-    out of the record. Ids are unique and not null. Other columns are ignored;
-    without pages nothing is written and the index is empty.
+    out of the record. Ids are not null; rows that repeat an id get a record each.
+    Other columns are ignored; without pages nothing is written and the index is empty.
     """
     root = root or work_path(pages.sparkSession, "archives")
     html = F.coalesce(F.col("html"), F.lit(""))
     sized = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("sha1"))
     equal = sized.where(F.octet_length("html") >= least).groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    planned = sized.join(equal.where("n > 1").drop("n"), "sha1", "left").select(
+    # Stored, so that the join can split a payload with very many pages.
+    equal = stored(equal.where("n > 1").drop("n"), "equal-payloads")
+    planned = sized.join(equal, "sha1", "left").select(
         F.col("page_id").cast("string").alias("page"), "url", "html",
         F.when((F.octet_length("html") >= least) & (F.col("first") != F.col("page_id")), F.col("first")).cast("string").alias("refers_to"),
     )
@@ -134,13 +136,13 @@ def coalesced(ranges: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
 def read_records(chosen: DataFrame) -> DataFrame:
     """Fetch the records that rows of the index point to.
 
-    Returns ``page_id`` (as text), ``url``, ``record_type``, ``refers_to`` and
-    the ``payload``, which is empty for a revisit: it is that of the record
+    Returns ``page_id`` (as text), ``url``, ``record_type``, ``refers_to``, the
+    ``digest`` in the record's header and the ``payload``, which is empty for a revisit: it is that of the record
     referred to.
     """
     stretch = F.expr(f"offset DIV {4 * READ_BYTES}")
     sorted_ = chosen.select("archive", "offset", "length").repartition("archive", stretch).sortWithinPartitions("archive", "offset")
-    names = ["page_id", "url", "record_type", "refers_to", "payload"]
+    names = ["page_id", "url", "record_type", "refers_to", "digest", "payload"]
     page = lambda value: value and value.removeprefix("<urn:page:").removesuffix(">")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,14 +159,14 @@ def read_records(chosen: DataFrame) -> DataFrame:
                         for offset, length in ranges[done : done + count]:
                             fields, payload = parse_record(gzip.decompress(data[offset - start : offset - start + length]))
                             ids = page(fields["WARC-Record-ID"]), page(fields.get("WARC-Refers-To"))
-                            rows.append((ids[0], fields.get("WARC-Target-URI"), fields["WARC-Type"], ids[1], payload))
+                            rows.append((ids[0], fields.get("WARC-Target-URI"), fields["WARC-Type"], ids[1], fields["WARC-Payload-Digest"].removeprefix("sha1:"), payload))
                         done += count
-                        kinds = [*[pa.string()] * 4, pa.binary()]
+                        kinds = [*[pa.string()] * 5, pa.binary()]
                         columns = zip(*rows, strict=True)
                         yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     ship_package(chosen.sparkSession)
-    return sorted_.mapInArrow(read, "page_id STRING, url STRING, record_type STRING, refers_to STRING, payload BINARY")
+    return sorted_.mapInArrow(read, "page_id STRING, url STRING, record_type STRING, refers_to STRING, digest STRING, payload BINARY")
 
 
 def base32_of_hex(digest):
@@ -179,10 +181,14 @@ def archive_report(pages: DataFrame) -> DataFrame:
     kind = dict(pages.dtypes)["page_id"]
     payload = F.col("payload")
     read = read_records(write_archives(pages)).select(
-        F.col("page_id").cast(kind), F.octet_length(payload).cast("long").alias("bytes"), base32_of_hex(F.sha1(payload)).alias("digest"),
-        "record_type", F.col("refers_to").cast(kind),
+        F.col("page_id").cast(kind), F.octet_length(payload).cast("long").alias("payload_bytes"), base32_of_hex(F.sha1(payload)).alias("payload_digest"),
+        "record_type", F.col("refers_to").cast(kind), "digest",
     )
     read = stored(read, "records")
-    full = read.where("record_type = 'response'").select(F.col("page_id").alias("full_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"))
-    holder = F.coalesce(read["refers_to"], read["page_id"])
-    return read.join(full, holder == full["full_id"]).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    full = read.where("record_type = 'response'").select(*columns)
+    # A revisit has no payload: that of the record with its digest counts.
+    held = full.select(F.col("page_id").alias("refers_to"), F.col("payload_digest").alias("digest"), "payload_bytes", "payload_digest")
+    held = held.dropDuplicates(["refers_to", "digest"])
+    revisits = read.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to", "digest")
+    return full.unionByName(revisits.join(held, ["refers_to", "digest"]).select(*columns))

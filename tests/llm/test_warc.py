@@ -29,6 +29,12 @@ def test_report(spark):
     assert archive_report(frame(spark, [])).collect() == []
 
 
+def test_rows_that_repeat_an_id_are_told_apart(spark):
+    rows = [(1, "u", "a", ""), (1, "u", "a", ""), (1, "u", "bb", ""), (2, "u", "a", ""), (3, "u", "bb", ""), (3, "u", "bb", "")]
+    got = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in archive_report(frame(spark, rows)).collect())
+    assert got == [(1, 1, "response", None), (1, 1, "response", None), (1, 2, "response", None), (2, 1, "revisit", 1), (3, 2, "revisit", 1), (3, 2, "revisit", 1)]
+
+
 def test_chosen_records_come_back(spark, tmp_path):
     index = write_archives(frame(spark, made_up()), str(tmp_path / "w"), least=5)
     read = {r.page_id: r for r in read_records(index.where("page_id IN ('0', '8', '1')")).collect()}

@@ -13,6 +13,8 @@ All steps are column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +42,16 @@ FALSE_DISCOVERIES = 0.05
 _SPAN = "struct<start:int,rank:int,end:int,found:string>"
 
 
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Running totals under ``add``, which ignores a null second value.
+
+    Each step adds the total that ends twice as far back, so the work grows with
+    the number of values times its logarithm.
+    """
+    reach = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda d: d < F.size(values))
+    return F.aggregate(reach, values, lambda x, d: F.transform(x, lambda v, i: add(v, F.get(x, i - d))))
+
+
 def _spans(text: Column, pattern: str, group: int, least: int, rank: int) -> Column:
     """Matches of ``pattern`` with their positions in characters.
 
@@ -49,21 +61,32 @@ def _spans(text: Column, pattern: str, group: int, least: int, rank: int) -> Col
 
     def located(found: Column) -> Column:
         inner = found if not group else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-        rows = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), inner.alias("inner"))
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+        steps = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
+        ends = _running(steps, lambda v, before: v + F.coalesce(before, F.lit(0)))
+        rows = F.filter(F.arrays_zip(ends.alias("end"), found.alias("match"), inner.alias("inner")), lambda r: F.length(r["inner"]) >= least)
+        span = lambda r: F.struct((r["end"] - F.length(r["match"])).alias("start"), F.lit(rank).alias("rank"), r["end"].alias("end"), r["match"].alias("found"))
+        return F.when(F.size(found) == 0, none).otherwise(F.transform(rows, span))
 
-        def add(state: Column, row: Column) -> Column:
-            start = state["at"] + F.length(row["gap"])
-            end = start + F.length(row["match"])
-            span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), row["match"].alias("found"))
-            wanted = F.coalesce(F.length(row["inner"]) >= least, F.lit(False))
-            return F.struct(
-                F.coalesce(end, start).alias("at"), F.when(wanted, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans")
-            )
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
 
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-        return F.when(F.size(found) == 0, none).otherwise(F.aggregate(rows, start, add, lambda s: s["spans"]))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
+def _apart(strings: Column, known: Column) -> Column:
+    """The ``strings`` that share no character with a ``known`` span.
+
+    Both are swept in order of position: a string is apart if no span that
+    starts before the string's end reaches beyond its start.
+    """
+    ends = F.transform(strings, lambda s: F.struct(s["end"].alias("at"), F.lit(0).alias("known"), s["start"].alias("other"), s.alias("span")))
+    starts = F.transform(known, lambda k: F.struct(k["start"].alias("at"), F.lit(1).alias("known"), k["end"].alias("other"), k.alias("span")))
+
+    def swept(events: Column) -> Column:
+        reached = _running(F.transform(events, lambda e: e["known"] * e["other"]), F.greatest)
+        rows = F.arrays_zip(events.alias("event"), reached.alias("reached"))
+        free = F.filter(rows, lambda r: (r["event"]["known"] == 0) & (r["reached"] <= r["event"]["other"]))
+        return F.transform(free, lambda r: r["event"]["span"])
+
+    return F.when((F.size(strings) == 0) | (F.size(known) == 0), strings).otherwise(let(F.array_sort(F.concat(ends, starts)), swept))
 
 
 def _tail(z: Column) -> Column:
@@ -137,9 +160,8 @@ def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     body = F.coalesce(F.col(text), F.lit(""))
     known = F.array_sort(F.concat(*(_spans(body, p, g, least, k) for k, (_, p, g, least) in enumerate(KINDS))))
     rows = docs.select(F.col(doc_id).alias("doc"), known.alias("known"), _spans(body, RANDOM, 0, 20, len(KINDS)).alias("strings"))
-    apart = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     tested = F.transform(
-        F.filter("strings", apart),
+        _apart(F.col("strings"), F.col("known")),
         lambda s: F.struct(s.alias("span"), randomness(s["found"]).alias("chance"), F.floor(F.log2(F.length(s["found"]))).cast("int").alias("length_class")),
     )
     scanned = stored(rows.select("doc", "known", tested.alias("tested")), "spans")

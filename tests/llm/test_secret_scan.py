@@ -58,5 +58,16 @@ def test_keys_without_digits_or_letters(spark):
     assert sum(bool(got[60 + i]) for i in range(60)) <= 6
 
 
+def test_long_lists_of_hashes(spark):
+    """Made-up hashes and keys: 30,000 lines in one text, also next to each other."""
+    r = random.Random(3)
+    lines = [f"{r.getrandbits(256):064x}  file{i}" if i % 3 else f"token={r.getrandbits(80):020x}{'Z' * 9}/{r.getrandbits(64):016x}" for i in range(30000)]
+    text = "é\n".join(lines)
+    (row,) = find_secrets(spark.createDataFrame([(1, text)], "doc_id int, text string")).collect()
+    assert ",".join(f"{PATTERNS[s.rank][0]}:{s.start}:{s.end}" for s in row.known) == by_hand(text)
+    taken = {i for s in row.known for i in range(s.start, s.end)}
+    assert all(taken.isdisjoint(range(s.start, s.end)) and text[s.start : s.end] == s.found for s in row.random)
+
+
 def test_no_documents(spark):
     assert secret_report(spark.createDataFrame([], "doc_id int, text string")).collect() == []

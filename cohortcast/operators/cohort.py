@@ -102,16 +102,13 @@ def keep_rule_rows(rows: DataFrame, spec: PanelSpec, rules: DataFrame | None) ->
     return rows.join(r, "cohort").where(F.coalesce(keep, F.lit(False))).drop("_ini", "_conv")
 
 
-def select_cohort(history: DataFrame, labels: DataFrame, spec: PanelSpec, rules: DataFrame | None = None,
-                  cap: int | None = None, seed: int = 3, complete: bool = True) -> DataFrame:
-    """Rows of the sampled members of each cohort with ``cohort``, ``split``
-    and the wide label columns.
+def choose_members(history: DataFrame, labels: DataFrame, spec: PanelSpec, rules: DataFrame | None = None,
+                   cap: int | None = None, seed: int = 3, complete: bool = True) -> DataFrame:
+    """The sampled members of each cohort with ``cohort``, ``split`` and labels.
 
     ``labels`` has one row per entity (see ``operators.labels.label_array``).
     With ``cap``, at most so many entities are sampled per cohort; by default all
-    take part. The member table is
-    broadcast to the row scan when small enough and the panel is never
-    shuffled for this join.
+    take part.
     """
     # Members feed the sample, the split and the row join: store them once
     # in the checkpoint folder instead of re-reading the panel for each use.
@@ -120,20 +117,33 @@ def select_cohort(history: DataFrame, labels: DataFrame, spec: PanelSpec, rules:
     if cap is not None:
         sampled = sample_entities(sampled, cap, seed, spec.entity, by=["cohort"])
     split = split_entities(sampled, seed, entity=spec.entity, by=["cohort"])
-    chosen = small_table(split.join(members, ["cohort", spec.entity]))
+    return small_table(split.join(members, ["cohort", spec.entity]))
+
+
+def member_rows(history: DataFrame, chosen: DataFrame, spec: PanelSpec) -> DataFrame:
+    """History rows of the ``chosen`` members (a :func:`small_table`), with the
+    members' columns.
+
+    The member table is broadcast to the row scan when small enough; the panel is
+    then not shuffled.
+    """
     if is_broadcast(chosen):
-        rows = history.join(chosen, spec.entity)
-    else:
-        # Too many members to broadcast: join hot entities (very many rows)
-        # through a broadcast of their few member rows, and the rest through
-        # a shuffled join from which hot rows were removed map-side.
-        counts = history.groupBy(spec.entity).agg(F.count(F.lit(1)).alias("_n"))
-        hot = small_table(counts.where(F.col("_n") > HOT_ROWS).select(spec.entity))
-        if is_broadcast(hot):
-            # At most (hot entities x cohorts) rows.
-            hot_members = F.broadcast(chosen.join(hot, spec.entity, "left_semi"))
-            rows = (history.join(hot, spec.entity, "left_anti").join(chosen, spec.entity)
-                    .unionByName(history.join(hot_members, spec.entity)))
-        else:
-            rows = history.join(chosen, spec.entity)
-    return keep_rule_rows(rows, spec, rules)
+        return history.join(chosen, spec.entity)
+    # Too many members to broadcast: join hot entities (very many rows)
+    # through a broadcast of their few member rows, and the rest through
+    # a shuffled join from which hot rows were removed map-side.
+    counts = history.groupBy(spec.entity).agg(F.count(F.lit(1)).alias("_n"))
+    hot = small_table(counts.where(F.col("_n") > HOT_ROWS).select(spec.entity))
+    if not is_broadcast(hot):
+        return history.join(chosen, spec.entity)
+    # At most (hot entities x cohorts) rows.
+    hot_members = F.broadcast(chosen.join(hot, spec.entity, "left_semi"))
+    return (history.join(hot, spec.entity, "left_anti").join(chosen, spec.entity)
+            .unionByName(history.join(hot_members, spec.entity)))
+
+
+def select_cohort(history: DataFrame, labels: DataFrame, spec: PanelSpec, rules: DataFrame | None = None,
+                  cap: int | None = None, seed: int = 3, complete: bool = True) -> DataFrame:
+    """Rows of the members that :func:`choose_members` finds, filtered by the rules."""
+    chosen = choose_members(history, labels, spec, rules, cap, seed, complete)
+    return keep_rule_rows(member_rows(history, chosen, spec), spec, rules)

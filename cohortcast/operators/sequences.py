@@ -55,6 +55,25 @@ def eligible_rows(rows: DataFrame, entity: str, max_steps: int, by: Sequence[str
     return rows.join(hot, keys, "left_anti").join(ok, keys, "left_semi")
 
 
+def value_hash(spec: PanelSpec) -> Column:
+    """Hash of the values of a history row with packed ``numerics``.
+
+    Spark's hash passes over nulls, so their places are hashed as well.
+    """
+    empty = F.concat(F.transform("numerics", lambda v: v.isNull()), F.array(*[F.col(c).isNull() for c in spec.categories]))
+    return F.xxhash64(spec.time, spec.loaded, "numerics", *spec.categories, empty)
+
+
+def short_histories(rows: DataFrame, entity: str, max_steps: int, row_hash: str) -> DataFrame:
+    """Entities with at most ``max_steps`` distinct rows, told apart by ``row_hash``.
+
+    Only ids and hashes are shuffled, and an entity's repeats are removed before
+    its rows are counted.
+    """
+    counts = rows.select(entity, row_hash).distinct().groupBy(entity).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") <= max_steps).select(entity)
+
+
 def assemble_sequences(history: DataFrame, spec: PanelSpec) -> DataFrame:
     """One row per entity with 1 to ``L`` history rows: ``n``, ``times``,
     ``numerics`` (value, trials, tenure, counters per step, nulls kept) and
@@ -166,9 +185,14 @@ def drop_short_lapsed(rows: DataFrame, spec: PanelSpec, min_length: int = 10) ->
 
 
 def build_sequences(rows: DataFrame, spec: PanelSpec, vocab_sizes: DataFrame, inactive_codes: DataFrame,
-                    label_col: str = "scaled_labels", min_length: int = 10, align: bool = False) -> DataFrame:
+                    label_col: str = "scaled_labels", min_length: int = 10, align: bool = False,
+                    row_hash: str | None = None) -> DataFrame:
     """One fixed ``L``-step sequence per entity from prepared rows.
 
+    Repeated rows count once. ``row_hash`` names a column that tells rows apart
+    which scaling and imputing made equal. An entity's distinct rows are gathered,
+    so leave out entities with very many of them (see :func:`short_histories`).
+
     ``rows`` are scaled, imputed rows with ``cohort``, ``split``, a
     ``numerics`` array, codes, raw categories and a label array. ``vocab_sizes`` has per cohort an array
     ``k`` of vocabulary sizes (the code of null and unseen values), and
@@ -180,12 +204,11 @@ def build_sequences(rows: DataFrame, spec: PanelSpec, vocab_sizes: DataFrame, in
     ``align`` appends both, so steps stay aligned.
     """
     L = spec.history
-    keys = ["cohort", spec.entity]
     step = F.expr(f"struct({q(spec.time)} AS t, {q(spec.loaded)} AS l, numerics AS x, "
                   f"{sql_array(spec.codes, 'INT')} AS k, {sql_array(spec.categories)} AS c, "
-                  f"{q(label_col)} AS y)")
-    ok = eligible_rows(rows, spec.entity, L, by=["cohort"])
-    seq = ok.groupBy("cohort", "split", spec.entity).agg(F.sort_array(F.collect_list(step)).alias("_s"))
+                  f"{q(label_col)} AS y, {q(row_hash) if row_hash else 'NULL'} AS h)")
+    steps = F.sort_array(F.array_distinct(F.collect_set(step)))
+    seq = rows.groupBy("cohort", "split", spec.entity).agg(steps.alias("_s"))
     seq = seq.join(vocab_sizes, "cohort", "left").join(inactive_codes, "cohort", "left")
     n = F.size("_s")
     first, last = F.element_at("_s", 1), F.element_at("_s", -1)

@@ -1,8 +1,9 @@
 """Sequence-set jobs: build, store, audit and reload fixed 12-step sequences.
 
 The input is every entity of the panel (no state filter, short histories
-kept), prepared and scaled like a cohort. Building a set is one per-entity
-aggregation over at most 12 rows per entity.
+kept), prepared and scaled like a cohort. Who takes part, the codes and the
+ranges are settled first, on narrow tables. A single pass then codes, scales
+and gathers the wide rows, at most 12 per entity.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from cohortcast.operators import perturb
 from cohortcast.operators import sequences as sq
 from cohortcast.operators import features as ft
-from cohortcast.operators.util import small_table
-from cohortcast.plans.cohorts import Prepared, prepare_cohort, prepare_features
+from cohortcast.operators.cohort import choose_members, member_rows
+from cohortcast.operators.util import materialize, small_table
+from cohortcast.plans.cohorts import DEFAULT_SEED, Prepared, packed_history, prepare_cohort
 from cohortcast.plans.context import Panel
 from cohortcast.session import work_path
 from cohortcast.sources.partitions import read_latest
@@ -25,14 +27,6 @@ SEQUENCE_COLUMNS = ["entity_id", "split", "snapshot_time", "country", "source_a"
                     "purpose_b", "funnel", "kind", "codes", "numerics", "labels"]
 
 
-def sequence_rows(spark: SparkSession, root: str, with_stats: bool = False):
-    """Prepared, scaled rows of all entities (no state filter, any length),
-    and optionally the fitted min-max statistics."""
-    prep = prepare_cohort(Panel.open(spark, root), rules=None, complete=False)
-    rows, stats = prepare_features(prep)
-    return (prep, rows, stats) if with_stats else (prep, rows)
-
-
 def vocabulary_sizes(prep: Prepared) -> tuple[DataFrame, DataFrame]:
     """Per cohort: the array of vocabulary sizes, and the inactive state's
     funnel code (its vocabulary size when the state was never seen)."""
@@ -50,9 +44,20 @@ def vocabulary_sizes(prep: Prepared) -> tuple[DataFrame, DataFrame]:
 def build_sequence_table(spark: SparkSession, root: str, with_stats: bool = False):
     """Sequences of every entity (with ``cohort``), plus the fitted
     statistics when ``with_stats``."""
-    prep, rows, stats = sequence_rows(spark, root, with_stats=True)
-    sizes, inactive = vocabulary_sizes(prep)
-    seq = sq.build_sequences(rows, prep.panel.spec, sizes, inactive, "scaled_labels")
+    p = Panel.open(spark, root)
+    s = p.spec
+    history = packed_history(p).withColumn("row_hash", sq.value_hash(s))
+    chosen = choose_members(history, p.labels(), s, seed=DEFAULT_SEED, complete=False)
+    train = member_rows(history, chosen, s).where(F.col("split") == "train")
+    vocab = ft.fit_index(train, s.categories)
+    stats = materialize(ft.fit_minmax(train, ["numerics", "labels"]), "ranges")
+
+    short = sq.short_histories(history, s.entity, s.history, "row_hash")
+    rows = ft.apply_index(member_rows(history, small_table(chosen.join(short, s.entity, "left_semi")), s), vocab, s)
+    rows = ft.apply_minmax(rows, stats, in_place=[("numerics", 0)], scaled=[("labels", "scaled_labels", len(s.numerics))])
+    rows = ft.impute(rows, ["numerics", "scaled_labels"], s.categories)
+    prep = Prepared(rows, vocab, s.label_names(p.calendar.outcome), p)
+    seq = sq.build_sequences(rows, s, *vocabulary_sizes(prep), row_hash="row_hash")
     return (prep, seq, stats) if with_stats else (prep, seq)
 
 

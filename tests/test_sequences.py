@@ -7,8 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cohortcast.operators import sequences as sq
+from cohortcast.plans.sequence_sets import build_sequence_table
 from cohortcast.spec import PanelSpec
 
+from tests.conftest import data_dir
+
 SPEC = PanelSpec(numerics=("value", "trials"), categories=("country", "funnel"))
 
 
@@ -129,6 +132,23 @@ def test_aligned_lapsed_padding_appends_numerics(spark):
     assert r["numerics"][0] == [0.0, 1.0] and r["numerics"][10:] == [[0.0, 0.0], [0.0, 0.0]]
 
 
+def test_rows_that_differ_in_the_place_of_a_null_are_counted(spark):
+    spec = PanelSpec(numerics=("value", "trials"), categories=("country", "funnel"))
+    t = dt.datetime(2025, 1, 1)
+    rows = [("a", t, t, [None, 0.0], None, "x"), ("a", t, t, [0.0, None], None, "x"), ("a", t, t, [0.0, None], "x", None),
+            ("b", t, t, [0.0, None], None, "x"), ("b", t, t, [0.0, None], None, "x")]
+    df = spark.createDataFrame(rows, "entity_id string, snapshot_time timestamp, loaded_at timestamp, numerics array<double>, "
+                                     "country string, funnel string").withColumn("h", sq.value_hash(spec))
+    assert [[r[0] for r in sq.short_histories(df, "entity_id", n, "h").collect()] for n in (0, 1, 2)] == [[], ["b"], ["b"]]
+
+
+def test_stored_sequences_shuffle_wide_rows_once(spark):
+    """Everything before the gathering of steps joins by broadcast."""
+    _, seq = build_sequence_table(spark, data_dir("0.001"))
+    plan = seq._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_hot_entity_is_dropped_before_the_shuffle(spark):
     # 12,000 rows of one entity and 2,000 entities of nine rows each.
     rows = spark.range(0, 30000).select(

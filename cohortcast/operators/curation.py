@@ -15,6 +15,19 @@ def quarantine_reason(calendar: Calendar, spec: PanelSpec) -> F.Column:
             .when(~calendar.on_history(F.col(spec.time)), F.lit("off_date")))
 
 
+def snapshot_versions(landed: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Every version that the row of an entity and date has had.
+
+    A version is what :func:`curate_snapshots` made of the rows loaded at one time.
+    Its ``state`` is a hash of all values; nulls are hashed with their places,
+    because Spark's hash passes over them.
+    """
+    keys = [spec.entity, spec.time, spec.loaded]
+    values = [c for c in landed.columns if c not in keys]
+    rows = landed.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values])
+    return rows.select(*keys, F.xxhash64(*values, F.array(*[F.col(c).isNull() for c in values])).alias("state"))
+
+
 def curate_snapshots(landed: DataFrame, spec: PanelSpec) -> DataFrame:
     """The latest loaded row of every entity and date.
 

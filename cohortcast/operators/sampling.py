@@ -72,7 +72,7 @@ def split_entities(sample: DataFrame, seed: int = 3, cuts: tuple[int, int] = (7,
     return ranked.withColumn("split", split).drop("rank", "total")
 
 
-def ordered_rank(df: DataFrame, by: Sequence[str], order: Sequence, name: str = "rank") -> DataFrame:
+def ordered_rank(df: DataFrame, by: Sequence[str], order: Sequence, name: str = "rank", total: str | None = None) -> DataFrame:
     """Exact 1-based rank of every row within its ``by`` group under the sort
     ``order`` (Columns), without gathering a group into one task.
 
@@ -81,7 +81,8 @@ def ordered_rank(df: DataFrame, by: Sequence[str], order: Sequence, name: str =
     partitions. A row's position inside its partition comes from
     ``monotonically_increasing_id`` (stored with the rows, so recomputation
     cannot change it); a small table of per-partition group counts gives
-    each partition's offset within the group.
+    each partition's offset within the group. ``total`` names a column whose
+    running sum up to each row is added as ``running``.
     """
     by = list(by)
     keys = [F.col(c) for c in by] + list(order)
@@ -89,10 +90,15 @@ def ordered_rank(df: DataFrame, by: Sequence[str], order: Sequence, name: str =
     t = materialize(placed.withColumn("_id", F.monotonically_increasing_id()), "ranked")
     t = t.withColumn("_pid", F.shiftright(F.col("_id"), 33)).withColumn(
         "_li", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
-    parts = t.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_c"), F.min("_li").alias("_first"))
+    summed = [F.sum(total).alias("_sum")] if total else []
+    parts = t.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_c"), F.min("_li").alias("_first"), *summed)
     w = Window.partitionBy(*by).orderBy("_pid")
+    earlier = [(F.sum("_sum").over(w) - F.col("_sum")).alias("_earlier")] if total else []
     # One row per (partition, group): bounded by partitions times groups.
-    offs = small_table(parts.select("_pid", *by, (F.sum("_c").over(w) - F.col("_c")).alias("_off"), "_first"))
+    offs = small_table(parts.select("_pid", *by, (F.sum("_c").over(w) - F.col("_c")).alias("_off"), "_first", *earlier))
     out = t.join(offs, ["_pid", *by])
+    if total:
+        inside = F.sum(total).over(Window.partitionBy("_pid", *by).orderBy("_li"))
+        out = out.withColumn("running", F.col("_earlier") + inside).drop("_earlier")
     return out.withColumn(name, (F.col("_off") + F.col("_li") - F.col("_first") + 1).cast("bigint")).drop(
         "_id", "_pid", "_li", "_off", "_first")

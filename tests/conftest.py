@@ -13,7 +13,7 @@ import pytest
 
 from cohortcast.session import build_session
 
-TABLES = ("snapshots", "outcomes", "forecasts", "calendar", "cohort_rules")
+TABLES = ("snapshots", "outcomes", "forecasts", "calendar", "cohort_rules", "events")
 
 
 def data_dir(sf: str) -> str:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 import cohortcast
-from cohortcast.plans import cohorts, panel, reports, sequence_sets
+from cohortcast.plans import activity, cohorts, forecasts, panel, reports, sequence_sets
 
 from tests.conftest import assert_same_rows, data_dir
 
@@ -45,6 +45,10 @@ JOBS = {
     "prepare_all_cohorts": (cohorts.all_cohort_counts, 1),
     "sequence_audit": (sequence_sets.sequence_outcome_counts, 3),
     "write_splits": (cohorts.saved_split_counts, 2),
+    "rank_customer_value": (forecasts.customer_value_ranking, 2),
+    "find_outdated_forecasts": (forecasts.outdated_forecasts, 2),
+    "forecast_intervals": (forecasts.forecast_ranges, 3),
+    "build_activity_panel": (activity.activity_panel, 2),
     "split_label_balance": (cohorts.split_label_balance, 2),
     "dataset_loss": (cohorts.scaled_forecast_loss, 1),
     "inverse_scale": (cohorts.unscaled_labels, 3),

@@ -163,22 +163,24 @@ def feature_importance(seq: DataFrame, models: dict[str, np.ndarray], numeric_na
     k = F.get(k_col, F.col("j") - numbers)
     draw = F.when(F.col("j") < numbers, rnd.normal(seed, "noise", key, 0.5, 0.1)).otherwise(
         rnd.randint(seed, "noise", key, k) / F.greatest(k, F.lit(1)))
+    inputs = F.arrays_zip(F.array(*[F.lit(c) for c in names]).alias("feature"), F.slice("inputs", 1, size).alias("mean"),
+                          F.slice("inputs", size + 1, size).alias("last"))
     for model, weights in models.items():
         error = F.zip_with(forecast(weights), "labels", lambda y, truth: y - truth)
-        each = seq.select(entity, k_col, "inputs", error.alias("error")).select(
-            "*", F.posexplode(F.array(*[F.lit(c) for c in names])).alias("j", "feature"))
-        change = each.select("feature", "error", "j", (draw - F.col("inputs")[F.col("j")]).alias("mean"),
-                             (draw - F.col("inputs")[F.col("j") + size]).alias("last"))
-        mean, last = (f"{_array(w)}[j]" for w in (weights[1:size + 1], weights[size + 1:]))
-        moved = F.expr(f"zip_with(error, zip_with({mean}, {last}, (m, l) -> m * mean + l * last), "
-                       f"(e, shift) -> struct(e AS was, e + shift AS now))")
-        average = "aggregate(moved, 0D, (total, e) -> total + abs({0})) / size(moved)"
-        per_row = change.select("feature", moved.alias("moved")).select(
-            "feature", F.expr(average.format("e.now * e.now - e.was * e.was")).alias("squared"),
-            F.expr(average.format("abs(e.now) - abs(e.was)")).alias("absolute"))
-        parts.append(per_row.groupBy(F.lit(model).alias("model"), "feature").agg(
-            F.avg("squared").alias("mse"), F.avg("absolute").alias("rmse"), F.avg("absolute").alias("mae"),
-            F.count("*").alias("entities")))
+        each = seq.select(entity, k_col, error.alias("error"), inputs.alias("channels")).select(
+            entity, k_col, "error", F.posexplode("channels").alias("j", "c")).select(
+            entity, k_col, "error", "j", "c.*")
+        # A row per horizon: functions over arrays would be interpreted, and would
+        # draw again for every horizon.
+        moved = each.withColumn("draw", draw).select(
+            "feature", "j", (F.col("draw") - F.col("mean")).alias("mean"), (F.col("draw") - F.col("last")).alias("last"),
+            F.posexplode("error").alias("h", "was"))
+        mean, last = (f"{_array(w)}[j][h]" for w in (weights[1:size + 1], weights[size + 1:]))
+        errors = moved.select("feature", "h", "was", F.expr(f"was + ({mean} * mean + {last} * last)").alias("now"))
+        absolute = F.avg(F.abs(F.abs("now") - F.abs("was")))
+        parts.append(errors.groupBy(F.lit(model).alias("model"), "feature").agg(
+            F.avg(F.abs(F.col("now") * F.col("now") - F.col("was") * F.col("was"))).alias("mse"), absolute.alias("rmse"),
+            absolute.alias("mae"), F.count_if(F.col("h") == 0).alias("entities")))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

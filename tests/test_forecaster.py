@@ -73,6 +73,14 @@ def test_importance_matches_replaced_inputs(sequences):
     assert (got["a"]["mse"], got["a"]["mae"]) == pytest.approx(tuple(want))
 
 
+def test_importance_draws_once_per_feature(sequences):
+    """Inside a function over arrays, noise would be drawn again for every horizon."""
+    df = sc.feature_importance(sequences, {"m": np.ones((11, 2))}, ["a", "b", "c"], ["p", "q"])
+    plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    drawing = [line for line in plan if "md5(" in line]
+    assert drawing and not any("lambda" in line for line in drawing)
+
+
 def test_early_stop_counts_rises_against_previous_epoch(spark):
     losses = [5, 4, 4.1, 4.2, 4.2, 4.3, 4.4, 4.5]
     hist = spark.createDataFrame([("r", i + 1, float(v)) for i, v in enumerate(losses)] +

@@ -61,3 +61,8 @@ def test_labels_sum_bookings_and_fill_gaps(spark):
     wide = pivot_labels(rows, spec, [dt.date(2025, 12, 30), dt.date(2026, 1, 29)])
     assert wide.columns == ["entity_id", "label_2025-12-30", "label_2026-01-29"]
     assert {tuple(r) for r in wide.collect()} == {("a", 5.0, 0.0), ("b", 0.0, 0.0)}
+
+
+def test_scaling_uses_the_stored_span():
+    """The range is not compared and subtracted again for every value."""
+    assert "hi[" not in ft.scale_array_sql("numerics") and "_span[i]" in ft.scale_array_sql("numerics")

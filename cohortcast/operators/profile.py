@@ -19,23 +19,31 @@ def snapshot_date_profile(history: DataFrame, spec: PanelSpec, date_col: str = "
     distinct rows), rows with null value, rows whose counters are all null,
     rows with null funnel, and the largest load delay in hours.
 
-    Identical rows are first counted in one aggregation over all columns; the
-    per-date figures then come from those counts.
+    Identical rows are first counted by time, entity and 128 bits of hashes of all
+    columns, so tasks hold and exchange narrow rows whatever the number of
+    channels. The per-date figures then come from those counts.
     """
-    cols = [c for c in history.columns if c != "step"]
-    grouped = history.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
+    cols = [F.col(c) for c in history.columns if c != "step"]
+    # Spark's hash passes over nulls, so their places are hashed as well.
+    places = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in cols])
     counters_null = F.expr(" AND ".join(f"{q(c)} IS NULL" for c in spec.numerics[3:]))
     # Wall-clock difference, independent of the session time zone.
     delay = F.expr(f"timestampdiff(MICROSECOND, {q(spec.time)}, {q(spec.loaded)})") / 3.6e9
-    out = grouped.groupBy(F.to_date(F.col(spec.time)).alias(date_col)).agg(
-        F.sum(n).alias("rows"),
+    marked = history.select(
+        spec.entity, F.to_date(F.col(spec.time)).alias(date_col), F.xxhash64(places, *cols).alias("_h1"),
+        F.xxhash64(F.lit(1), *cols, places).alias("_h2"), F.col(spec.value).isNull().alias("_value"),
+        counters_null.alias("_counters"), F.col(spec.funnel).isNull().alias("_funnel"), delay.alias("_delay"))
+    grouped = marked.groupBy(date_col, spec.entity, "_h1", "_h2").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(c).alias(c) for c in ("_value", "_counters", "_funnel")],
+        F.max("_delay").alias("_delay"))
+    out = grouped.groupBy(date_col).agg(
+        F.sum("_n").alias("rows"),
         F.count_distinct(spec.entity).alias("entities"),
-        F.sum(n - 1).alias("repeated_rows"),
-        F.sum(F.when(F.col(spec.value).isNull(), n).otherwise(0)).alias("null_value"),
-        F.sum(F.when(counters_null, n).otherwise(0)).alias("null_counters"),
-        F.sum(F.when(F.col(spec.funnel).isNull(), n).otherwise(0)).alias("null_funnel"),
-        F.max(delay).alias("max_delay_hours"),
+        F.sum(F.col("_n") - 1).alias("repeated_rows"),
+        F.sum("_value").alias("null_value"),
+        F.sum("_counters").alias("null_counters"),
+        F.sum("_funnel").alias("null_funnel"),
+        F.max("_delay").alias("max_delay_hours"),
     )
     return out.select(date_col, *[F.col(c).cast("bigint") for c in
                                   ("rows", "entities", "repeated_rows", "null_value", "null_counters",
